@@ -91,3 +91,41 @@ def with_ctes(*ctes: str) -> str:
 
 
 TRAINING_ROWS = with_ctes(DATA_LINES, PARSED, WEATHER, nearest_ctes()).strip()
+
+
+def _features_sql(t: str = "wx_type", s: str = "severity", p: str = "precip") -> str:
+    from stormlink.functions.vocab import SEVERITIES, WEATHER_TYPES
+
+    flags = [f"CASE WHEN {t} = '{v}' THEN 1.0 ELSE 0.0 END" for v in WEATHER_TYPES]
+    flags += [f"CASE WHEN {s} = '{v}' THEN 1.0 ELSE 0.0 END" for v in SEVERITIES]
+    return "list_value(" + ", ".join(flags + [f"CAST(coalesce({p}, 0.0) AS DOUBLE)"]) + ")"
+
+
+FEATURES = _features_sql()
+
+
+def _stored_cte() -> str:
+    from stormlink.sources.stored import VALUE_PATTERN
+
+    pat = VALUE_PATTERN.replace("'", "''")
+    iso = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    return f"""stored AS (
+  SELECT run_dir, label, value, ok AND sched_ts IS NOT NULL AND precip IS NOT NULL AS parsed,
+         airport, sched_ts, wx_type, severity, precip
+  FROM (
+    SELECT run_dir, label, value, coalesce(regexp_matches(value, '{pat}'), false) AS ok,
+      CASE WHEN regexp_matches(value, '{pat}') THEN regexp_extract(value, '{pat}', 1) END AS airport,
+      CASE WHEN regexp_matches(value, '{pat}') AND regexp_full_match(regexp_extract(value, '{pat}', 2), '{iso}')
+           THEN try_strptime(regexp_extract(value, '{pat}', 2), '%Y-%m-%d %H:%M:%S') END AS sched_ts,
+      CASE WHEN regexp_matches(value, '{pat}') THEN regexp_extract(value, '{pat}', 3) END AS wx_type,
+      CASE WHEN regexp_matches(value, '{pat}') THEN regexp_extract(value, '{pat}', 4) END AS severity,
+      CASE WHEN regexp_matches(value, '{pat}') THEN TRY_CAST(coalesce(nullif(regexp_extract(value, '{pat}', 5), ''),
+           regexp_extract(value, '{pat}', 6)) AS DOUBLE) END AS precip
+    FROM stored_examples))"""
+
+
+STORED = _stored_cte()
+
+NEWEST_RUN = """newest AS (
+  SELECT run_dir FROM (SELECT DISTINCT run_dir FROM stored_examples)
+  ORDER BY TRY_CAST(regexp_extract(run_dir, '([0-9]+)$', 1) AS BIGINT) DESC NULLS LAST, run_dir DESC LIMIT 1)"""

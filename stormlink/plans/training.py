@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stormlink import tables
 from stormlink.functions.vocab import NO_EVENT, SEVERITIES, WEATHER_TYPES, encode_features
 from stormlink.plans.matching import MATCH, match_weather
+from stormlink.plans.sql_parts import DATA_LINES, FEATURES, PARSED, WEATHER, nearest_ctes, with_ctes
 from stormlink.session import new_output_path
 from stormlink.sources.departures import quarantine_departures
 from stormlink.sources.stored import stored_records, write_stored_records
@@ -127,3 +128,35 @@ def save_stored_set_format(spark: SparkSession, folder: str) -> DataFrame:
     records = stored_records(_matched_rows(spark, folder))
     path = write_stored_records(records, new_output_path(spark, "data_set_departure_kv"))
     return spark.read.parquet(path)
+
+
+# --- DuckDB statements of what the jobs above return -------------------------------------
+
+_MATCHED = with_ctes(DATA_LINES, PARSED, WEATHER, nearest_ctes())
+_ALL_LINES = with_ctes(DATA_LINES, PARSED, WEATHER, nearest_ctes(how="left"))
+
+TRAINING_ROWS_SQL = _MATCHED + "SELECT weather_delay AS label, origin AS airport, sched_ts, wx_type, severity, precip FROM best"
+
+TRAINING_ROWS_ALL_LINES_SQL = _ALL_LINES + """SELECT weather_delay AS label, origin AS airport, sched_ts,
+  CASE WHEN wx_id IS NULL THEN 'None' ELSE wx_type END AS wx_type,
+  CASE WHEN wx_id IS NULL THEN 'None' ELSE severity END AS severity,
+  CASE WHEN wx_id IS NULL THEN 0.0 ELSE precip END AS precip
+FROM best"""
+
+ENCODED_ROWS_SQL = _MATCHED + f"""SELECT weather_delay AS label, origin AS airport, sched_ts, wx_type, severity, precip,
+  {FEATURES} AS features FROM best"""
+
+_TYPES = ", ".join(f"'{v}'" for v in (*WEATHER_TYPES, NO_EVENT))
+_SEVS = ", ".join(f"'{v}'" for v in (*SEVERITIES, NO_EVENT))
+UNKNOWN_VALUES_SQL = _MATCHED + f"""SELECT field, value, count(*) AS rows FROM (
+  SELECT 'wx_type' AS field, wx_type AS value FROM best WHERE wx_type IS NOT NULL AND wx_type NOT IN ({_TYPES})
+  UNION ALL
+  SELECT 'severity', severity FROM best WHERE severity IS NOT NULL AND severity NOT IN ({_SEVS}))
+GROUP BY ALL"""
+
+DELAY_BY_WEATHER_SQL = _MATCHED + """SELECT wx_type, severity, count(*) AS departures, avg(weather_delay) AS mean_delay,
+  count(*) FILTER (WHERE weather_delay > 0) AS delayed FROM best GROUP BY ALL"""
+
+STORED_FORMAT_SQL = _MATCHED + """SELECT weather_delay AS key,
+  '(''' || origin || ''', ''' || strftime(sched_ts, '%Y-%m-%d %H:%M:%S') || ''', ''' || wx_type || ''', '''
+  || severity || ''', ' || coalesce(CAST(precip AS VARCHAR), 'None') || ')' AS value FROM best"""
