@@ -185,7 +185,7 @@ def holdout_model_comparison(
     specs = [(LIN_REG, 0.0), (LASSO_REG, reg_param), (RIDGE_REG, reg_param)]
     fits = descend(train.G, train.c, [k for k, _ in specs], [r for _, r in specs], iterations)
     for f in fits:
-        print(f"{f.kind} reg_param={f.reg_param} weights={list(f.weights)} intercept={f.intercept}")
+        print(f"{f.kind} reg_param={f.reg_param} weights={[float(x) for x in f.weights]} intercept={f.intercept}")
     models = spark.createDataFrame(
         [(0, [[float(x) for x in f.weights] for f in fits], [float(f.intercept) for f in fits])],
         "__k int, weights array<array<double>>, intercepts array<double>",
