@@ -57,8 +57,18 @@ def epoch_seconds(col: Column | str) -> Column:
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
-    """``later - earlier`` in microseconds."""
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    """``later - earlier`` in microseconds, by wall-clock interval arithmetic.
+
+    ``timestamp_diff`` on zone-less timestamps goes through the session time zone, so across a
+    daylight-saving change it would be off by an hour; interval fields are zone-free.
+    """
+    iv = later - earlier
+
+    def part(name: str) -> Column:
+        return F.extract(F.lit(name), iv)
+
+    whole_minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return whole_minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
 
 
 def utc_to_local(ts: Column, zone: Column) -> Column:

@@ -114,3 +114,15 @@ def test_plan_has_no_cartesian_product_or_python(spark):
     plan = nearest_join(deps, evs, "airport", "t", "start_ts", tie_break=("end_ts", "wx_id"))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" in plan
+
+
+def test_distances_ignore_the_session_time_zone(spark):
+    # 2016-03-13 02:00 does not exist in New York; wall-clock distances must not care.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        deps = spark.createDataFrame([(1, "ATL", datetime(2016, 3, 13, 3, 10))], DEP)
+        evs = spark.createDataFrame([(0, "ATL", datetime(2016, 3, 13, 1, 50), datetime(2016, 3, 13, 4, 0))], EV)
+        out = nearest_join(deps, evs, "airport", "t", "start_ts", tie_break=("end_ts", "wx_id"), how="left")
+        assert out.select("match.wx_id").first()[0] is None  # 80 minutes apart on the wall clock
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
