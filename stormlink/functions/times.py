@@ -15,36 +15,36 @@ CLOCK_HM = r"^(\d{1,2}):(\d{1,2})$"
 ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_us_schedule(date_col: Column | str, time_col: Column | str) -> Column:
-    """``M/D/YYYY`` plus ``H:MM`` (one- or two-digit fields) as a timestamp; null when invalid."""
+    """``M/D/YYYY`` plus ``H:MM`` (one- or two-digit fields) as a timestamp; null when invalid.
+
+    One shape test per field, then ``split``: the fields are digits by then, and an impossible
+    date or an hour of 24 makes ``try_make_timestamp_ntz`` return null.
+    """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     ok = d.rlike(US_DATE) & t.rlike(CLOCK_HM)
+    dp, tp = F.split(d, "/"), F.split(t, ":")
     ts = F.try_make_timestamp_ntz(
-        years=_group(d, US_DATE, 3),
-        months=_group(d, US_DATE, 1),
-        days=_group(d, US_DATE, 2),
-        hours=_group(t, CLOCK_HM, 1),
-        mins=_group(t, CLOCK_HM, 2),
-        secs=F.lit(0),
+        years=_int(dp[2]), months=_int(dp[0]), days=_int(dp[1]), hours=_int(tp[0]), mins=_int(tp[1]), secs=F.lit(0)
     )
     return F.when(ok, ts)
 
 
 def parse_iso_seconds(col: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` as a timestamp; null when invalid."""
+    """``yyyy-MM-dd HH:mm:ss`` as a timestamp; null when invalid (fixed-width fields)."""
     c = F.col(col) if isinstance(col, str) else col
     ts = F.try_make_timestamp_ntz(
-        years=_group(c, ISO_SECONDS, 1),
-        months=_group(c, ISO_SECONDS, 2),
-        days=_group(c, ISO_SECONDS, 3),
-        hours=_group(c, ISO_SECONDS, 4),
-        mins=_group(c, ISO_SECONDS, 5),
-        secs=_group(c, ISO_SECONDS, 6),
+        years=_int(F.substring(c, 1, 4)),
+        months=_int(F.substring(c, 6, 2)),
+        days=_int(F.substring(c, 9, 2)),
+        hours=_int(F.substring(c, 12, 2)),
+        mins=_int(F.substring(c, 15, 2)),
+        secs=_int(F.substring(c, 18, 2)),
     )
     return F.when(c.rlike(ISO_SECONDS), ts)
 

@@ -102,7 +102,8 @@ def upsert_revised_departures(spark: SparkSession, folder: str, table_dir: str |
 
 def revised_export_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Flights exported more than once, with the first and latest weather delay."""
-    typed = parse_departures(tables.departures(spark, folder)).filter(F.col("flight_number").isNotNull())
+    cols = (*FLIGHT_KEY, "exported_at", "source_file", "line_no", "weather_delay")
+    typed = parse_departures(tables.departures(spark, folder), cols).filter(F.col("flight_number").isNotNull())
     exported_us = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("exported_at"))
     grouped = typed.groupBy(*FLIGHT_KEY).agg(
         F.count_distinct("exported_at").alias("versions"),
@@ -122,7 +123,7 @@ def revised_export_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_export_report(spark: SparkSession, folder: str, late_after_days: int = 60) -> DataFrame:
     """Per export file: lines, last flight, export time and how many days later it was written."""
-    typed = parse_departures(tables.departures(spark, folder))
+    typed = parse_departures(tables.departures(spark, folder), ("source_file", "origin", "sched_ts", "exported_at"))
     per_file = typed.groupBy("source_file").agg(
         F.first("origin").alias("origin"),
         F.count(F.lit(1)).alias("lines"),

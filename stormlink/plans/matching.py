@@ -23,12 +23,11 @@ from stormlink.sources.departures import parse_departures
 from stormlink.sources.weather import parse_weather
 
 MATCH = "wx"
+MATCH_KEYS = ("wx_id", "airport", "start_ts", "end_ts")
 
 
 def departures_for_matching(raw_departures: DataFrame) -> DataFrame:
-    return parse_departures(raw_departures).select(
-        "source_file", "line_no", "origin", "sched_ts", "weather_delay"
-    )
+    return parse_departures(raw_departures, ("source_file", "line_no", "origin", "sched_ts", "weather_delay"))
 
 
 def events_in_local_time(events: DataFrame, spark: SparkSession) -> DataFrame:
@@ -54,12 +53,19 @@ def match_weather(
     code_rule: str = "every_k",
     local_time: bool = False,
     spark: SparkSession | None = None,
+    event_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Parsed departures with the matched event (struct column ``wx``)."""
+    """Parsed departures with the matched event (struct column ``wx``).
+
+    The match carries ``wx_id``, ``airport``, ``start_ts``, ``end_ts`` and any ``event_cols``;
+    naming only what is used keeps the event scan and the shuffled rows narrow.
+    """
     deps = departures_for_matching(raw_departures)
     events = parse_weather(raw_events, code_rule)
     if local_time:
         events = events_in_local_time(events, spark or raw_events.sparkSession)
+    keep = ["wx_id", "airport", "start_ts", "end_ts"] + [c for c in event_cols if c not in MATCH_KEYS]
+    events = events.select(*keep)
     return nearest_join(
         deps,
         events,
@@ -129,7 +135,10 @@ def matched_weather_fields(spark: SparkSession, folder: str) -> DataFrame:
     The fields travel with the match through the window, so no join back to the events is
     needed.
     """
-    m = match_weather(tables.departures(spark, folder), tables.weather_events(spark, folder))
+    m = match_weather(
+        tables.departures(spark, folder), tables.weather_events(spark, folder),
+        event_cols=("wx_type", "severity", "precip"),
+    )
     return m.select(
         "source_file",
         "line_no",
@@ -161,7 +170,7 @@ def departures_by_airport_year(spark: SparkSession, folder: str) -> DataFrame:
     The list is the requested output, so the whole group is collected; ``collect_list`` is a
     partial-then-final aggregate and ``array_sort`` orders each list in place.
     """
-    deps = parse_departures(tables.departures(spark, folder))
+    deps = parse_departures(tables.departures(spark, folder), ("origin", "sched_ts", "source_file", "line_no"))
     grouped = deps.groupBy(F.col("origin").alias("airport"), F.year("sched_ts").alias("year")).agg(
         F.array_sort(F.collect_list(F.struct("sched_ts", "source_file", "line_no"))).alias("departures")
     )
@@ -183,7 +192,7 @@ def airport_year_overlap(spark: SparkSession, folder: str) -> DataFrame:
     Both sides are aggregated to one row per airport-year before the join, so the join is
     between two small tables whatever the input size.
     """
-    deps = parse_departures(tables.departures(spark, folder)).groupBy(
+    deps = parse_departures(tables.departures(spark, folder), ("origin", "sched_ts")).groupBy(
         F.col("origin").alias("airport"), F.year("sched_ts").alias("year")
     ).agg(F.count(F.lit(1)).alias("departures"))
     events = parse_weather(tables.weather_events(spark, folder)).groupBy(

@@ -17,7 +17,9 @@ from stormlink.functions.vocab import NO_EVENT, encode_features
 from stormlink.operators import sampling
 from stormlink.plans.sql_parts import FEATURES, NEWEST_RUN, STORED, with_ctes
 from stormlink.session import new_output_path
-from stormlink.sources.stored import TRAINING_COLUMNS, parse_stored, rejected_stored, with_parsed_value, write_key_value_csv
+from stormlink.sources.stored import (
+    TRAINING_COLUMNS, keep_parsed, parse_stored, rejected_stored, with_parsed_value, write_key_value_csv,
+)
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +52,7 @@ def stored_set(spark: SparkSession, folder: str, run_dir: str | None = None, kee
     """Parsed training rows of one saved set (repeats kept)."""
     target = run_dir or newest_run_dir(spark, folder)
     recs = records(spark, folder).filter(F.col("run_dir") == F.lit(target))
-    parsed = with_parsed_value(recs).filter(F.col("parsed"))
-    cols = [*TRAINING_COLUMNS, *(RECORD_ID if keep_id else ())]
-    return parsed.select(*cols)
+    return keep_parsed(with_parsed_value(recs), [*TRAINING_COLUMNS, *(RECORD_ID if keep_id else ())])
 
 
 def load_stored_set_with_rejects(spark: SparkSession, folder: str, run_dir: str | None = None) -> tuple[DataFrame, DataFrame]:

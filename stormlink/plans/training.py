@@ -25,7 +25,9 @@ def training_rows(raw_departures: DataFrame, raw_events: DataFrame, keep_unmatch
     Matched lines only by default; with ``keep_unmatched`` every parsed line gives a row and
     unmatched ones carry ``None``/``None``/0.0 as weather.
     """
-    m = match_weather(raw_departures, raw_events, how="left" if keep_unmatched else "inner")
+    m = match_weather(
+        raw_departures, raw_events, how="left" if keep_unmatched else "inner", event_cols=("wx_type", "severity", "precip")
+    )
     hit = F.col(MATCH).isNotNull()
     return m.select(
         F.col("weather_delay").alias("label"),

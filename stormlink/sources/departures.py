@@ -9,6 +9,7 @@ without the space is a real row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from stormlink.functions.codes import origin_from_file
 from stormlink.functions.times import US_DATE, parse_us_schedule
+from stormlink.operators.rows import keep_where
 
 FOOTER_PREFIX = " SOURCE"
 EXPORT_NAME_MARK = "Detailed_Statistics_Departures"
@@ -67,10 +69,14 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_departures(raw: DataFrame) -> DataFrame:
-    """Typed departures: one row per data line whose schedule parses; repeats kept."""
-    lines = with_schedule(data_lines(raw))
-    return typed_lines(lines.filter(F.col("sched_ts").isNotNull()))
+def parse_departures(raw: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
+    """Typed departures: one row per data line whose schedule parses; repeats kept.
+
+    ``columns`` (a subset of the typed columns) is what the caller needs; naming it keeps the
+    Parquet scan down to the columns those depend on.
+    """
+    lines = typed_lines(with_schedule(data_lines(raw))).withColumn("__ok", F.col("sched_ts").isNotNull())
+    return keep_where(lines, "__ok", columns)
 
 
 def quarantine_departures(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlink.functions.times import parse_iso_seconds
+from stormlink.operators.rows import keep_where
 
 _Q = r"'([^']*)'"
 _NUM = r"(-?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|nan|inf|-inf)"
@@ -20,35 +21,43 @@ VALUE_PATTERN = rf"^\({_Q}, {_Q}, {_Q}, {_Q}, (?:np\.float64\({_NUM}\)|{_NUM})\)
 TRAINING_COLUMNS = ("label", "airport", "sched_ts", "wx_type", "severity", "precip")
 
 
-def _part(value: Column, idx: int) -> Column:
-    return F.regexp_extract(value, VALUE_PATTERN, idx)
+_SEP = "\u0001"
+# One regular-expression pass rewrites a well-formed value as its five fields joined by _SEP.
+_CANONICAL = f"$1{_SEP}$2{_SEP}$3{_SEP}$4{_SEP}$5$6"
 
 
 def with_parsed_value(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the parsed tuple fields and ``parsed`` (true when the whole value is well formed)."""
+    """Add the parsed tuple fields and ``parsed`` (true when the whole value is well formed).
+
+    The regular expression runs once per row, unconditionally, into its own column; the
+    fields are then cheap array lookups on it.
+    """
     v = F.col(value_col)
-    shaped = F.coalesce(v.rlike(VALUE_PATTERN), F.lit(False))
-    number = F.when(_part(v, 5) != "", _part(v, 5)).otherwise(_part(v, 6))
-    return (
-        records.withColumn("__shaped", shaped)
-        .withColumn("airport", F.when(F.col("__shaped"), _part(v, 1)))
-        .withColumn("sched_ts", F.when(F.col("__shaped"), parse_iso_seconds(_part(v, 2))))
-        .withColumn("wx_type", F.when(F.col("__shaped"), _part(v, 3)))
-        .withColumn("severity", F.when(F.col("__shaped"), _part(v, 4)))
-        .withColumn("precip", F.when(F.col("__shaped"), number.try_cast("double")))
-        .withColumn(
-            "parsed",
-            F.col("__shaped") & F.col("sched_ts").isNotNull() & F.col("precip").isNotNull(),
-        )
-        .drop("__shaped")
+    canon = records.withColumn("__f", F.split(F.regexp_replace(v, VALUE_PATTERN, _CANONICAL), _SEP))
+    ok = (F.size("__f") == 5) & ~v.contains(_SEP)
+    sched = parse_iso_seconds(F.when(ok, F.col("__f")[1]))
+    precip = F.when(ok, F.col("__f")[4]).try_cast("double")
+    return canon.select(
+        *[F.col(c) for c in records.columns],
+        F.when(ok, F.col("__f")[0]).alias("airport"),
+        sched.alias("sched_ts"),
+        F.when(ok, F.col("__f")[2]).alias("wx_type"),
+        F.when(ok, F.col("__f")[3]).alias("severity"),
+        precip.alias("precip"),
+        F.coalesce(ok & sched.isNotNull() & precip.isNotNull(), F.lit(False)).alias("parsed"),
     )
 
 
+def keep_parsed(parsed: DataFrame, cols) -> DataFrame:
+    """Rows whose value parsed, projected to ``cols`` (the parse runs once per row)."""
+    return keep_where(parsed, "parsed", cols)
+
+
 def parse_stored(records: DataFrame, label_col: str = "label") -> DataFrame:
     """Typed training rows of the records whose value parses (repeats kept)."""
-    parsed = with_parsed_value(records).filter(F.col("parsed"))
     extra = [c for c in ("run_dir",) if c in records.columns]
-    return parsed.select(*extra, F.col(label_col).alias("label"), *TRAINING_COLUMNS[1:])
+    parsed = with_parsed_value(records).withColumnRenamed(label_col, "label") if label_col != "label" else with_parsed_value(records)
+    return keep_parsed(parsed, [*extra, "label", *TRAINING_COLUMNS[1:]])
 
 
 def rejected_stored(records: DataFrame) -> DataFrame:

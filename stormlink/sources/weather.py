@@ -27,7 +27,7 @@ EVENT_ID = r"^W-(\d+)$"
 def event_number(event_id: Column | str = "event_id") -> Column:
     """The whole number after ``W-``, or null."""
     c = F.col(event_id) if isinstance(event_id, str) else event_id
-    return F.when(c.rlike(EVENT_ID), F.regexp_extract(c, EVENT_ID, 1)).cast("bigint")
+    return F.when(c.rlike(EVENT_ID), F.substring(c, 3, 1 << 20).try_cast("bigint"))
 
 
 def parse_weather(raw: DataFrame, code_rule: str = "every_k") -> DataFrame:
