@@ -112,3 +112,20 @@ def write_key_value_csv(records: DataFrame, path: str) -> str:
         "quoteAll", "false"
     ).csv(path)
     return path
+
+
+def write_sequence_file(records: DataFrame, path: str) -> str:
+    """Write key/value records as a Hadoop SequenceFile (double keys, text values).
+
+    This is the format of older saved sets. DataFrames have no SequenceFile writer, so the
+    records go through the RDD API (and Python serialisation): use it to hand sets to older
+    tools, not on the main path, where Parquet is the format.
+    """
+    records.select("key", "value").rdd.map(lambda r: (float(r[0]), r[1])).saveAsSequenceFile(path)
+    return path
+
+
+def read_sequence_file(spark, path: str) -> DataFrame:
+    """Read a SequenceFile of saved records back as ``label double, value string``."""
+    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.DoubleWritable", "org.apache.hadoop.io.Text")
+    return spark.createDataFrame(rdd, "label double, value string")
