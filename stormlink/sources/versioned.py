@@ -1,13 +1,16 @@
-"""A table kept as numbered versions with a commit log, written only through Spark.
-
-Each version is a complete Parquet folder ``<root>/data/v=<n>``. A version exists once a row
-``(version, mark)`` has been appended to the commit log ``<root>/_commits``; a folder without
-a commit (left by a run that stopped) is ignored and overwritten by the next attempt. Both
-parts are written by Spark, so the same code works on any shared file system.
+"""Append-only outputs with a commit log, written only through Spark.
+
+Every attempt to write a version (a table version, a micro-batch's rows, a snapshot) goes to a
+new folder ``<root>/data/<label>-<random>``; only after the write has finished is a row
+``(version, mark, path)`` appended to the commit log ``<root>/_commits``. Readers use committed
+paths only, so an attempt that stopped midway is simply ignored, and nothing that exists is
+ever overwritten or deleted. Both parts are written by Spark, so the same code works on any
+shared file system.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("mark", T.StringType())]
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("mark", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
 )
 
 
@@ -23,42 +30,51 @@ COMMIT_SCHEMA = T.StructType(
 class Commit:
     version: int
     mark: str | None
+    path: str
+
 
+def _log(root: str) -> str:
+    return f"{root}/_commits"
 
-def _exists(spark: SparkSession, path: str) -> bool:
+
+def commits(spark: SparkSession, root: str) -> list[Commit]:
+    """All commits, oldest version first (an empty list for a new root)."""
     try:
-        spark.read.schema(COMMIT_SCHEMA).json(path).limit(1).collect()
-        return True
+        rows = spark.read.schema(COMMIT_SCHEMA).json(_log(root)).collect()
     except Exception:
-        return False
+        return []
+    return sorted((Commit(int(r["version"]), r["mark"], r["path"]) for r in rows), key=lambda c: (c.version, c.path))
 
 
 def last_commit(spark: SparkSession, root: str) -> Commit | None:
-    """The newest committed version and its progress mark, or None for a new table."""
-    log = f"{root}/_commits"
-    if not _exists(spark, log):
-        return None
-    row = spark.read.schema(COMMIT_SCHEMA).json(log).orderBy(F.desc("version")).limit(1).first()
-    return Commit(int(row["version"]), row["mark"]) if row else None
+    """The newest committed version, or None."""
+    found = commits(spark, root)
+    return found[-1] if found else None
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/data/v={version}"
+def attempt_path(root: str, label: str) -> str:
+    """A fresh folder for one write attempt."""
+    return f"{root}/data/{label}-{uuid.uuid4().hex}"
 
 
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+def write_attempt(df: DataFrame, root: str, label: str) -> str:
+    path = attempt_path(root, label)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write (or rewrite, after an interrupted run) the data of one version."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def commit(spark: SparkSession, root: str, version: int, mark: str | None, path: str) -> None:
+    """Append the commit row that makes ``path`` the data of ``version``."""
+    spark.createDataFrame([(version, mark, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_log(root))
+
+
+def read_commit(spark: SparkSession, c: Commit) -> DataFrame:
+    return spark.read.parquet(c.path)
 
 
-def commit(spark: SparkSession, root: str, version: int, mark: str | None) -> None:
-    """Append the commit row that makes ``version`` visible."""
-    spark.createDataFrame([(version, mark)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{root}/_commits"
-    )
+def one_per_version(spark: SparkSession, root: str) -> list[Commit]:
+    """One commit per version (a replayed version may be committed twice with equal data)."""
+    seen: dict[int, Commit] = {}
+    for c in commits(spark, root):
+        seen.setdefault(c.version, c)
+    return [seen[v] for v in sorted(seen)]

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink.session import new_output_path
+from stormlink.sources import versioned
+
+TOTALS_SCHEMA = "origin string, flight_day date, flights bigint, weather_delayed bigint, weather_delay_minutes double"
 from stormlink.sources.departures import data_lines, with_schedule
 from stormlink.streaming.sources import departure_stream
 
@@ -39,12 +42,13 @@ def daily_totals(lines: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
 def run_daily_totals(spark: SparkSession, folder: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Process every available line (``availableNow``) and return the totals table.
 
-    Each micro-batch replaces the totals table with the complete aggregate, so replaying a
-    batch after a failure rewrites the same result.
+    Each micro-batch writes the complete aggregate to a new folder and commits it under its
+    batch id; the newest commit is the current table, and a replayed batch commits equal rows.
     """
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = versioned.write_attempt(batch, out_dir, f"batch={batch_id}")
+        versioned.commit(spark, out_dir, batch_id, None, path)
 
     query = (
         daily_totals(departure_stream(spark, folder))
@@ -55,7 +59,10 @@ def run_daily_totals(spark: SparkSession, folder: str, out_dir: str, checkpoint:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_dir)
+    last = versioned.last_commit(spark, out_dir)
+    if last is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return versioned.read_commit(spark, last)
 
 
 def stream_daily_delay_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,11 +45,11 @@ def flight_lines(raw_departures: DataFrame) -> DataFrame:
 def merge_into_table(spark: SparkSession, updates: DataFrame, root: str, mark: str | None = None) -> DataFrame:
     """Upsert ``updates`` into the versioned table at ``root``; returns the new version."""
     last = versioned.last_commit(spark, root)
-    merged = updates if last is None else versioned.read_version(spark, root, last.version).unionByName(updates)
+    merged = updates if last is None else versioned.read_commit(spark, last).unionByName(updates)
     version = 1 if last is None else last.version + 1
-    versioned.write_version(latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER), root, version)
-    versioned.commit(spark, root, version, mark if mark is not None else (last.mark if last else None))
-    return versioned.read_version(spark, root, version)
+    path = versioned.write_attempt(latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER), root, f"v={version}")
+    versioned.commit(spark, root, version, mark if mark is not None else (last.mark if last else None), path)
+    return spark.read.parquet(path)
 
 
 def ingest_run(
@@ -58,17 +58,17 @@ def ingest_run(
     """One run: merge lines exported in (last mark, until]. Returns the version written.
 
     With ``commit=False`` the run writes its data but stops before committing, as a run that
-    is interrupted would.
+    is interrupted would; the next run ignores that data and does the work again.
     """
     last = versioned.last_commit(spark, root)
     lines = flight_lines(raw_departures).filter(F.col("exported_at") <= _ts(_mark_text(until)))
     if last is not None and last.mark is not None:
         lines = lines.filter(F.col("exported_at") > _ts(last.mark))
-    merged = lines if last is None else versioned.read_version(spark, root, last.version).unionByName(lines)
+    merged = lines if last is None else versioned.read_commit(spark, last).unionByName(lines)
     version = 1 if last is None else last.version + 1
-    versioned.write_version(latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER), root, version)
+    path = versioned.write_attempt(latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER), root, f"v={version}")
     if commit:
-        versioned.commit(spark, root, version, _mark_text(until))
+        versioned.commit(spark, root, version, _mark_text(until), path)
     return version
 
 
@@ -89,8 +89,7 @@ def ingest_all(spark: SparkSession, raw_departures: DataFrame, root: str, marks:
     for mark in marks:
         if done is None or mark > done:
             ingest_run(spark, raw_departures, root, mark)
-    final = versioned.last_commit(spark, root)
-    return versioned.read_version(spark, root, final.version)
+    return versioned.read_commit(spark, versioned.last_commit(spark, root))
 
 
 def incremental_departure_ingest(spark: SparkSession, folder: str, root: str | None = None, runs: int = 4) -> DataFrame:

@@ -43,3 +43,19 @@ def test_stream_matching_equals_batch_build(spark, data_dir, tmp_path):
     want = training_rows(tables.departures(spark, folder), tables.weather_events(spark, folder))
     assert rows_of(got) == rows_of(want)
     assert got.filter(F.col("airport").isNull()).count() == 0
+
+
+def test_a_replayed_batch_is_counted_once(spark, tmp_path):
+    from stormlink.sources import versioned
+    from stormlink.streaming.matching import read_training_table
+
+    root = str(tmp_path / "rows")
+    # Made-up training rows for the test.
+    rows = spark.createDataFrame(
+        [(1.0, "ATL", None, "Rain", "Light", 0.1)],
+        "label double, airport string, sched_ts timestamp_ntz, wx_type string, severity string, precip double",
+    )
+    for _ in range(2):  # the same batch written and committed twice, as after a replay
+        versioned.commit(spark, root, 0, None, versioned.write_attempt(rows, root, "batch=0"))
+    versioned.write_attempt(rows, root, "batch=1")  # written, never committed: a stopped attempt
+    assert read_training_table(spark, root).count() == 1
