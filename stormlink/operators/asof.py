@@ -9,10 +9,11 @@ below the tolerance. One right row may serve many left rows; a left row gets at
 Plan. Both sides are unioned into one relation and two running ``last(ignorenulls)`` windows
 find the predecessor (ascending order) and successor (descending order) of every left row.
 That is one shuffle and two sorts, with no range join and no pairs. The window partition is
-``(key, [year], time bucket)``: a right row is copied into a neighbouring bucket when it lies
-within the tolerance of the bucket edge, which keeps the answer exact (only rows within the
-tolerance can match) while spreading a busy key over many buckets, so a hot airport never
-lands in a single task.
+``(key, [year], time bucket)``: a right row is copied into every bucket that its tolerance
+window overlaps, which keeps the answer exact (only rows within the tolerance can match) while
+spreading a busy key over many buckets, so a hot airport never lands in a single task. Narrow
+buckets spread a key further at the price of more copies of each right row
+(``2 * tolerance / width + 1`` at most).
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def nearest_join(
     same_year: bool = True,
     how: str = "inner",
     match_col: str = "match",
-    bucket_hours: int = 6,
+    bucket_minutes: int = 360,
 ) -> DataFrame:
     """Attach to each left row its nearest right row as a struct column ``match_col``.
 
@@ -66,9 +67,9 @@ def nearest_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     tol_us = int(tolerance / timedelta(microseconds=1))
     tol_s = math.ceil(tol_us / 1_000_000)
-    width = int(bucket_hours) * 3600
-    if tol_us <= 0 or width < tol_s:
-        raise ValueError("tolerance must be positive and no wider than a bucket")
+    width = int(bucket_minutes) * 60
+    if tol_us <= 0 or width <= 0:
+        raise ValueError("tolerance and bucket width must be positive")
     keys = _keys(by)
     key_names = [f"__k{i}" for i in range(len(keys))]
     tb_names = [f"__tb{i}" for i in range(len(tie_break))]
@@ -102,9 +103,7 @@ def nearest_join(
     for c in tie_break:
         valid_right = valid_right & F.col(c).isNotNull()
     r_secs = epoch_seconds(rt)
-    copies = F.array_distinct(
-        F.array(bucket_of(r_secs - tol_s), bucket_of(r_secs), bucket_of(r_secs + tol_s))
-    )
+    copies = F.sequence(bucket_of(r_secs - tol_s), bucket_of(r_secs + tol_s))
     r_part = right.filter(valid_right).select(
         *[F.col(rk).alias(n) for (_, rk), n in zip(keys, key_names)],
         F.year(rt).alias(_YEAR) if same_year else F.lit(0).alias(_YEAR),

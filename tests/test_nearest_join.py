@@ -89,8 +89,8 @@ def brute_force(deps, evs, tol=timedelta(hours=1)):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_brute_force_on_a_coarse_grid(spark, seed):
+@pytest.mark.parametrize("seed,bucket_minutes", [(1, 60), (2, 360), (3, 10)])
+def test_matches_brute_force_on_a_coarse_grid(spark, seed, bucket_minutes):
     rng = random.Random(seed)
     base = datetime(2016, 12, 31, 20, 0)
     grid = [base + timedelta(minutes=10 * k) for k in range(60)]  # crosses New Year; ties are common
@@ -102,7 +102,7 @@ def test_matches_brute_force_on_a_coarse_grid(spark, seed):
     got_df = nearest_join(
         spark.createDataFrame(deps, DEP).repartition(3),
         spark.createDataFrame(evs, EV).repartition(2),
-        "airport", "t", "start_ts", tie_break=("end_ts", "wx_id"), how="left", bucket_hours=1,
+        "airport", "t", "start_ts", tie_break=("end_ts", "wx_id"), how="left", bucket_minutes=bucket_minutes,
     )
     got = {r.dep_id: r.wx_id for r in got_df.select("dep_id", "match.wx_id").collect()}
     assert got == brute_force(deps, evs)
