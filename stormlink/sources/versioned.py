@@ -22,6 +22,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("mark", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -31,6 +32,7 @@ class Commit:
     version: int
     mark: str | None
     path: str
+    parts: list | None = None
 
 
 def _log(root: str) -> str:
@@ -43,7 +45,8 @@ def commits(spark: SparkSession, root: str) -> list[Commit]:
         rows = spark.read.schema(COMMIT_SCHEMA).json(_log(root)).collect()
     except Exception:
         return []
-    return sorted((Commit(int(r["version"]), r["mark"], r["path"]) for r in rows), key=lambda c: (c.version, c.path))
+    found = (Commit(int(r["version"]), r["mark"], r["path"], list(r["parts"]) if r["parts"] is not None else None) for r in rows)
+    return sorted(found, key=lambda c: (c.version, c.path))
 
 
 def last_commit(spark: SparkSession, root: str) -> Commit | None:
@@ -63,13 +66,17 @@ def write_attempt(df: DataFrame, root: str, label: str) -> str:
     return path
 
 
-def commit(spark: SparkSession, root: str, version: int, mark: str | None, path: str) -> None:
-    """Append the commit row that makes ``path`` the data of ``version``."""
-    spark.createDataFrame([(version, mark, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_log(root))
+def commit(
+    spark: SparkSession, root: str, version: int, mark: str | None, path: str, parts: list | None = None
+) -> None:
+    """Append the commit row that makes ``path`` (or the folders ``parts``) the data of ``version``."""
+    row = [(version, mark, path, parts)]
+    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(_log(root))
 
 
 def read_commit(spark: SparkSession, c: Commit) -> DataFrame:
-    return spark.read.parquet(c.path)
+    """The data of a commit: its folder, or the union of its part folders."""
+    return spark.read.parquet(*c.parts) if c.parts else spark.read.parquet(c.path)
 
 
 def one_per_version(spark: SparkSession, root: str) -> list[Commit]:

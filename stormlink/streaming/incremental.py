@@ -1,11 +1,13 @@
 """Incremental merge of newly exported departure lines into the current flights table.
 
-Each run takes the lines exported after the last committed mark (and up to the run's own
-mark), merges them by flight key into the current table (latest export wins, ties by the
-greatest source_file and line_no), writes the result as a new version, and only then commits
-the version together with the new mark. A run that stops before its commit leaves no visible
-change, so restarting from the last mark neither loses nor repeats lines; repeating lines
-would not change the result anyway, since keeping the latest row per key is idempotent.
+The table is kept by month of the scheduled time. Each run takes the lines exported after the
+last committed mark (and up to the run's own mark), and for the months those lines touch it
+merges them with that month's current rows by flight key (latest export wins, ties by the
+greatest source_file and line_no) and writes the months anew. The new version is the list of
+month folders, old ones for untouched months, and is committed together with the new mark
+only after the write. A run that stops before its commit leaves no visible change, so
+restarting from the last mark neither loses nor repeats lines; repeating lines would not
+change the result anyway, since keeping the latest row per key is idempotent.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ from stormlink.sources.departures import FLIGHT_KEY, parse_departures
 LATEST_ORDER = ("exported_at", "source_file", "line_no")
 MARK_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 EPOCH = datetime(1970, 1, 1)
+FLIGHTS_SCHEMA = (
+    "source_file string, line_no int, exported_at timestamp_ntz, origin string, carrier string, "
+    "flight_number bigint, tail_number string, dest string, sched_ts timestamp_ntz, dep_delay double, "
+    "carrier_delay double, weather_delay double, nas_delay double, security_delay double, late_aircraft_delay double"
+)
 
 
 def _mark_text(mark: datetime) -> str:
@@ -42,14 +49,49 @@ def flight_lines(raw_departures: DataFrame) -> DataFrame:
     return parse_departures(raw_departures).filter(F.col("flight_number").isNotNull())
 
 
-def merge_into_table(spark: SparkSession, updates: DataFrame, root: str, mark: str | None = None) -> DataFrame:
-    """Upsert ``updates`` into the versioned table at ``root``; returns the new version."""
+MONTH = "__month"
+
+
+def _month() -> "F.Column":
+    return F.date_format("sched_ts", "yyyy-MM")
+
+
+def _parts_by_month(c: versioned.Commit | None) -> dict:
+    if c is None or not c.parts:
+        return {}
+    return {p.rsplit(f"{MONTH}=", 1)[1]: p for p in c.parts}
+
+
+def _merge(spark: SparkSession, root: str, updates: DataFrame, mark: str | None, commit: bool) -> versioned.Commit:
+    """Merge ``updates`` into the months they touch and write a new version."""
     last = versioned.last_commit(spark, root)
-    merged = updates if last is None else versioned.read_commit(spark, last).unionByName(updates)
+    old = _parts_by_month(last)
+    # The touched months are a short list (one entry per calendar month), needed to pick folders.
+    touched = sorted(r[0] for r in updates.select(_month()).distinct().collect() if r[0] is not None)
+    current = [old[m] for m in touched if m in old]
+    merged = updates if not current else spark.read.parquet(*current).select(*updates.columns).unionByName(updates)
     version = 1 if last is None else last.version + 1
-    path = versioned.write_attempt(latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER), root, f"v={version}")
-    versioned.commit(spark, root, version, mark if mark is not None else (last.mark if last else None), path)
-    return spark.read.parquet(path)
+    path = versioned.attempt_path(root, f"v={version}")
+    latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER).withColumn(MONTH, _month()).write.partitionBy(MONTH).mode(
+        "errorifexists"
+    ).parquet(path)
+    parts = {**old, **{m: f"{path}/{MONTH}={m}" for m in touched}}
+    done = versioned.Commit(version, mark if mark is not None else (last.mark if last else None), path, [parts[m] for m in sorted(parts)])
+    if commit:
+        versioned.commit(spark, root, done.version, done.mark, done.path, done.parts)
+    return done
+
+
+def read_flights(spark: SparkSession, c: versioned.Commit | None) -> DataFrame:
+    """The flights table of a commit (empty before the first one)."""
+    if c is None or not c.parts:
+        return spark.createDataFrame([], FLIGHTS_SCHEMA)
+    return versioned.read_commit(spark, c)
+
+
+def merge_into_table(spark: SparkSession, updates: DataFrame, root: str, mark: str | None = None) -> DataFrame:
+    """Upsert ``updates`` into the month-partitioned table at ``root``; returns the new version."""
+    return read_flights(spark, _merge(spark, root, updates, mark, commit=True))
 
 
 def ingest_run(
@@ -64,12 +106,7 @@ def ingest_run(
     lines = flight_lines(raw_departures).filter(F.col("exported_at") <= _ts(_mark_text(until)))
     if last is not None and last.mark is not None:
         lines = lines.filter(F.col("exported_at") > _ts(last.mark))
-    merged = lines if last is None else versioned.read_commit(spark, last).unionByName(lines)
-    version = 1 if last is None else last.version + 1
-    path = versioned.write_attempt(latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER), root, f"v={version}")
-    if commit:
-        versioned.commit(spark, root, version, _mark_text(until), path)
-    return version
+    return _merge(spark, root, lines, _mark_text(until), commit).version
 
 
 def run_marks(raw_departures: DataFrame, runs: int) -> list[datetime]:
@@ -89,7 +126,7 @@ def ingest_all(spark: SparkSession, raw_departures: DataFrame, root: str, marks:
     for mark in marks:
         if done is None or mark > done:
             ingest_run(spark, raw_departures, root, mark)
-    return versioned.read_commit(spark, versioned.last_commit(spark, root))
+    return read_flights(spark, versioned.last_commit(spark, root))
 
 
 def incremental_departure_ingest(spark: SparkSession, folder: str, root: str | None = None, runs: int = 4) -> DataFrame:

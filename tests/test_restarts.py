@@ -59,3 +59,23 @@ def test_a_replayed_batch_is_counted_once(spark, tmp_path):
         versioned.commit(spark, root, 0, None, versioned.write_attempt(rows, root, "batch=0"))
     versioned.write_attempt(rows, root, "batch=1")  # written, never committed: a stopped attempt
     assert read_training_table(spark, root).count() == 1
+
+
+def test_runs_rewrite_only_touched_months(spark, data_dir, tmp_path):
+    from stormlink.sources import versioned
+    from stormlink.streaming.incremental import flight_lines
+
+    raw = tables.departures(spark, f"{data_dir}/odd")
+    root = str(tmp_path / "flights")
+    ingest_all(spark, raw, root, run_marks(raw, 4))
+    history = versioned.commits(spark, root)
+    lines = flight_lines(raw)
+    reused = 0
+    for prev, cur in zip(history, history[1:]):
+        window = (F.col("exported_at") > F.lit(prev.mark).cast("timestamp_ntz")) & (
+            F.col("exported_at") <= F.lit(cur.mark).cast("timestamp_ntz"))
+        touched = {r[0] for r in lines.filter(window).select(F.date_format("sched_ts", "yyyy-MM")).distinct().collect()}
+        rewritten = {p.rsplit("=", 1)[1] for p in cur.parts if p.startswith(cur.path)}
+        assert rewritten == touched
+        reused += sum(1 for p in cur.parts if not p.startswith(cur.path))
+    assert reused > 0
