@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--seed", type=int, default=5)
     parser.add_argument("--split", type=float, default=0.8)
     parser.add_argument("--subset", type=float, default=1.0)
+    parser.add_argument("--no-intercept", action="store_true", help="validate, sweep: fit without an intercept")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -47,10 +48,14 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "validate":
         df = models.cross_validate_regression(
-            spark, args.tables, args.model, args.folds, args.seed, args.reg_param, args.iterations, args.run_dir
+            spark, args.tables, args.model, args.folds, args.seed, args.reg_param, args.iterations, args.run_dir,
+            intercept=not args.no_intercept, subset=args.subset,
         )
     else:
-        df = models.regularisation_sweep(spark, args.tables, args.folds, args.seed, iterations=args.iterations, run_dir=args.run_dir)
+        df = models.regularisation_sweep(
+            spark, args.tables, args.folds, args.seed, iterations=args.iterations, run_dir=args.run_dir,
+            intercept=not args.no_intercept, subset=args.subset,
+        )
     df.show(100, truncate=False)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

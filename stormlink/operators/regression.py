@@ -106,21 +106,27 @@ def descend(
     iterations: int = 10000,
     tol: float = 0.001,
     step: float = 1.0,
+    intercept: bool = True,
 ) -> list[Fit]:
     """Run the recurrence for many problems at once.
 
-    ``G`` is (m, p, p) or (p, p) and ``c`` (m, p) or (p,); ``kinds[i]`` and ``regs[i]`` give
-    problem i its update rule and penalty. Problems stop independently.
+    ``G`` is (m, p, p) or (p, p) and ``c`` (m, p) or (p,), the last entry belonging to the
+    constant column; ``kinds[i]`` and ``regs[i]`` give problem i its update rule and penalty.
+    Problems stop independently. Without ``intercept`` the constant column is dropped and the
+    weights start at zero.
     """
     m = len(kinds)
     G = np.broadcast_to(G, (m, *G.shape[-2:])) if G.ndim == 2 else G
     c = np.broadcast_to(c, (m, c.shape[-1])) if c.ndim == 1 else c
+    if not intercept:
+        G, c = G[:, :-1, :-1], c[:, :-1]
     p = G.shape[-1]
     lam = np.array([0.0 if k == LIN_REG else float(r) for k, r in zip(kinds, regs)])
     is_l1 = np.array([k == LASSO_REG for k in kinds])
     is_l2 = np.array([k == RIDGE_REG for k in kinds])
     w = np.zeros((m, p))
-    w[:, -1] = 1.0
+    if intercept:
+        w[:, -1] = 1.0
     active = np.ones(m, dtype=bool)
     done_at = np.full(m, iterations)
     diverged = np.zeros(m, dtype=bool)
@@ -152,12 +158,41 @@ def descend(
             diverged[idx[bad]] = True
             done_at[idx[stop]] = t
             active[idx[stop]] = False
+    def split(i: int) -> tuple[np.ndarray, float]:
+        return (w[i, :-1].copy(), float(w[i, -1])) if intercept else (w[i].copy(), 0.0)
+
     return [
-        Fit(kinds[i], 0.0 if kinds[i] == LIN_REG else float(regs[i]), w[i, :-1].copy(), float(w[i, -1]), int(done_at[i]), bool(diverged[i]))
+        Fit(kinds[i], 0.0 if kinds[i] == LIN_REG else float(regs[i]), *split(i), int(done_at[i]), bool(diverged[i]))
         for i in range(m)
     ]
 
 
+def fit(
+    df: DataFrame,
+    kind: str = LIN_REG,
+    reg_param: float = 0.1,
+    iterations: int = 10000,
+    intercept: bool = True,
+    solver: str = "gd",
+    features: str = "features",
+    label: str = "label",
+) -> Fit:
+    """Fit one model on ``df`` with one aggregation pass.
+
+    ``solver="gd"`` runs the fixed descent recurrence (intercept penalised like the weights);
+    ``solver="exact"`` returns the exact minimiser with an unpenalised intercept.
+    """
+    d = len(df.select(features).first()[0])
+    mom = collect_moments(df, features, label, d)[None]
+    reg = 0.0 if kind == LIN_REG else float(reg_param)
+    if solver == "gd":
+        return descend(mom.G, mom.c, [kind], [reg], iterations, intercept=intercept)[0]
+    if solver == "exact":
+        w, b, _, _ = converged_fit(mom, kind, reg)
+        return Fit(kind, reg, w, b if intercept else 0.0, 0, False)
+    raise ValueError(f"unknown solver {solver!r}")
+
+
 def prediction(features: str, weights: Sequence[float], intercept: float) -> Column:
     """``w·x + b`` as a column expression (unclipped)."""
     expr = F.lit(float(intercept))

@@ -215,7 +215,7 @@ CV_SCHEMA = T.StructType([
 
 def cross_validate(
     spark: SparkSession, rows: DataFrame, grid: Sequence[tuple[str, float]], k: int, seed: int,
-    iterations: int = DEFAULT_ITERATIONS,
+    iterations: int = DEFAULT_ITERATIONS, intercept: bool = True,
 ) -> DataFrame:
     """K-fold metrics and coefficients per grid point and fold, all on the same folds.
 
@@ -239,7 +239,7 @@ def cross_validate(
                 G.append(train[f].G)
                 c.append(train[f].c)
                 where.append(f)
-        fits = descend(np.array(G), np.array(c), kinds, regs, iterations)
+        fits = descend(np.array(G), np.array(c), kinds, regs, iterations, intercept=intercept)
         m = len(grid)
         per_fold = []
         for f in order:
@@ -266,20 +266,25 @@ def cross_validate(
 def cross_validate_regression(
     spark: SparkSession, folder: str, model: str = LIN_REG, k: int = 4, seed: int = DEFAULT_SEED,
     reg_param: float = DEFAULT_REG, iterations: int = DEFAULT_ITERATIONS, run_dir: str | None = None,
+    intercept: bool = True, subset: float = 1.0,
 ) -> DataFrame:
-    """Held-out metrics and coefficients per fold for one model type (no averaging)."""
+    """Held-out metrics and coefficients per fold for one model type (no averaging).
+
+    ``subset`` (0 < p < 1) first keeps each row with probability p.
+    """
     if model not in (LIN_REG, LASSO_REG, RIDGE_REG):
         raise ValueError(f"unknown model {model!r}")
-    rows = encoded_set(spark, folder, run_dir, keep_id=True)
+    rows = sampling.bernoulli(encoded_set(spark, folder, run_dir, keep_id=True), subset, seed, RECORD_ID)
     reg = 0.0 if model == LIN_REG else reg_param
-    return cross_validate(spark, rows, [(model, reg)], k, seed, iterations).drop("diverged")
+    return cross_validate(spark, rows, [(model, reg)], k, seed, iterations, intercept).drop("diverged")
 
 
 def regularisation_sweep(
     spark: SparkSession, folder: str, k: int = 4, seed: int = DEFAULT_SEED,
     penalties: Sequence[float] = SWEEP_PENALTIES, iterations: int = DEFAULT_ITERATIONS, run_dir: str | None = None,
+    intercept: bool = True, subset: float = 1.0,
 ) -> DataFrame:
     """Linear once, lasso and ridge over ``penalties``, all cross-validated on the same folds."""
     grid = [(LIN_REG, 0.0)] + [(LASSO_REG, p) for p in penalties] + [(RIDGE_REG, p) for p in penalties]
-    rows = encoded_set(spark, folder, run_dir, keep_id=True)
-    return cross_validate(spark, rows, grid, k, seed, iterations)
+    rows = sampling.bernoulli(encoded_set(spark, folder, run_dir, keep_id=True), subset, seed, RECORD_ID)
+    return cross_validate(spark, rows, grid, k, seed, iterations, intercept)

@@ -92,3 +92,19 @@ def test_metrics_example(spark):
     assert r.rmse == pytest.approx(1.658312, abs=1e-6) and r.r2 == pytest.approx(-0.833333, abs=1e-6)
     const = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0)], "prediction double, label double")
     assert regression_metrics(const).first().r2 is None
+
+
+def test_without_intercept_matches_mllib(spark):
+    from stormlink.operators.regression import fit
+
+    X, y = planted()
+    ours = fit(frame(spark, X, y), RIDGE_REG, 0.1, iterations=200, intercept=False)
+    ref = RidgeRegressionWithSGD.train(
+        spark.sparkContext.parallelize([LabeledPoint(a, x) for x, a in zip(X, y)], 2),
+        iterations=200, step=1.0, regParam=0.1, intercept=False,
+    )
+    assert ours.intercept == 0.0 and ref.intercept == 0.0
+    assert np.max(np.abs(X @ ours.weights - X @ np.array(ref.weights))) < 1e-8
+    exact = fit(frame(spark, X, y), LIN_REG, solver="exact")
+    Xa = np.hstack([X, np.ones((len(y), 1))])
+    assert np.allclose(X @ exact.weights + exact.intercept, Xa @ np.linalg.lstsq(Xa, y, rcond=None)[0], atol=1e-8)
