@@ -131,3 +131,30 @@ def test_model_coefficients_and_scores(spark, folder):
     lin = {r.term: r.weight for r in coef if r.model == LIN_REG}
     scored = models.score_rows(spark, folder).first()
     assert scored.prediction is not None and math.isfinite(lin["intercept"])
+
+
+@pytest.mark.parametrize("job,kind", [(models.fit_linear_gd, LIN_REG), (models.fit_lasso_gd, LASSO_REG), (models.fit_ridge_gd, RIDGE_REG)])
+def test_fitted_models_against_row_level_recomputation(spark, folder, job, kind):
+    got = job(spark, folder).first()
+    rows = models.encoded_set(spark, folder).select("label", "features").collect()
+    X = np.array([r.features for r in rows])
+    y = np.array([r.label for r in rows])
+    w = descend_numpy(X, y, kind, 0.1)
+    assert got.model == kind and got.intercept == pytest.approx(w[-1], rel=1e-7, abs=1e-10)
+    assert np.allclose(got.weights, w[:-1], rtol=1e-7, atol=1e-10)
+
+
+def test_scores_and_metrics_against_numpy(spark, folder):
+    w = np.linspace(-1, 1, 14)
+    scored = models.score_rows(spark, folder, weights=list(w), intercept=0.5).collect()
+    pts = stored.labelled_points(spark, folder).collect()
+    assert sorted((r.run_dir, r.label, round(r.prediction, 9)) for r in scored) == sorted(
+        (p.run_dir, p.label, round(float(np.dot(p.features, w) + 0.5), 9)) for p in pts)
+    metrics = {r.run_dir: r for r in models.regression_metrics(spark, folder).collect()}
+    default = models.score_rows(spark, folder).collect()
+    for run_dir, m in metrics.items():
+        p = np.array([r.prediction for r in default if r.run_dir == run_dir])
+        y = np.array([r.label for r in default if r.run_dir == run_dir])
+        assert m.mae == pytest.approx(np.mean(np.abs(p - y)), rel=1e-9)
+        assert m.explained_variance == pytest.approx(np.mean((p - y.mean()) ** 2), rel=1e-9)
+        assert m.r2 == pytest.approx(1 - np.mean((p - y) ** 2) / np.var(y), rel=1e-9)
