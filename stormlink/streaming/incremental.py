@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,20 +64,29 @@ def _parts_by_month(c: versioned.Commit | None) -> dict:
 
 
 def _merge(spark: SparkSession, root: str, updates: DataFrame, mark: str | None, commit: bool) -> versioned.Commit:
-    """Merge ``updates`` into the months they touch and write a new version."""
-    last = versioned.last_commit(spark, root)
-    old = _parts_by_month(last)
-    # The touched months are a short list (one entry per calendar month), needed to pick folders.
-    touched = sorted(r[0] for r in updates.select(_month()).distinct().collect() if r[0] is not None)
-    current = [old[m] for m in touched if m in old]
-    merged = updates if not current else spark.read.parquet(*current).select(*updates.columns).unionByName(updates)
-    version = 1 if last is None else last.version + 1
-    path = versioned.attempt_path(root, f"v={version}")
-    latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER).withColumn(MONTH, _month()).write.partitionBy(MONTH).mode(
-        "errorifexists"
-    ).parquet(path)
+    """Merge ``updates`` into the months they touch and write a new version.
+
+    The run's lines are read twice (their months, then the merge), so they are kept for the
+    duration of the run instead of being parsed again.
+    """
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        last = versioned.last_commit(spark, root)
+        old = _parts_by_month(last)
+        # The touched months are a short list (one entry per calendar month), needed to pick folders.
+        touched = sorted(r[0] for r in updates.select(_month()).distinct().collect() if r[0] is not None)
+        current = [old[m] for m in touched if m in old]
+        merged = updates if not current else spark.read.parquet(*current).select(*updates.columns).unionByName(updates)
+        version = 1 if last is None else last.version + 1
+        path = versioned.attempt_path(root, f"v={version}")
+        latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER).withColumn(MONTH, _month()).write.partitionBy(MONTH).mode(
+            "errorifexists"
+        ).parquet(path)
+    finally:
+        updates.unpersist()
     parts = {**old, **{m: f"{path}/{MONTH}={m}" for m in touched}}
-    done = versioned.Commit(version, mark if mark is not None else (last.mark if last else None), path, [parts[m] for m in sorted(parts)])
+    keep_mark = mark if mark is not None else (last.mark if last else None)
+    done = versioned.Commit(version, keep_mark, path, [parts[m] for m in sorted(parts)])
     if commit:
         versioned.commit(spark, root, done.version, done.mark, done.path, done.parts)
     return done
