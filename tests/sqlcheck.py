@@ -1,8 +1,10 @@
 """Helpers to compare a job's rows with a DuckDB statement over the same tables."""
 
 import math
+import os
 
 import duckdb
+import pytest
 
 TABLES = ("departures", "weather_events", "stored_examples")
 
@@ -31,3 +33,11 @@ def same_rows(spark_rows, duck):
     a = sorted((norm(tuple(r)) for r in spark_rows), key=repr)
     b = sorted((norm(tuple(r)) for r in duck), key=repr)
     return a == b, len(a), len(b)
+
+
+def tables_in(data_dir: str, name: str) -> str:
+    """A table folder under ``data_dir``; tests on the odd tables skip when that copy is absent."""
+    folder = f"{data_dir}/{name}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under {data_dir}")
+    return folder

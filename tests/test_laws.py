@@ -12,6 +12,7 @@ from stormlink.functions.vocab import encode_features
 from stormlink.operators.regression import LASSO_REG, LIN_REG, RIDGE_REG
 from stormlink.plans import flights, models, stored, training, weather
 from stormlink.sources.stored import parse_stored
+from sqlcheck import tables_in
 
 
 def duck(folder, sql):
@@ -23,7 +24,7 @@ def duck(folder, sql):
 
 @pytest.fixture(scope="module")
 def folder(data_dir):
-    return f"{data_dir}/odd"
+    return tables_in(data_dir, "odd")
 
 
 def test_distinct_tails_within_five_percent(spark, folder):

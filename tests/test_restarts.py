@@ -10,6 +10,7 @@ from stormlink.streaming.incremental import ingest_all, ingest_run, run_marks
 from stormlink.streaming.matching import run_stream_matching
 
 from sqlcheck import norm
+from sqlcheck import tables_in
 
 
 def rows_of(df):
@@ -17,7 +18,7 @@ def rows_of(df):
 
 
 def test_ingest_resumes_after_a_stopped_run(spark, data_dir, tmp_path):
-    raw = tables.departures(spark, f"{data_dir}/odd")
+    raw = tables.departures(spark, tables_in(data_dir, "odd"))
     root = str(tmp_path / "flights")
     marks = run_marks(raw, 4)
     ingest_run(spark, raw, root, marks[0])
@@ -29,7 +30,7 @@ def test_ingest_resumes_after_a_stopped_run(spark, data_dir, tmp_path):
 
 
 def test_daily_totals_restart_counts_each_line_once(spark, data_dir, tmp_path):
-    folder = f"{data_dir}/odd"
+    folder = tables_in(data_dir, "odd")
     out, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
     first = rows_of(run_daily_totals(spark, folder, out, ckpt))
     second = rows_of(run_daily_totals(spark, folder, out, ckpt))
@@ -38,7 +39,7 @@ def test_daily_totals_restart_counts_each_line_once(spark, data_dir, tmp_path):
 
 
 def test_stream_matching_equals_batch_build(spark, data_dir, tmp_path):
-    folder = f"{data_dir}/odd"
+    folder = tables_in(data_dir, "odd")
     got = run_stream_matching(spark, folder, str(tmp_path / "rows"), str(tmp_path / "ckpt"))
     want = training_rows(tables.departures(spark, folder), tables.weather_events(spark, folder))
     assert rows_of(got) == rows_of(want)
@@ -65,7 +66,7 @@ def test_runs_rewrite_only_touched_months(spark, data_dir, tmp_path):
     from stormlink.sources import versioned
     from stormlink.streaming.incremental import flight_lines
 
-    raw = tables.departures(spark, f"{data_dir}/odd")
+    raw = tables.departures(spark, tables_in(data_dir, "odd"))
     root = str(tmp_path / "flights")
     ingest_all(spark, raw, root, run_marks(raw, 4))
     history = versioned.commits(spark, root)
