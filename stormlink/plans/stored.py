@@ -101,7 +101,7 @@ def export_training_csv(spark: SparkSession, folder: str, run_dir: str | None =
     recs = tables.stored_examples(spark, folder).filter(F.col("run_dir") == F.lit(target))
     path = write_key_value_csv(recs.select(F.col("label").alias("key"), "value"), out_dir or new_output_path(spark, "training_csv"))
     schema = T.StructType([T.StructField("key", T.DoubleType()), T.StructField("value", T.StringType())])
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
 
 
 def preview_sample(spark: SparkSession, folder: str, k: int = 5, seed: int = DEFAULT_SEED, run_dir: str | None = None) -> DataFrame:

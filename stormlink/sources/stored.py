@@ -107,9 +107,12 @@ def write_stored_records(records: DataFrame, path: str) -> str:
 
 
 def write_key_value_csv(records: DataFrame, path: str) -> str:
-    """Write ``key,value`` records as CSV with a header line; values with commas are quoted."""
+    """Write ``key,value`` records as CSV with a header line; values with commas are quoted.
+
+    Quotes inside values are doubled (RFC 4180), so other tools read the file as written.
+    """
     records.select("key", "value").write.mode("errorifexists").option("header", "true").option(
-        "quoteAll", "false"
+        "escape", '"'
     ).csv(path)
     return path
 
