@@ -124,11 +124,16 @@ def mean_delay_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def save_stored_set_job(spark: SparkSession, folder: str, out_base: str | None = None) -> str:
+    """Write the matched training rows as key/value records to a new timestamp-suffixed folder
+    and return its path."""
+    records = stored_records(_matched_rows(spark, folder))
+    return write_stored_records(records, new_output_path(spark, "data_set_departure_kv", out_base))
+
+
 def save_stored_set_format(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows written in the key/value text form of saved sets; returns what was written."""
-    records = stored_records(_matched_rows(spark, folder))
-    path = write_stored_records(records, new_output_path(spark, "data_set_departure_kv"))
-    return spark.read.parquet(path)
+    return spark.read.parquet(save_stored_set_job(spark, folder))
 
 
 # --- DuckDB statements of what the jobs above return -------------------------------------

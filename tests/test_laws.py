@@ -159,3 +159,12 @@ def test_scores_and_metrics_against_numpy(spark, folder):
         assert m.mae == pytest.approx(np.mean(np.abs(p - y)), rel=1e-9)
         assert m.explained_variance == pytest.approx(np.mean((p - y.mean()) ** 2), rel=1e-9)
         assert m.r2 == pytest.approx(1 - np.mean((p - y) ** 2) / np.var(y), rel=1e-9)
+
+
+def test_tail_lookup_reports_no_match(spark, folder, caplog):
+    caplog.set_level("WARNING")
+    found = flights.tail_number_lookup(spark, folder, tail="NOT-A-TAIL")
+    assert found.count() == 0
+    assert any("no departure lines" in r.getMessage() for r in caplog.records)
+    exact = flights.tail_number_lookup(spark, folder, tail="N123AB ")  # trailing space: an exact match only
+    assert all(r.source_file for r in exact.collect())
