@@ -1,6 +1,8 @@
 """Command line: ``python -m stormlink <job> --tables FOLDER [options]``.
 
 Jobs:
+  prepare    combine raw departure export CSVs (--exports) into one headerless table and clean
+             a raw weather CSV (--weather), writing both under --out
   build      match departures to weather and save a training set (prints its path, size, sample)
   train      holdout comparison of linear, lasso and ridge on a saved set
   validate   K-fold cross-validation of one model type
@@ -17,12 +19,16 @@ import json
 
 from stormlink.plans import models, training
 from stormlink.session import build_session
+from stormlink.sources.departures import read_export_files, write_combined_csv
+from stormlink.sources.weather import clean_weather, read_weather_csv, write_weather_csv
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stormlink")
-    parser.add_argument("job", choices=["build", "train", "validate", "sweep"])
-    parser.add_argument("--tables", required=True, help="folder with the input tables")
+    parser.add_argument("job", choices=["prepare", "build", "train", "validate", "sweep"])
+    parser.add_argument("--tables", help="folder with the input tables")
+    parser.add_argument("--exports", help="prepare: folder of raw departure export CSV files")
+    parser.add_argument("--weather", help="prepare: raw weather CSV file or folder (with header)")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--run-dir", help="saved set to use (default: the newest)")
@@ -38,6 +44,17 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    if args.job == "prepare":
+        if not (args.exports and args.weather and args.out):
+            parser.error("prepare needs --exports, --weather and --out")
+        combined = write_combined_csv(
+            read_export_files(spark, args.exports).drop("source_file"), f"{args.out}/combined_departures"
+        )
+        cleaned = write_weather_csv(clean_weather(read_weather_csv(spark, args.weather)), f"{args.out}/cleaned_weather")
+        print(json.dumps({"combined_departures": combined, "cleaned_weather": cleaned}))
+        return
+    if not args.tables:
+        parser.error(f"{args.job} needs --tables")
     if args.job == "build":
         res = training.build_training_set_job(spark, args.tables, keep_unmatched=args.keep_unmatched, out_base=args.out)
         print(json.dumps({"path": res.path, "rows": res.rows, "sample": res.sample}, default=str, indent=1))

@@ -8,3 +8,22 @@ def test_validate_command(spark, data_dir, tmp_path, capsys):
     main(["validate", "--tables", f"{data_dir}/sf0.001", "--model", "RIDGE_REG", "--folds", "3", "--out", str(out)])
     assert "RIDGE_REG" in capsys.readouterr().out
     assert spark.read.parquet(str(out)).count() == 3
+
+
+def test_prepare_command(spark, tmp_path, capsys):
+    from test_csv_sources import EXPORT
+
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "ATL_Detailed_Statistics_Departures_2016.csv").write_text(EXPORT)
+    weather = tmp_path / "weather.csv"
+    # Made-up weather rows for the test.
+    weather.write_text(
+        "EventId,Type,Severity,StartTime(UTC),EndTime(UTC),Precipitation(in),TimeZone,AirportCode,LocationLat,"
+        "LocationLng,City,County,State,ZipCode\n"
+        "W-1,Snow,Light,2016-01-06 23:14:00,2016-01-07 00:34:00,0.0,US/Mountain,KATL,33.6,-84.4,Town,County,GA,30301\n"
+    )
+    main(["prepare", "--exports", str(exports), "--weather", str(weather), "--out", str(tmp_path / "out")])
+    assert "combined_departures" in capsys.readouterr().out
+    assert spark.read.csv(str(tmp_path / "out" / "combined_departures")).count() == 2
+    assert spark.read.csv(str(tmp_path / "out" / "cleaned_weather")).first()[7] == "ATL"
