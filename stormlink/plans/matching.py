@@ -66,8 +66,13 @@ def match_weather(
         events = events_in_local_time(events, spark or raw_events.sparkSession)
     keep = ["wx_id", "airport", "start_ts", "end_ts"] + [c for c in event_cols if c not in MATCH_KEYS]
     events = events.select(*keep)
-    return nearest_join(
-        deps,
+    # The match depends only on (airport, scheduled time). Matching the distinct keys first
+    # collapses copied lines and shared schedule slots map-side, so no group of identical
+    # departures can load one window task; the lines then join their key's single match, a
+    # join whose hot keys adaptive execution splits.
+    keys = deps.select("origin", "sched_ts").distinct()
+    matched = nearest_join(
+        keys,
         events,
         [("origin", "airport")],
         "sched_ts",
@@ -77,6 +82,7 @@ def match_weather(
         how=how,
         match_col=MATCH,
     )
+    return deps.join(matched, ["origin", "sched_ts"], "inner")
 
 
 def _pairs(matched: DataFrame) -> DataFrame:

@@ -126,3 +126,35 @@ def test_distances_ignore_the_session_time_zone(spark):
         assert out.select("match.wx_id").first()[0] is None  # 80 minutes apart on the wall clock
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_copied_lines_are_matched_once_per_key(spark):
+    from pyspark.sql import types as T
+
+    from stormlink.plans.matching import match_weather
+    from stormlink.sources.departures import DATA_SCHEMA
+    from stormlink.sources.weather import RAW_SCHEMA
+
+    dep_schema = T.StructType(
+        [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
+         T.StructField("exported_at", T.TimestampNTZType())] + DATA_SCHEMA.fields
+    )
+    blank = {f.name: None for f in dep_schema.fields}
+
+    def line(no, date, clock):
+        row = dict(blank, source_file="ATL_made_up.csv", line_no=no, exported_at=datetime(2017, 1, 1),
+                   carrier="AA", flight_date=date, sched_time=clock, weather_delay=1.0)
+        return tuple(row[f.name] for f in dep_schema.fields)
+
+    # Made-up lines: one line copied many times (a file loaded over and over) and one other line.
+    rows = [line(9, "06/01/2016", "12:00")] * 3000 + [line(10, "06/01/2016", "15:00")]
+    deps = spark.createDataFrame(rows, dep_schema)
+    ev_blank = {f.name: None for f in RAW_SCHEMA.fields}
+    ev = dict(ev_blank, event_id="W-7", wx_type="Rain", severity="Light", start_time="2016-06-01 12:20:00",
+              end_time="2016-06-01 13:00:00", precip=0.1, time_zone="US/Eastern", airport_code="KATL")
+    events = spark.createDataFrame([tuple(ev[f.name] for f in RAW_SCHEMA.fields)], RAW_SCHEMA)
+    out = match_weather(deps, events, how="left")
+    got = out.groupBy("line_no", F.col("wx.wx_id").alias("wx_id")).count().collect()
+    assert {(r.line_no, r.wx_id, r["count"]) for r in got} == {(9, 7, 3000), (10, None, 1)}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("HashAggregate") > plan.index("Window")  # keys are deduplicated below the window
