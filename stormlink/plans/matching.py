@@ -44,6 +44,38 @@ def events_in_local_time(events: DataFrame, spark: SparkSession) -> DataFrame:
     )
 
 
+def prepared_events(
+    raw_events: DataFrame,
+    code_rule: str = "every_k",
+    local_time: bool = False,
+    spark: SparkSession | None = None,
+    event_cols: tuple[str, ...] = (),
+) -> DataFrame:
+    """Parsed events with the match keys and the requested extra columns."""
+    events = parse_weather(raw_events, code_rule)
+    if local_time:
+        events = events_in_local_time(events, spark or raw_events.sparkSession)
+    keep = ["wx_id", "airport", "start_ts", "end_ts"] + [c for c in event_cols if c not in MATCH_KEYS]
+    return events.select(*keep)
+
+
+def match_key_totals(
+    raw_departures: DataFrame, raw_events: DataFrame, totals: list, *, how: str = "inner",
+    event_cols: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per distinct (origin, sched_ts): the ``totals`` aggregates of its lines and the match.
+
+    Reports that only count or sum over matched lines need no line-level join: lines are
+    aggregated per key (map-side), the keys are matched, and the totals are summed per output
+    group.
+    """
+    keys = departures_for_matching(raw_departures).groupBy("origin", "sched_ts").agg(*totals)
+    return nearest_join(
+        keys, prepared_events(raw_events, event_cols=event_cols), [("origin", "airport")], "sched_ts", "start_ts",
+        tie_break=("end_ts", "wx_id"), how=how, match_col=MATCH,
+    )
+
+
 def match_weather(
     raw_departures: DataFrame,
     raw_events: DataFrame,
@@ -61,11 +93,7 @@ def match_weather(
     naming only what is used keeps the event scan and the shuffled rows narrow.
     """
     deps = departures_for_matching(raw_departures)
-    events = parse_weather(raw_events, code_rule)
-    if local_time:
-        events = events_in_local_time(events, spark or raw_events.sparkSession)
-    keep = ["wx_id", "airport", "start_ts", "end_ts"] + [c for c in event_cols if c not in MATCH_KEYS]
-    events = events.select(*keep)
+    events = prepared_events(raw_events, code_rule, local_time, spark, event_cols)
     # The match depends only on (airport, scheduled time). Matching the distinct keys first
     # collapses copied lines and shared schedule slots map-side, so no group of identical
     # departures can load one window task; the lines then join their key's single match, a
@@ -125,13 +153,15 @@ def nearest_weather_match_local_time(spark: SparkSession, folder: str) -> DataFr
 
 def match_distance_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Matched lines per airport and whole-minute offset of the event start from the schedule."""
-    m = match_weather(tables.departures(spark, folder), tables.weather_events(spark, folder))
+    m = match_key_totals(
+        tables.departures(spark, folder), tables.weather_events(spark, folder), [F.count(F.lit(1)).alias("n")]
+    )
     offset_us = micros_between(F.col("sched_ts"), F.col(f"{MATCH}.start_ts"))
     # Integer division truncates toward zero, as the offset definition requires.
     minutes = (offset_us / F.lit(60_000_000)).cast("int")
     return (
         m.groupBy(F.col("origin").alias("airport"), minutes.alias("offset_minutes"))
-        .agg(F.count(F.lit(1)).alias("pairs"))
+        .agg(F.sum("n").alias("pairs"))
     )
 
 
@@ -154,18 +184,24 @@ def matched_weather_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_reuse_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many departure lines each matched event serves."""
-    m = match_weather(tables.departures(spark, folder), tables.weather_events(spark, folder))
+    m = match_key_totals(
+        tables.departures(spark, folder), tables.weather_events(spark, folder), [F.count(F.lit(1)).alias("n")]
+    )
     return m.groupBy(F.col(f"{MATCH}.wx_id").alias("wx_id"), F.col(f"{MATCH}.airport").alias("airport")).agg(
-        F.count(F.lit(1)).alias("lines")
+        F.sum("n").alias("lines")
     )
 
 
 def match_rate_by_airport_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of parsed departure lines with a weather event within an hour, per airport and year."""
-    m = match_weather(tables.departures(spark, folder), tables.weather_events(spark, folder), how="left")
+    m = match_key_totals(
+        tables.departures(spark, folder), tables.weather_events(spark, folder), [F.count(F.lit(1)).alias("n")],
+        how="left",
+    )
+    hit = F.when(F.col(f"{MATCH}.wx_id").isNotNull(), F.col("n")).otherwise(F.lit(0))
     return (
         m.groupBy("origin", F.year("sched_ts").alias("year"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.count(F.col(f"{MATCH}.wx_id")).alias("matched"))
+        .agg(F.sum("n").alias("lines"), F.sum(hit).alias("matched"))
         .withColumn("rate", F.col("matched") / F.col("lines"))
     )
 

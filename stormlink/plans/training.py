@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormlink import tables
 from stormlink.functions.vocab import NO_EVENT, SEVERITIES, WEATHER_TYPES, encode_features
 from stormlink.operators.sampling import preview
-from stormlink.plans.matching import MATCH, match_weather
+from stormlink.plans.matching import MATCH, match_key_totals, match_weather
 from stormlink.plans.sql_parts import DATA_LINES, FEATURES, PARSED, WEATHER, nearest_ctes, with_ctes
 from stormlink.session import new_output_path
 from stormlink.sources.departures import quarantine_departures
@@ -115,12 +115,23 @@ def unknown_weather_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_delay_by_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean weather delay of matched departures per event type and severity."""
-    rows = _matched_rows(spark, folder)
-    return rows.groupBy("wx_type", "severity").agg(
-        F.count(F.lit(1)).alias("departures"),
-        F.avg("label").alias("mean_delay"),
-        F.count_if(F.col("label") > 0).alias("delayed"),
+    """Mean weather delay of matched departures per event type and severity.
+
+    Lines are first totalled per (airport, scheduled time); only those keys are matched.
+    """
+    label = F.col("weather_delay")
+    totals = [
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"), F.count(label).alias("c"),
+        F.count_if(label > 0).alias("d"),
+    ]
+    m = match_key_totals(
+        tables.departures(spark, folder), tables.weather_events(spark, folder), totals,
+        event_cols=("wx_type", "severity"),
+    )
+    return m.groupBy(F.col(f"{MATCH}.wx_type").alias("wx_type"), F.col(f"{MATCH}.severity").alias("severity")).agg(
+        F.sum("n").alias("departures"),
+        F.try_divide(F.sum("s"), F.sum("c")).alias("mean_delay"),
+        F.sum("d").alias("delayed"),
     )
 
 
