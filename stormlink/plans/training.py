@@ -96,22 +96,27 @@ def encode_weather_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_weather_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Type and severity texts in the training rows that the encoder does not know, with counts."""
-    rows = _matched_rows(spark, folder)
-    pairs = rows.select(
+    """Type and severity texts in the training rows that the encoder does not know, with counts.
+
+    Lines are totalled per (airport, scheduled time) before matching; the counts are summed.
+    """
+    m = match_key_totals(
+        tables.departures(spark, folder), tables.weather_events(spark, folder), [F.count(F.lit(1)).alias("n")],
+        event_cols=("wx_type", "severity"),
+    )
+    pairs = m.select(
+        "n",
         F.explode(
             F.array(
-                F.struct(F.lit("wx_type").alias("field"), F.col("wx_type").alias("value")),
-                F.struct(F.lit("severity").alias("field"), F.col("severity").alias("value")),
+                F.struct(F.lit("wx_type").alias("field"), F.col(f"{MATCH}.wx_type").alias("value")),
+                F.struct(F.lit("severity").alias("field"), F.col(f"{MATCH}.severity").alias("value")),
             )
-        ).alias("p")
-    ).select("p.field", "p.value")
+        ).alias("p"),
+    ).select("n", "p.field", "p.value")
     known = F.when(F.col("field") == "wx_type", F.col("value").isin(*WEATHER_TYPES, NO_EVENT)).otherwise(
         F.col("value").isin(*SEVERITIES, NO_EVENT)
     )
-    return pairs.filter(F.col("value").isNotNull() & ~known).groupBy("field", "value").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    return pairs.filter(F.col("value").isNotNull() & ~known).groupBy("field", "value").agg(F.sum("n").alias("rows"))
 
 
 def mean_delay_by_weather(spark: SparkSession, folder: str) -> DataFrame:
