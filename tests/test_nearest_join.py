@@ -158,3 +158,31 @@ def test_copied_lines_are_matched_once_per_key(spark):
     assert {(r.line_no, r.wx_id, r["count"]) for r in got} == {(9, 7, 3000), (10, None, 1)}
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.index("HashAggregate") > plan.index("Window")  # keys are deduplicated below the window
+
+
+def test_property_against_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    base = datetime(2016, 12, 31, 22, 0)
+    minute = st.integers(min_value=0, max_value=300).map(lambda m: base + timedelta(minutes=m))
+    airport = st.sampled_from(["A", "B", None])
+    deps_st = st.lists(st.tuples(airport, st.one_of(minute, st.none())), min_size=1, max_size=25)
+    evs_st = st.lists(st.tuples(airport, minute, st.integers(min_value=0, max_value=90)), min_size=0, max_size=25)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(deps_st, evs_st)
+    def check(deps_raw, evs_raw):
+        deps = [(i, ap, t) for i, (ap, t) in enumerate(deps_raw)]
+        evs = [(i, ap, s, s + timedelta(minutes=d)) for i, (ap, s, d) in enumerate(evs_raw)]
+        got_df = nearest_join(
+            spark.createDataFrame(deps, DEP), spark.createDataFrame(evs, EV), "airport", "t", "start_ts",
+            tie_break=("end_ts", "wx_id"), how="left", bucket_minutes=30,
+        )
+        got = {r.dep_id: r.wx_id for r in got_df.select("dep_id", "match.wx_id").collect()}
+        valid_deps = [d for d in deps if d[1] is not None and d[2] is not None]
+        valid_evs = [e for e in evs if e[1] is not None]
+        want = {d[0]: None for d in deps} | brute_force(valid_deps, valid_evs)
+        assert got == want
+
+    check()
