@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink import tables
+from stormlink.functions.times import micros_between
 from stormlink.functions.vocab import NO_EVENT, SEVERITIES, WEATHER_TYPES, encode_features
 from stormlink.operators.sampling import preview
 from stormlink.plans.matching import MATCH, match_key_totals, match_weather
@@ -140,6 +141,23 @@ def mean_delay_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mean_delay_by_match_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean weather delay of matched departures by whole minutes from the schedule to the event
+    start (negative when the event began earlier): how the delay effect fades with distance."""
+    label = F.col("weather_delay")
+    totals = [
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"), F.count(label).alias("c"),
+        F.count_if(label > 0).alias("d"),
+    ]
+    m = match_key_totals(tables.departures(spark, folder), tables.weather_events(spark, folder), totals)
+    minutes = (micros_between(F.col("sched_ts"), F.col(f"{MATCH}.start_ts")) / F.lit(60_000_000)).cast("int")
+    return m.groupBy(minutes.alias("offset_minutes")).agg(
+        F.sum("n").alias("departures"),
+        F.try_divide(F.sum("s"), F.sum("c")).alias("mean_delay"),
+        F.sum("d").alias("delayed"),
+    )
+
+
 def save_stored_set_job(spark: SparkSession, folder: str, out_base: str | None = None) -> str:
     """Write the matched training rows as key/value records to a new timestamp-suffixed folder
     and return its path."""
@@ -182,3 +200,9 @@ DELAY_BY_WEATHER_SQL = _MATCHED + """SELECT wx_type, severity, count(*) AS depar
 STORED_FORMAT_SQL = _MATCHED + """SELECT weather_delay AS key,
   '(''' || origin || ''', ''' || strftime(sched_ts, '%Y-%m-%d %H:%M:%S') || ''', ''' || wx_type || ''', '''
   || severity || ''', ' || coalesce(CAST(precip AS VARCHAR), 'None') || ')' AS value FROM best"""
+
+DELAY_BY_OFFSET_SQL = _MATCHED + """SELECT
+  CAST(trunc((epoch_us(start_ts) - epoch_us(sched_ts)) / 60000000.0) AS INTEGER) AS offset_minutes,
+  count(*) AS departures, avg(weather_delay) AS mean_delay,
+  count(*) FILTER (WHERE weather_delay > 0) AS delayed
+FROM best GROUP BY ALL"""
