@@ -8,9 +8,11 @@ from stormlink import tables
 
 
 def departure_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Departure lines of ``folder`` as a stream of new files (schema taken from the table)."""
-    schema = tables.departures(spark, folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{tables.DEPARTURES}.parquet")
+    """Departure lines of ``folder`` as a stream: every Parquet file named ``departures*``,
+    including files that land later (schema taken from the files present)."""
+    pattern = f"{tables.DEPARTURES}*.parquet"
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

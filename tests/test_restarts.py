@@ -80,3 +80,28 @@ def test_runs_rewrite_only_touched_months(spark, data_dir, tmp_path):
         assert rewritten == touched
         reused += sum(1 for p in cur.parts if not p.startswith(cur.path))
     assert reused > 0
+
+
+def test_streams_pick_up_new_files_after_a_restart(spark, data_dir, tmp_path):
+    import shutil
+
+    src = tables_in(data_dir, "odd")
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    shutil.copy(f"{src}/weather_events.parquet", folder / "weather_events.parquet")
+    raw = tables.departures(spark, src).toPandas()
+    cut = raw["exported_at"].median()
+    raw[raw["exported_at"] <= cut].to_parquet(folder / "departures-1.parquet", index=False, coerce_timestamps="us")
+    later = raw[raw["exported_at"] > cut]
+
+    rows_out, rows_ckpt = str(tmp_path / "rows"), str(tmp_path / "rows_ckpt")
+    totals_out, totals_ckpt = str(tmp_path / "totals"), str(tmp_path / "totals_ckpt")
+    run_stream_matching(spark, str(folder), rows_out, rows_ckpt)
+    run_daily_totals(spark, str(folder), totals_out, totals_ckpt)
+    later.to_parquet(folder / "departures-2.parquet", index=False, coerce_timestamps="us")  # a new export lands
+    rows = run_stream_matching(spark, str(folder), rows_out, rows_ckpt)
+    totals = run_daily_totals(spark, str(folder), totals_out, totals_ckpt)
+
+    both = tables.departures(spark, src)
+    assert rows_of(rows) == rows_of(training_rows(both, tables.weather_events(spark, src)))
+    assert rows_of(totals) == rows_of(daily_totals(both))
