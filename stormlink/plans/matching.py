@@ -206,6 +206,21 @@ def match_rate_by_airport_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def event_match_share_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event type and severity: parsed events, events serving at least one departure line,
+    and their share, to see which kinds of events the one-hour rule never links."""
+    raw_events = tables.weather_events(spark, folder)
+    m = match_key_totals(tables.departures(spark, folder), raw_events, [F.count(F.lit(1)).alias("n")])
+    used = m.select(F.col(f"{MATCH}.wx_id").alias("wx_id")).distinct().withColumn("__used", F.lit(1))
+    events = prepared_events(raw_events, event_cols=("wx_type", "severity"))
+    return (
+        events.join(used, "wx_id", "left")
+        .groupBy("wx_type", "severity")
+        .agg(F.count(F.lit(1)).alias("events"), F.count("__used").alias("matched_events"))
+        .withColumn("share", F.col("matched_events") / F.col("events"))
+    )
+
+
 def departures_by_airport_year(spark: SparkSession, folder: str) -> DataFrame:
     """One time-ordered list of departures per airport and year.
 
@@ -292,3 +307,8 @@ FROM (SELECT origin AS airport, CAST(year(sched_ts) AS INTEGER) AS year, count(*
 JOIN (SELECT airport, CAST(year(start_ts) AS INTEGER) AS year, count(*) AS events
       FROM wx WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL GROUP BY ALL) e
 USING (airport, year)"""
+
+EVENT_MATCH_SHARE_SQL = with_ctes(DATA_LINES, PARSED, WEATHER, nearest_ctes()) + """, used AS (SELECT DISTINCT wx_id FROM best)
+SELECT wx_type, severity, count(*) AS events, count(u.wx_id) AS matched_events, count(u.wx_id) / count(*) AS share
+FROM (SELECT * FROM wx WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL) LEFT JOIN used u USING (wx_id)
+GROUP BY ALL"""
