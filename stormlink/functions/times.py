@@ -74,3 +74,26 @@ def micros_between(earlier: Column, later: Column) -> Column:
 def utc_to_local(ts: Column, zone: Column) -> Column:
     """Convert a UTC wall-clock timestamp to the wall clock of ``zone`` (daylight saving applied)."""
     return F.convert_timezone(F.lit("UTC"), zone, ts)
+
+
+def clock_text(ts: Column | str) -> Column:
+    """``HH:mm:ss`` of a zone-less timestamp, from its fields.
+
+    ``date_format`` goes through the session time zone and would shift a wall-clock time that
+    falls in a daylight-saving gap (02:58 becomes 03:58); the fields do not.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.when(c.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(c), F.minute(c), F.second(c)))
+
+
+def datetime_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-less timestamp, from its fields (see :func:`clock_text`)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    date = F.format_string("%04d-%02d-%02d", F.year(c), F.month(c), F.dayofmonth(c))
+    return F.when(c.isNotNull(), F.concat(date, F.lit(" "), clock_text(c)))
+
+
+def month_text(ts: Column | str) -> Column:
+    """``yyyy-MM`` of a zone-less timestamp, from its fields."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))

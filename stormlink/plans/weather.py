@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormlink import tables
 from stormlink.functions.codes import strip_every_k, strip_k_prefix
-from stormlink.functions.times import parse_iso_seconds
+from stormlink.functions.times import clock_text, parse_iso_seconds
 from stormlink.functions.vocab import SEVERITIES, WEATHER_TYPES, severity_slot, type_slot
 from stormlink.plans.sql_parts import DATA_LINES, EVERY_K, PREFIX_K, WEATHER, with_ctes
 from stormlink.session import new_output_path
@@ -72,8 +72,8 @@ def split_event_date_time(spark: SparkSession, folder: str) -> DataFrame:
     start, end = parse_iso_seconds("start_time"), parse_iso_seconds("end_time")
     return raw.select(
         "event_id",
-        F.to_date(start).alias("start_date"), F.date_format(start, "HH:mm:ss").alias("start_clock"),
-        F.to_date(end).alias("end_date"), F.date_format(end, "HH:mm:ss").alias("end_clock"),
+        F.to_date(start).alias("start_date"), clock_text(start).alias("start_clock"),
+        F.to_date(end).alias("end_date"), clock_text(end).alias("end_clock"),
     )
 
 

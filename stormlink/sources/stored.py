@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlink.functions.times import parse_iso_seconds
+from stormlink.functions.times import datetime_text, parse_iso_seconds
 from stormlink.operators.rows import keep_where
 
 _Q = r"'([^']*)'"
@@ -79,7 +79,7 @@ def format_value(airport: Column, sched_ts: Column, wx_type: Column, severity: C
         F.lit("('"),
         airport,
         F.lit("', '"),
-        F.date_format(sched_ts, "yyyy-MM-dd HH:mm:ss"),
+        datetime_text(sched_ts),
         F.lit("', '"),
         wx_type,
         F.lit("', '"),

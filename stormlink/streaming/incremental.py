@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink import tables
-from stormlink.functions.times import epoch_seconds
+from stormlink.functions.times import epoch_seconds, month_text
 from stormlink.operators.latest import latest_per_key
 from stormlink.session import new_output_path
 from stormlink.sources import versioned
@@ -54,7 +54,7 @@ MONTH = "__month"
 
 
 def _month() -> "F.Column":
-    return F.date_format("sched_ts", "yyyy-MM")
+    return month_text("sched_ts")
 
 
 def _parts_by_month(c: versioned.Commit | None) -> dict:

@@ -102,3 +102,17 @@ def test_stored_values_round_trip(spark):
         "('SVY', '2016-11-03 13:35:00', 'None', 'None', 0.0)",
         "('RZX', '2017-07-26 01:00:00', ' Rain', 'light ', 12.5)",
     }
+
+
+def test_texts_of_times_ignore_the_session_time_zone(spark):
+    from stormlink.functions.times import clock_text, datetime_text, month_text
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:58 on 12 March 2017 does not exist in New York; zone-less text must keep it.
+        df = spark.sql("SELECT timestamp_ntz'2017-03-12 02:58:07' AS t UNION ALL SELECT CAST(NULL AS timestamp_ntz)")
+        got = df.select(clock_text("t"), datetime_text("t"), month_text("t")).collect()
+        assert tuple(got[0]) == ("02:58:07", "2017-03-12 02:58:07", "2017-03")
+        assert tuple(got[1]) == (None, None, None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
