@@ -65,6 +65,18 @@ def _seeds(batches: Iterator[pa.RecordBatch], bit_map: np.ndarray | None) -> Ite
                      pa.array(at - opens[row[at]], type=pa.int64()), lists], names=["id", "key", "seed", "place", "words"])
 
 
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hits around which a window of the item agrees well enough with the document."""
+    for batch in batches:
+        words, item = (batch.column(c).flatten().to_numpy().reshape(-1, 2 * AROUND) for c in ("words", "item_words"))
+        total = lambda flags: np.concatenate([np.zeros((len(flags), 1), np.int64), np.cumsum(flags, axis=1)], axis=1)
+        held, same = total(item != 0), total((item != 0) & (words == item))
+        windows = np.where(held[:, WINDOW:] - held[:, :-WINDOW] == WINDOW, same[:, WINDOW:] - same[:, :-WINDOW], 0).max(axis=1) / WINDOW
+        agreement = np.where(held[:, -1] < WINDOW, same[:, -1] / np.maximum(held[:, -1], 1), windows)
+        good = pa.array(np.flatnonzero(agreement >= SIMILARITY))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(good) for c in ("id", "key", "item", "place")), pa.array(agreement).take(good)], names=["id", "key", "item", "place", "agreement"])
+
+
 def _seed_table(df: DataFrame, id_col: str, text_col: str, bit_map: np.ndarray | None = None) -> DataFrame:
     source = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", text_key("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -92,11 +104,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     items = _seed_table(benchmark, item_col, "text")
     hits = _seed_table(docs, id_col, text_col, _bit_map(items)).join(
         items.select("seed", F.col("id").alias("item"), F.col("words").alias("item_words")), "seed")
-    same = F.zip_with("words", "item_words", lambda x, y: F.when(y == 0, None).otherwise((x == y).cast("int")))
-    hits = hits.withColumn("same", F.filter(same, lambda x: x.isNotNull()))
-    length = F.least(F.size("same"), F.lit(WINDOW))
-    sums = F.transform(F.sequence(F.lit(1), F.size("same") - length + 1), lambda i: F.aggregate(F.slice("same", i, length), F.lit(0), lambda n, x: n + x))
-    hits = hits.withColumn("agreement", F.array_max(sums) / length).where(F.col("agreement") >= SIMILARITY)
+    kinds = {name: hits.schema[name].dataType.simpleString() for name in ("id", "item")}
+    hits = hits.select("id", "key", "item", "place", "words", "item_words").mapInArrow(
+        _agreeing, f"id {kinds['id']}, key struct<a: bigint, b: bigint>, item {kinds['item']}, place bigint, agreement double")
     best = hits.groupBy("id", "key", "item").agg(F.max(F.struct("agreement", (-F.col("place")).alias("back"))).alias("best"))
     return best.select(F.col("id").alias(id_col), "key", F.col("item").alias(item_col), (-F.col("best.back")).alias("place"), F.col("best.agreement").alias("agreement"))
 
