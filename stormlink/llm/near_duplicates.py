@@ -9,8 +9,8 @@ linked when their sets have a Jaccard similarity of at least 0.75.
 3. A document of which too few coordinates occur in any other candidate can have no partner
    and leaves; passages shared by thousands of otherwise different texts end here.
 4. In each bucket all members are compared with one member, the one that shares most. Members
-   that remain apart are compared with the members of the bucket's other groups. Links are
-   confirmed on the full sets, and connected documents form a group.
+   that remain apart are compared with the rest in blocks. Links are confirmed on the full
+   sets, and connected documents form a group.
 
 At a similarity of exactly 0.75 the 32 bands miss a pair with a chance below 1 in 100,000;
 closer pairs are missed more rarely.
@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ BANDS, BAND_ROWS = 32, 4
 SAMPLED = 64
 #: Share of agreeing coordinates below which a pair isn't confirmed: 4.6 deviations under 0.75.
 LEAST_AGREEMENT = 0.5
+#: Sets on each side of a block comparison, on average.
+BLOCK = 256
 
 _FIRST, _SECOND, _SHIFT = (np.uint64(x) for x in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9E3779B97F4A7C15))
 
@@ -148,28 +151,51 @@ def _confirmed(pairs: DataFrame, sampled: DataFrame, shingles: DataFrame, simila
     return pairs.where(both * 100 >= either * round(100 * similarity)).select("u", "v")
 
 
-def _leftover_pairs(members: DataFrame, groups: DataFrame, shingles: DataFrame, tried: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(u, v)`` that share a bucket but no group, and could still be similar enough.
-
-    Sets of n and m shingles need ``similarity / (1 + similarity) * (n + m)`` in common. No pair
-    has more in common than either set shares with all other sets here, so these two counts
-    rule out nearly all pairs of a large bucket while they are joined.
+def _block_links(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links between a block's left and right sets that lie in different groups."""
+    left, right = block[block["left"]], block[~block["left"]]
+    if left.empty or right.empty:
+        return pd.DataFrame({"u": [], "v": []})
+    sets = [*left["shingles"], *right["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    _, at, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = copies > 1
+    held = np.zeros((len(sizes), common.sum() + 1), dtype=np.float32)
+    held[np.repeat(np.arange(len(sizes)), sizes)[common[at]], (np.cumsum(common) - 1)[at][common[at]]] = 1
+    both = held[: len(left)] @ held[len(left) :].T
+    either = sizes[: len(left), None] + sizes[len(left) :] - both
+    apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+    u, v = np.nonzero((100 * both >= round(100 * similarity) * either) & apart)
+    return pd.DataFrame({"u": left["set_key"].to_numpy()[u], "v": right["set_key"].to_numpy()[v]})
+
+
+def _leftover_links(members: DataFrame, groups: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(u, v)`` between sets that share a bucket but no group yet.
+
+    A set that shares fewer than ``similarity`` of its shingles with all others here has no
+    link and leaves. The others are compared with the sets around the same main group, a block
+    of each side at a time, so a task holds two blocks however large the group, and only links
+    leave it.
     """
     placed = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", F.struct("shared", "set_key")).alias("main"))
-    apart = kept_table(placed.join(mixed.where("low != high").select("band", "main"), "band").select("band", "set_key", "component", "main"), "mixed_buckets")
+    apart = kept_table(placed.join(mixed.where("low != high").select("band", "main"), "band").select("main", "set_key", "component").distinct(), "mixed_buckets")
 
     sets = shingles.join(apart.select("set_key").distinct(), "set_key")
     rows = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("shingle")
-    counts = rows.join(common, "shingle").groupBy("set_key").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("shared"))
-    able = apart.join(counts.where(F.col("shared") >= F.col("n") * similarity), "set_key")
+    shared = rows.join(common, "shingle").groupBy("set_key").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("shared"))
+    able = kept_table(apart.join(shared.where(F.col("shared") >= F.col("n") * similarity).select("set_key"), "set_key"), "able")
 
-    left = able.where("component != main").select(*(F.col(c).alias(f"x_{c}") for c in ("band", "set_key", "component", "n", "shared")))
-    enough = F.least("shared", "x_shared") * (1 + similarity) >= (F.col("n") + F.col("x_n")) * similarity
-    pairs = left.join(able, (F.col("x_band") == F.col("band")) & (F.col("x_component") != F.col("component")) & enough)
-    ordered = lambda a, b: (F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
-    return pairs.select(*ordered("x_set_key", "set_key")).distinct().join(tried.select(*ordered("u", "v")), ["u", "v"], "left_anti")
+    lefts = (F.col("component") != F.col("main")).cast("int")
+    counts = able.groupBy("main").agg(F.ceil(F.sum(lefts) / BLOCK).alias("left_blocks"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("right_blocks")).where("left_blocks > 0")
+    both = able.join(counts, "main").join(sets, "set_key")
+    block = lambda n: F.pmod(F.xxhash64("set_key"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    columns = ("main", "set_key", "component", "shingles")
+    left = both.where(lefts == 1).select(*columns, F.lit(True).alias("left"), block("left_blocks").alias("i"), every("right_blocks").alias("j"))
+    right = both.select(*columns, F.lit(False).alias("left"), every("left_blocks").alias("i"), block("right_blocks").alias("j"))
+    return left.union(right).groupBy("main", "i", "j").applyInPandas(lambda rows: _block_links(rows, similarity), "u binary, v binary")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75) -> DataFrame:
@@ -200,8 +226,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = kept_table(_confirmed(stars, candidates, shingles, similarity), "links")
     groups = components(links)
 
-    late = _confirmed(_leftover_pairs(members, groups, shingles, stars, similarity), candidates, shingles, similarity)
-    late = kept_table(late, "late_links")
+    late = kept_table(_leftover_links(members, groups, shingles, similarity), "late_links")
     if not late.isEmpty():
         groups = components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(late))
 
