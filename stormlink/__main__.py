@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", help="folder with the input tables")
     parser.add_argument("--exports", help="prepare: folder of raw departure export CSV files")
     parser.add_argument("--weather", help="prepare: raw weather CSV file or folder (with header)")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; the default is what spark-submit or the configuration says")
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--run-dir", help="saved set to use (default: the newest)")
     parser.add_argument("--keep-unmatched", action="store_true", help="build: keep departures without weather")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-CLOCK_HM = r"^(\d{1,2}):(\d{1,2})$"
-ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+CLOCK_HM = r"^(\d{1,2}):(\d{1,2})\z"
+ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def _int(c: Column) -> Column:

@@ -45,11 +45,3 @@ def severity_slot(value: Column | str) -> Column:
     base = len(WEATHER_TYPES)
     pairs = [x for i, v in enumerate(SEVERITIES) for x in (F.lit(v), F.lit(base + i))]
     return F.element_at(F.create_map(*pairs), _col(value))
-
-
-def is_known_type(value: Column | str) -> Column:
-    return _col(value).isin(*WEATHER_TYPES)
-
-
-def is_known_severity(value: Column | str) -> Column:
-    return _col(value).isin(*SEVERITIES)

@@ -20,8 +20,3 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | s
     ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     picked = df.groupBy(*key).agg(F.max_by(F.struct(*cols), ordering).alias("__latest"))
     return picked.select(*[F.col(f"__latest.{c}").alias(c) for c in cols])
-
-
-def merge_latest(current: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Upsert: the union of both tables reduced to the latest row per key (idempotent)."""
-    return latest_per_key(current.unionByName(updates), key, order)

@@ -24,6 +24,7 @@ from stormlink.sources.departures import (
     parse_departures,
     quarantine_departures,
 )
+from stormlink.sources.csv_text import EXACT_TEXT
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +32,12 @@ log = logging.getLogger(__name__)
 # greatest (source_file, line_no).
 LATEST_ORDER = ("exported_at", "source_file", "line_no")
 COMBINED_SCHEMA = T.StructType(DATA_SCHEMA.fields + [T.StructField("origin", T.StringType())])
-_CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def combine_departure_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """All export data lines as one headerless table (17 data columns plus origin), written as CSV."""
     path = out_dir or new_output_path(spark, "combined_departures")
-    combined_lines(tables.departures(spark, folder)).write.mode("errorifexists").options(**_CSV_TEXT).option(
+    combined_lines(tables.departures(spark, folder)).write.mode("errorifexists").options(**EXACT_TEXT).option(
         "header", "false"
     ).csv(path)
     return read_combined_csv_text(spark, path)
@@ -45,7 +45,7 @@ def combine_departure_exports(spark: SparkSession, folder: str, out_dir: str | N
 
 def read_combined_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the combined table back with text kept exactly (no trimming)."""
-    return spark.read.schema(COMBINED_SCHEMA).options(**_CSV_TEXT).option("header", "false").csv(path)
+    return spark.read.schema(COMBINED_SCHEMA).options(**EXACT_TEXT).option("header", "false").csv(path)
 
 
 def dedupe_departure_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,7 +151,7 @@ def error_sums(rows: DataFrame, models: DataFrame, key: str, m: int) -> dict:
     for j, p in enumerate(preds):
         aggs += [F.sum(p).alias(f"sp_{j}"), F.sum(p * p).alias(f"spp_{j}"), F.sum(F.abs(p - y)).alias(f"sa_{j}"),
                  F.sum((p - y) * (p - y)).alias(f"se_{j}")]
-    aggs += [F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(y).alias("sy"), F.var_pop(y).alias("var_y"), F.count(F.lit(1)).alias("n")]
     return {r[key]: r for r in joined.groupBy(key).agg(*aggs).collect()}
 
 
@@ -159,11 +159,10 @@ def metrics_from_sums(r, j: int) -> dict:
     n = r["n"]
     ybar = r["sy"] / n
     mse = r[f"se_{j}"] / n
-    var_y = r["syy"] / n - ybar * ybar
     ev = r[f"spp_{j}"] / n - 2 * ybar * r[f"sp_{j}"] / n + ybar * ybar
     return {
         "explained_variance": ev, "mae": r[f"sa_{j}"] / n, "mse": mse, "rmse": math.sqrt(mse) if mse >= 0 else None,
-        "r2": 1 - mse / var_y if var_y > 1e-300 else None,
+        "r2": 1 - mse / r["var_y"] if r["var_y"] else None,
     }
 
 

@@ -17,23 +17,26 @@ from stormlink.functions.vocab import NO_EVENT, encode_features
 from stormlink.operators import sampling
 from stormlink.plans.sql_parts import FEATURES, NEWEST_RUN, STORED, with_ctes
 from stormlink.session import new_output_path
+from stormlink.sources.csv_text import EXACT_TEXT
 from stormlink.sources.stored import (
     TRAINING_COLUMNS, keep_parsed, parse_stored, rejected_stored, with_parsed_value, write_key_value_csv,
 )
 
 log = logging.getLogger(__name__)
 
-# Columns that identify a single stored record, exact copies included: its file and row.
-RECORD_ID = ("__file", "__row")
+# Columns that identify a single stored record: its content, and its number among equal records.
+RECORD_ID = ("__record", "__copy")
 DEFAULT_SEED = 5
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored records, each with its file name and row index as a stable identity."""
-    raw = tables.stored_examples(spark, folder)
-    return raw.select(
-        "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row")
-    )
+    """All stored records, each with an identity that doesn't depend on how files hold them.
+
+    Equal records are counted first and then numbered by unfolding the count.
+    """
+    counted = tables.stored_examples(spark, folder).groupBy("run_dir", "label", "value").agg(F.count(F.lit(1)).alias("__n"))
+    record = F.concat_ws("|", F.col("label").cast("string"), "value")
+    return counted.select("run_dir", "label", "value", record.alias("__record"), F.explode(F.sequence(F.lit(1).cast("bigint"), "__n")).alias("__copy"))
 
 
 def newest_run_dir(spark: SparkSession, folder: str) -> str:
@@ -51,7 +54,7 @@ def newest_run_dir(spark: SparkSession, folder: str) -> str:
 def stored_set(spark: SparkSession, folder: str, run_dir: str | None = None, keep_id: bool = False) -> DataFrame:
     """Parsed training rows of one saved set (repeats kept)."""
     target = run_dir or newest_run_dir(spark, folder)
-    recs = records(spark, folder).filter(F.col("run_dir") == F.lit(target))
+    recs = (records if keep_id else tables.stored_examples)(spark, folder).filter(F.col("run_dir") == F.lit(target))
     return keep_parsed(with_parsed_value(recs), [*TRAINING_COLUMNS, *(RECORD_ID if keep_id else ())])
 
 
@@ -63,8 +66,11 @@ def load_stored_set_with_rejects(spark: SparkSession, folder: str, run_dir: str
 
 
 def load_stored_training_set(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Typed training rows of one saved set; unparsable records go to the reject side output."""
-    rows, _rejects = load_stored_set_with_rejects(spark, folder, run_dir)
+    """Typed training rows of one saved set; records that don't parse are written to a table of rejects."""
+    rows, rejects = load_stored_set_with_rejects(spark, folder, run_dir)
+    path = new_output_path(spark, "stored_rejects")
+    rejects.write.parquet(path)
+    log.info("records that don't parse are in %s", path)
     return rows
 
 
@@ -101,7 +107,7 @@ def export_training_csv(spark: SparkSession, folder: str, run_dir: str | None =
     recs = tables.stored_examples(spark, folder).filter(F.col("run_dir") == F.lit(target))
     path = write_key_value_csv(recs.select(F.col("label").alias("key"), "value"), out_dir or new_output_path(spark, "training_csv"))
     schema = T.StructType([T.StructField("key", T.DoubleType()), T.StructField("value", T.StringType())])
-    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(**EXACT_TEXT).option("header", "true").csv(path)
 
 
 def preview_sample(spark: SparkSession, folder: str, k: int = 5, seed: int = DEFAULT_SEED, run_dir: str | None = None) -> DataFrame:

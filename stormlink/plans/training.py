@@ -66,7 +66,7 @@ def build_training_set_job(
     raw_events = tables.weather_events(spark, folder)
     name = "data_set_departure_all" if keep_unmatched else "data_set_departure"
     path = new_output_path(spark, name, out_base)
-    lines_q = quarantine_departures(raw_deps)
+    lines_q = quarantine_departures(raw_deps).filter(F.col("reason") == "bad_schedule")
     events_q = weather_problems(raw_events).filter(F.col("problem") == "bad_time")
     lines_q.write.parquet(path + "_quarantine_lines")
     events_q.write.parquet(path + "_quarantine_events")

@@ -12,6 +12,7 @@ from stormlink.functions.vocab import SEVERITIES, WEATHER_TYPES, severity_slot,
 from stormlink.plans.sql_parts import DATA_LINES, EVERY_K, PREFIX_K, WEATHER, with_ctes
 from stormlink.session import new_output_path
 from stormlink.sources.departures import data_lines
+from stormlink.sources.csv_text import EXACT_TEXT
 from stormlink.sources.weather import RAW_COLUMNS, clean_weather, parse_weather, read_weather_csv, weather_problems
 
 
@@ -23,16 +24,8 @@ def parse_weather_events(spark: SparkSession, folder: str) -> DataFrame:
 def clean_weather_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """All events with every K removed from the station code, written as headerless CSV."""
     path = out_dir or new_output_path(spark, "cleaned_weather")
-    clean_weather(tables.weather_events(spark, folder)).write.mode("errorifexists").option("header", "false").option(
-        "ignoreLeadingWhiteSpace", "false"
-    ).option("ignoreTrailingWhiteSpace", "false").csv(path)
-    return (
-        spark.read.schema(read_weather_csv(spark, path, header=False).schema)
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    clean_weather(tables.weather_events(spark, folder)).write.mode("errorifexists").options(**EXACT_TEXT).csv(path)
+    return read_weather_csv(spark, path, header=False)
 
 
 def validate_weather_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

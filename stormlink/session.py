@@ -12,24 +12,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "stormlink", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str | None = None, app: str = "stormlink", shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
+    The master and the number of shuffle partitions are set only if given here, so what
+    ``spark-submit`` or the cluster's defaults say stays in force.
+
     Timestamps in the tables are zone-less; pinning the session zone to UTC keeps the few
     zone-aware conversions (``convert_timezone``) unambiguous.
     """
-    return (
-        SparkSession.builder.master(master)
-        .appName(app)
+    builder = (
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
     )
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from stormlink.functions.codes import origin_from_file
 from stormlink.functions.times import US_DATE, parse_us_schedule
 from stormlink.operators.rows import keep_where
+from stormlink.sources.csv_text import EXACT_TEXT, UNTRIMMED
 
 FOOTER_PREFIX = " SOURCE"
 EXPORT_NAME_MARK = "Detailed_Statistics_Departures"
@@ -114,6 +115,7 @@ def read_export_files(spark: SparkSession, directory: str) -> DataFrame:
         spark.read.schema(DATA_SCHEMA)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .options(**UNTRIMMED)
         .option("pathGlobFilter", f"*{EXPORT_NAME_MARK}*")
         .option("recursiveFileLookup", "false")
         .csv(directory)
@@ -127,10 +129,10 @@ def read_export_files(spark: SparkSession, directory: str) -> DataFrame:
 def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a combined headerless table (17 data columns and origin)."""
     schema = T.StructType(DATA_SCHEMA.fields + [T.StructField("origin", T.StringType())])
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return spark.read.schema(schema).options(**EXACT_TEXT).csv(path)
 
 
 def write_combined_csv(lines: DataFrame, path: str) -> str:
     """Write the combined headerless table and return its path."""
-    lines.write.mode("errorifexists").option("header", "false").csv(path)
+    lines.write.mode("errorifexists").options(**EXACT_TEXT).csv(path)
     return path

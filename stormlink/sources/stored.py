@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from stormlink.functions.times import datetime_text, parse_iso_seconds
 from stormlink.operators.rows import keep_where
+from stormlink.sources.csv_text import EXACT_TEXT
 
 _Q = r"'([^']*)'"
-_NUM = r"(-?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|nan|inf|-inf)"
-VALUE_PATTERN = rf"^\({_Q}, {_Q}, {_Q}, {_Q}, (?:np\.float64\({_NUM}\)|{_NUM})\)$"
+_NUM = r"(-?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"
+VALUE_PATTERN = rf"^\({_Q}, {_Q}, {_Q}, {_Q}, (?:np\.float64\({_NUM}\)|{_NUM})\)\z"
 
 TRAINING_COLUMNS = ("label", "airport", "sched_ts", "wx_type", "severity", "precip")
 
@@ -66,8 +67,9 @@ def rejected_stored(records: DataFrame) -> DataFrame:
 
 
 def python_float_text(x: Column) -> Column:
-    """Shortest decimal text of a double with at least one fraction digit (``0.0``, ``0.03``)."""
-    s = x.cast("string")
+    """Shortest decimal text of a double with at least one fraction digit (``0.0``, ``0.0005``)."""
+    plain = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), "(\\.[0-9]+?)0+$", "$1")
+    s = F.when(x.cast("string").contains("E"), F.coalesce(plain, x.cast("string"))).otherwise(x.cast("string"))
     return F.when(x.isNull(), F.lit("None")).when(s.contains(".") | s.contains("E") | s.contains("N") | s.contains("I"), s).otherwise(
         F.concat(s, F.lit(".0"))
     )
@@ -111,9 +113,7 @@ def write_key_value_csv(records: DataFrame, path: str) -> str:
 
     Quotes inside values are doubled (RFC 4180), so other tools read the file as written.
     """
-    records.select("key", "value").write.mode("errorifexists").option("header", "true").option(
-        "escape", '"'
-    ).csv(path)
+    records.select("key", "value").write.mode("errorifexists").options(**EXACT_TEXT).option("header", "true").csv(path)
     return path
 
 

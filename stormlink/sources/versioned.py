@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,7 +43,9 @@ def commits(spark: SparkSession, root: str) -> list[Commit]:
     """All commits, oldest version first (an empty list for a new root)."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).json(_log(root)).collect()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     found = (Commit(int(r["version"]), r["mark"], r["path"], list(r["parts"]) if r["parts"] is not None else None) for r in rows)
     return sorted(found, key=lambda c: (c.version, c.path))

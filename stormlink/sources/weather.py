@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from stormlink.functions.codes import CODE_RULES
 from stormlink.functions.times import ISO_SECONDS, parse_iso_seconds
 from stormlink.functions.vocab import SEVERITIES, WEATHER_TYPES
+from stormlink.sources.csv_text import EXACT_TEXT, UNTRIMMED
 
 # The 14 raw columns, in file order.
 RAW_COLUMNS = (
@@ -79,11 +80,11 @@ def weather_problems(raw: DataFrame) -> DataFrame:
 
 def read_weather_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read raw (with header) or cleaned (headerless) weather CSV by position."""
-    return spark.read.schema(RAW_SCHEMA).option("header", str(header).lower()).csv(path)
+    return spark.read.schema(RAW_SCHEMA).options(**(UNTRIMMED if header else EXACT_TEXT)).option("header", str(header).lower()).csv(path)
 
 
 def write_weather_csv(df: DataFrame, path: str, header: bool = False) -> str:
-    df.select(*RAW_COLUMNS).write.mode("errorifexists").option("header", str(header).lower()).csv(path)
+    df.select(*RAW_COLUMNS).write.mode("errorifexists").options(**EXACT_TEXT).option("header", str(header).lower()).csv(path)
     return path
 
 

@@ -79,7 +79,7 @@ def _merge(spark: SparkSession, root: str, updates: DataFrame, mark: str | None,
         merged = updates if not current else spark.read.parquet(*current).select(*updates.columns).unionByName(updates)
         version = 1 if last is None else last.version + 1
         path = versioned.attempt_path(root, f"v={version}")
-        latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER).withColumn(MONTH, _month()).write.partitionBy(MONTH).mode(
+        latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER).withColumn(MONTH, _month()).hint("rebalance", MONTH).write.partitionBy(MONTH).mode(
             "errorifexists"
         ).parquet(path)
     finally:
@@ -113,10 +113,11 @@ def ingest_run(
     is interrupted would; the next run ignores that data and does the work again.
     """
     last = versioned.last_commit(spark, root)
-    lines = flight_lines(raw_departures).filter(F.col("exported_at") <= _ts(_mark_text(until)))
+    # Filtered before parsing, so the condition reaches the scan.
+    fresh = raw_departures.filter(F.col("exported_at") <= _ts(_mark_text(until)))
     if last is not None and last.mark is not None:
-        lines = lines.filter(F.col("exported_at") > _ts(last.mark))
-    return _merge(spark, root, lines, _mark_text(until), commit).version
+        fresh = fresh.filter(F.col("exported_at") > _ts(last.mark))
+    return _merge(spark, root, flight_lines(fresh), _mark_text(until), commit).version
 
 
 def run_marks(raw_departures: DataFrame, runs: int) -> list[datetime]:

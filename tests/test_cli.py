@@ -21,7 +21,7 @@ def test_prepare_command(spark, tmp_path, capsys):
     weather.write_text(
         "EventId,Type,Severity,StartTime(UTC),EndTime(UTC),Precipitation(in),TimeZone,AirportCode,LocationLat,"
         "LocationLng,City,County,State,ZipCode\n"
-        "W-1,Snow,Light,2016-01-06 23:14:00,2016-01-07 00:34:00,0.0,US/Mountain,KATL,33.6,-84.4,Town,County,GA,30301\n"
+        "W-1,Fog,Severe,2018-05-02 06:10:00,2018-05-02 09:45:00,0.0,US/Eastern,KATL,33.6,-84.4,Town,County,GA,30301\n"
     )
     main(["prepare", "--exports", str(exports), "--weather", str(weather), "--out", str(tmp_path / "out")])
     assert "combined_departures" in capsys.readouterr().out

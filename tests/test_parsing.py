@@ -67,14 +67,14 @@ def test_footers_schedules_and_quarantine(spark):
 def test_weather_parsing_and_problems(spark):
     cols = "event_id string, wx_type string, severity string, start_time string, end_time string, precip double, time_zone string, airport_code string"
     rows = [
-        ("W-1", "Snow", "Light", "2016-01-06 23:14:00", "2016-01-07 00:34:00", 0.0, "US/Mountain", "K04V"),
-        ("W-2", "Snow", "Servere", "2016-01-01 04:14:00", "2016-01-07 04:54:00", None, "US/Eastern", "KATL"),
+        ("W-1", "Snow", "Light", "2018-05-02 06:10:00", "2018-05-02 09:45:00", 0.0, "US/Pacific", "K12X"),
+        ("W-2", "Hail", "Heavyy", "2017-09-11 10:00:00", "2017-09-11 11:30:00", None, "US/Eastern", "KATL"),
         ("W-3", " Rain", "Light", "2016-01-08 13:54:00", "2016-01-01 15:54:00", 0.1, "US/Eastern", "KATL"),
         ("W-4", "None", "UNK", "2016-01-08 13:54:00", None, 0.1, "US/Eastern", "KATL"),
     ]
     raw = spark.createDataFrame(rows, cols)
     parsed = {r.wx_id: r.airport for r in parse_weather(raw).collect()}
-    assert parsed == {1: "04V", 2: "ATL", 3: "ATL"}
+    assert parsed == {1: "12X", 2: "ATL", 3: "ATL"}
     problems = {(r.event_id, r.problem) for r in weather_problems(raw).collect()}
     assert problems == {
         ("W-2", "unknown_severity"), ("W-2", "null_precip"), ("W-3", "unknown_type"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from stormlink import tables
 from stormlink.plans.flights import current_flights
 from stormlink.plans.training import training_rows
-from stormlink.streaming.daily_totals import daily_totals, run_daily_totals
+from stormlink.streaming.daily_totals import counted_lines, daily_totals, run_daily_totals
 from stormlink.streaming.incremental import ingest_all, ingest_run, run_marks
 from stormlink.streaming.matching import run_stream_matching
 
@@ -34,7 +34,7 @@ def test_daily_totals_restart_counts_each_line_once(spark, data_dir, tmp_path):
     out, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
     first = rows_of(run_daily_totals(spark, folder, out, ckpt))
     second = rows_of(run_daily_totals(spark, folder, out, ckpt))
-    batch = rows_of(daily_totals(tables.departures(spark, folder)))
+    batch = rows_of(daily_totals(counted_lines(tables.departures(spark, folder))))
     assert first == batch and second == batch
 
 
