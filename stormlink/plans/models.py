@@ -22,7 +22,7 @@ from stormlink.operators.metrics import regression_metrics as metrics_of
 from stormlink.operators.regression import (
     LASSO_REG, LIN_REG, RIDGE_REG, Fit, Moments, collect_moments, converged_fit, descend, prediction,
 )
-from stormlink.plans.stored import DEFAULT_SEED, RECORD_ID, stored_set
+from stormlink.plans.stored import DEFAULT_SEED, RECORD_ID, stored_set, warn_of_unknown_values
 from stormlink.sources.stored import TRAINING_COLUMNS, parse_stored
 from stormlink import tables
 
@@ -173,7 +173,11 @@ def holdout_model_comparison(
     iterations: int = DEFAULT_ITERATIONS, reg_param: float = DEFAULT_REG, subset: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit linear, lasso and ridge on a seeded ~80% and score each on the rest."""
+    """Fit linear, lasso and ridge on a seeded ~80% and score each on the rest.
+
+    Weather values of the set that the encoder doesn't know are logged first.
+    """
+    warn_of_unknown_values(spark, folder, run_dir)
     rows = encoded_set(spark, folder, run_dir, keep_id=True)
     rows = sampling.bernoulli(rows, subset, seed, RECORD_ID)
     rows = sampling.random_roles(rows, split, seed, RECORD_ID).withColumn("__k", F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlink import tables
-from stormlink.functions.vocab import NO_EVENT, encode_features
+from stormlink.functions.vocab import NO_EVENT, SEVERITIES, WEATHER_TYPES, encode_features
 from stormlink.operators import sampling
 from stormlink.plans.sql_parts import FEATURES, NEWEST_RUN, STORED, with_ctes
 from stormlink.session import new_output_path
@@ -101,6 +101,29 @@ def training_set_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def saved_set_weather_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather types and severities of each saved set, with their records and whether the encoder knows them.
+
+    ``status`` is ``known``, ``absent`` for the mark of unmatched departures, or ``unknown``:
+    such values encode as zeros, so a model trained on the set can't tell them apart.
+    """
+    parsed = parse_stored(tables.stored_examples(spark, folder))
+    fields = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in ("wx_type", "severity")))
+    counts = parsed.select("run_dir", F.inline(fields)).groupBy("run_dir", "field", "value").agg(F.count(F.lit(1)).alias("rows"))
+    known = F.when(F.col("field") == "wx_type", F.col("value").isin(*WEATHER_TYPES)).otherwise(F.col("value").isin(*SEVERITIES))
+    return counts.withColumn("status", F.when(known, "known").when(F.col("value") == NO_EVENT, "absent").otherwise("unknown"))
+
+
+def warn_of_unknown_values(spark: SparkSession, folder: str, run_dir: str | None = None) -> list[str]:
+    """Log the most frequent values of a saved set that the encoder doesn't know; returns the log lines."""
+    target = run_dir or newest_run_dir(spark, folder)
+    unknown = saved_set_weather_values(spark, folder).where((F.col("run_dir") == target) & (F.col("status") == "unknown"))
+    lines = [f"{r.field} {r.value!r}: {r.rows} records" for r in unknown.orderBy(F.desc("rows"), "field", "value").limit(20).collect()]
+    for line in lines:
+        log.warning("%s holds an unknown value, %s", target, line)
+    return lines
+
+
 def export_training_csv(spark: SparkSession, folder: str, run_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write one saved set as ``key,value`` CSV with a header; returns the CSV read back."""
     target = run_dir or newest_run_dir(spark, folder)

@@ -90,3 +90,16 @@ def test_session_keeps_given_settings(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.master
     same = build_session()
     assert (same.conf.get("spark.sql.shuffle.partitions"), same.sparkContext.master) == before
+
+
+def test_values_that_the_encoder_does_not_know(spark, tmp_path):
+    value = "('ATL', '2016-01-08 14:20:00', '{}', '{}', 0.0)"
+    kinds = [("Rain", "Light"), ("Rain", "Light"), ("rain", "Rain"), ("None", "None"), ("", "UNK")]
+    rows = [("set_1", 0.0, value.format(*k)) for k in kinds] + [("set_1", 0.0, "cut sh")]
+    spark.createDataFrame(rows, "run_dir string, label double, value string").write.parquet(str(tmp_path / "stored_examples.parquet"))
+    found = {tuple(r)[1:] for r in stored.saved_set_weather_values(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("wx_type", "Rain", 2, "known"), ("wx_type", "rain", 1, "unknown"), ("wx_type", "None", 1, "absent"), ("wx_type", "", 1, "unknown"),
+        ("severity", "Light", 2, "known"), ("severity", "Rain", 1, "unknown"), ("severity", "None", 1, "absent"), ("severity", "UNK", 1, "known"),
+    }
+    assert len(stored.warn_of_unknown_values(spark, str(tmp_path))) == 3

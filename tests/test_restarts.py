@@ -104,4 +104,4 @@ def test_streams_pick_up_new_files_after_a_restart(spark, data_dir, tmp_path):
 
     both = tables.departures(spark, src)
     assert rows_of(rows) == rows_of(training_rows(both, tables.weather_events(spark, src)))
-    assert rows_of(totals) == rows_of(daily_totals(both))
+    assert rows_of(totals) == rows_of(daily_totals(counted_lines(both)))
