@@ -39,10 +39,14 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
+def encoded(rows: DataFrame) -> DataFrame:
+    """Training rows with their 14 features."""
+    return rows.withColumn(FEATURES, encode_features("wx_type", "severity", "precip"))
+
+
 def encoded_set(spark: SparkSession, folder: str, run_dir: str | None = None, keep_id: bool = False) -> DataFrame:
     """One saved set's rows with their 14 features."""
-    rows = stored_set(spark, folder, run_dir, keep_id=keep_id)
-    return rows.withColumn(FEATURES, encode_features("wx_type", "severity", "precip"))
+    return encoded(stored_set(spark, folder, run_dir, keep_id=keep_id))
 
 
 def fit_on(df: DataFrame, specs: Sequence[tuple[str, float]], iterations: int = DEFAULT_ITERATIONS) -> list[Fit]:
@@ -168,17 +172,11 @@ def metrics_from_sums(r, j: int) -> dict:
 
 # --- holdout --------------------------------------------------------------------------------
 
-def holdout_model_comparison(
-    spark: SparkSession, folder: str, run_dir: str | None = None, split: float = 0.8,
-    iterations: int = DEFAULT_ITERATIONS, reg_param: float = DEFAULT_REG, subset: float = 1.0,
-    seed: int = DEFAULT_SEED,
+def compare_on_holdout(
+    spark: SparkSession, rows: DataFrame, split: float = 0.8, iterations: int = DEFAULT_ITERATIONS,
+    reg_param: float = DEFAULT_REG, subset: float = 1.0, seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit linear, lasso and ridge on a seeded ~80% and score each on the rest.
-
-    Weather values of the set that the encoder doesn't know are logged first.
-    """
-    warn_of_unknown_values(spark, folder, run_dir)
-    rows = encoded_set(spark, folder, run_dir, keep_id=True)
+    """Fit linear, lasso and ridge on a seeded share ``split`` of encoded rows and score each on the rest."""
     rows = sampling.bernoulli(rows, subset, seed, RECORD_ID)
     rows = sampling.random_roles(rows, split, seed, RECORD_ID).withColumn("__k", F.lit(0))
     mom = collect_moments(rows, FEATURES, "label", N_FEATURES, by="role")
@@ -205,6 +203,20 @@ def holdout_model_comparison(
     )
 
 
+def holdout_model_comparison(
+    spark: SparkSession, folder: str, run_dir: str | None = None, split: float = 0.8,
+    iterations: int = DEFAULT_ITERATIONS, reg_param: float = DEFAULT_REG, subset: float = 1.0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """:func:`compare_on_holdout` on one saved set.
+
+    Weather values of the set that the encoder doesn't know are logged first.
+    """
+    warn_of_unknown_values(spark, folder, run_dir)
+    rows = encoded_set(spark, folder, run_dir, keep_id=True)
+    return compare_on_holdout(spark, rows, split, iterations, reg_param, subset, seed)
+
+
 # --- cross-validation -------------------------------------------------------------------------
 
 CV_SCHEMA = T.StructType([
@@ -218,13 +230,15 @@ CV_SCHEMA = T.StructType([
 
 def cross_validate(
     spark: SparkSession, rows: DataFrame, grid: Sequence[tuple[str, float]], k: int, seed: int,
-    iterations: int = DEFAULT_ITERATIONS, intercept: bool = True,
+    iterations: int = DEFAULT_ITERATIONS, intercept: bool = True, subset: float = 1.0,
 ) -> DataFrame:
     """K-fold metrics and coefficients per grid point and fold, all on the same folds.
 
+    ``subset`` (0 < p < 1) first keeps each row with probability p.
     Two passes over the fold-assigned rows whatever the grid size: moments by fold, then the
     error sums of every (grid point) model by fold.
     """
+    rows = sampling.bernoulli(rows, subset, seed, RECORD_ID)
     folds = sampling.assign_folds(rows, k, seed, list(TRAINING_COLUMNS), RECORD_ID).select(
         "fold", "label", FEATURES
     )
@@ -266,20 +280,27 @@ def cross_validate(
     return spark.createDataFrame(out, CV_SCHEMA)
 
 
+def single_grid(model: str, reg_param: float = DEFAULT_REG) -> list[tuple[str, float]]:
+    """The grid of one model type; the linear model has no penalty."""
+    if model not in (LIN_REG, LASSO_REG, RIDGE_REG):
+        raise ValueError(f"unknown model {model!r}")
+    return [(model, 0.0 if model == LIN_REG else reg_param)]
+
+
+def sweep_grid(penalties: Sequence[float] = SWEEP_PENALTIES) -> list[tuple[str, float]]:
+    """Linear once, lasso and ridge with each penalty."""
+    return [(LIN_REG, 0.0)] + [(LASSO_REG, p) for p in penalties] + [(RIDGE_REG, p) for p in penalties]
+
+
 def cross_validate_regression(
     spark: SparkSession, folder: str, model: str = LIN_REG, k: int = 4, seed: int = DEFAULT_SEED,
     reg_param: float = DEFAULT_REG, iterations: int = DEFAULT_ITERATIONS, run_dir: str | None = None,
     intercept: bool = True, subset: float = 1.0,
 ) -> DataFrame:
-    """Held-out metrics and coefficients per fold for one model type (no averaging).
-
-    ``subset`` (0 < p < 1) first keeps each row with probability p.
-    """
-    if model not in (LIN_REG, LASSO_REG, RIDGE_REG):
-        raise ValueError(f"unknown model {model!r}")
-    rows = sampling.bernoulli(encoded_set(spark, folder, run_dir, keep_id=True), subset, seed, RECORD_ID)
-    reg = 0.0 if model == LIN_REG else reg_param
-    return cross_validate(spark, rows, [(model, reg)], k, seed, iterations, intercept).drop("diverged")
+    """Held-out metrics and coefficients per fold for one model type (no averaging)."""
+    grid = single_grid(model, reg_param)
+    rows = encoded_set(spark, folder, run_dir, keep_id=True)
+    return cross_validate(spark, rows, grid, k, seed, iterations, intercept, subset).drop("diverged")
 
 
 def regularisation_sweep(
@@ -288,6 +309,5 @@ def regularisation_sweep(
     intercept: bool = True, subset: float = 1.0,
 ) -> DataFrame:
     """Linear once, lasso and ridge over ``penalties``, all cross-validated on the same folds."""
-    grid = [(LIN_REG, 0.0)] + [(LASSO_REG, p) for p in penalties] + [(RIDGE_REG, p) for p in penalties]
-    rows = sampling.bernoulli(encoded_set(spark, folder, run_dir, keep_id=True), subset, seed, RECORD_ID)
-    return cross_validate(spark, rows, grid, k, seed, iterations, intercept)
+    rows = encoded_set(spark, folder, run_dir, keep_id=True)
+    return cross_validate(spark, rows, sweep_grid(penalties), k, seed, iterations, intercept, subset)

@@ -7,6 +7,7 @@ on one set take ``run_dir``; by default they use the newest set (greatest epoch
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,16 @@ def stored_set(spark: SparkSession, folder: str, run_dir: str | None = None, kee
     return keep_parsed(with_parsed_value(recs), [*TRAINING_COLUMNS, *(RECORD_ID if keep_id else ())])
 
 
+def built_set(spark: SparkSession, path: str) -> DataFrame:
+    """Training rows of the set that a build saved under ``path``, identified like stored records.
+
+    Rows without a label can't train or test a model and are left out.
+    """
+    rows = spark.read.parquet(path).where("label IS NOT NULL").groupBy(*TRAINING_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    record = F.to_json(F.struct(*(F.col(c).cast("string") for c in TRAINING_COLUMNS)))
+    return rows.select(*TRAINING_COLUMNS, record.alias("__record"), F.explode(F.sequence(F.lit(1).cast("bigint"), "__n")).alias("__copy"))
+
+
 def load_stored_set_with_rejects(spark: SparkSession, folder: str, run_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, records that do not parse) of one saved set."""
     target = run_dir or newest_run_dir(spark, folder)
@@ -101,29 +112,38 @@ def training_set_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def saved_set_weather_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather types and severities of each saved set, with their records and whether the encoder knows them.
+def weather_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Weather types and severities of training rows, counted, and whether the encoder knows them.
 
     ``status`` is ``known``, ``absent`` for the mark of unmatched departures, or ``unknown``:
     such values encode as zeros, so a model trained on the set can't tell them apart.
     """
-    parsed = parse_stored(tables.stored_examples(spark, folder))
     fields = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in ("wx_type", "severity")))
-    counts = parsed.select("run_dir", F.inline(fields)).groupBy("run_dir", "field", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = rows.select(*by, F.inline(fields)).groupBy(*by, "field", "value").agg(F.count(F.lit(1)).alias("rows"))
     known = F.when(F.col("field") == "wx_type", F.col("value").isin(*WEATHER_TYPES)).otherwise(F.col("value").isin(*SEVERITIES))
     return counts.withColumn("status", F.when(known, "known").when(F.col("value") == NO_EVENT, "absent").otherwise("unknown"))
 
 
-def warn_of_unknown_values(spark: SparkSession, folder: str, run_dir: str | None = None) -> list[str]:
-    """Log the most frequent values of a saved set that the encoder doesn't know; returns the log lines."""
-    target = run_dir or newest_run_dir(spark, folder)
-    unknown = saved_set_weather_values(spark, folder).where((F.col("run_dir") == target) & (F.col("status") == "unknown"))
+def saved_set_weather_values(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`weather_values` of each saved set."""
+    return weather_values(parse_stored(tables.stored_examples(spark, folder)), ["run_dir"])
+
+
+def log_unknown_values(rows: DataFrame, name: str) -> list[str]:
+    """Log the most frequent weather values that the encoder doesn't know; returns the log lines."""
+    unknown = weather_values(rows).where("status = 'unknown'")
     lines = [f"{r.field} {r.value!r}: {r.rows} records" for r in unknown.orderBy(F.desc("rows"), "field", "value").limit(20).collect()]
     for line in lines:
-        log.warning("%s holds an unknown value, %s", target, line)
+        log.warning("%s holds an unknown value, %s", name, line)
     return lines
 
 
+def warn_of_unknown_values(spark: SparkSession, folder: str, run_dir: str | None = None) -> list[str]:
+    """:func:`log_unknown_values` of one saved set."""
+    target = run_dir or newest_run_dir(spark, folder)
+    return log_unknown_values(stored_set(spark, folder, target), target)
+
+
 def export_training_csv(spark: SparkSession, folder: str, run_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write one saved set as ``key,value`` CSV with a header; returns the CSV read back."""
     target = run_dir or newest_run_dir(spark, folder)

@@ -14,10 +14,12 @@ from stormlink.operators.sampling import preview
 from stormlink.plans.matching import MATCH, match_key_totals, match_weather
 from stormlink.plans.sql_parts import DATA_LINES, FEATURES, PARSED, WEATHER, nearest_ctes, with_ctes
 from stormlink.session import new_output_path
-from stormlink.sources.departures import quarantine_departures
+from stormlink.sources.departures import as_raw_lines, quarantine_departures, read_combined_csv
 from stormlink.sources.stored import stored_records, write_stored_records
-from stormlink.sources.weather import weather_problems
+from stormlink.sources.weather import read_weather_csv, weather_problems
 
+# Folders that preparing raw CSV files writes and building reads.
+COMBINED_DEPARTURES, CLEANED_WEATHER = "combined_departures", "cleaned_weather"
 TRAINING_COLUMNS = ("label", "airport", "sched_ts", "wx_type", "severity", "precip")
 
 
@@ -52,9 +54,9 @@ class BuildResult:
     quarantined_events_path: str
 
 
-def build_training_set_job(
-    spark: SparkSession,
-    folder: str,
+def save_training_set(
+    raw_deps: DataFrame,
+    raw_events: DataFrame,
     *,
     keep_unmatched: bool = False,
     out_base: str | None = None,
@@ -62,8 +64,7 @@ def build_training_set_job(
     seed: int = 0,
 ) -> BuildResult:
     """Build, quarantine, save to a new timestamp-suffixed folder, and report count and sample."""
-    raw_deps = tables.departures(spark, folder)
-    raw_events = tables.weather_events(spark, folder)
+    spark = raw_deps.sparkSession
     name = "data_set_departure_all" if keep_unmatched else "data_set_departure"
     path = new_output_path(spark, name, out_base)
     lines_q = quarantine_departures(raw_deps).filter(F.col("reason") == "bad_schedule")
@@ -76,6 +77,17 @@ def build_training_set_job(
     return BuildResult(path, n, [r.asDict() for r in sample_df.collect()], path + "_quarantine_lines", path + "_quarantine_events")
 
 
+def build_training_set_job(spark: SparkSession, folder: str, **options) -> BuildResult:
+    """:func:`save_training_set` on the tables of a folder."""
+    return save_training_set(tables.departures(spark, folder), tables.weather_events(spark, folder), **options)
+
+
+def build_from_prepared(spark: SparkSession, folder: str, **options) -> BuildResult:
+    """:func:`save_training_set` on the combined departures and cleaned weather CSV tables of a folder."""
+    lines = as_raw_lines(read_combined_csv(spark, f"{folder}/{COMBINED_DEPARTURES}"))
+    return save_training_set(lines, read_weather_csv(spark, f"{folder}/{CLEANED_WEATHER}", header=False), **options)
+
+
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Matched training rows, as written by :func:`build_training_set_job`."""
     return spark.read.parquet(build_training_set_job(spark, folder).path)

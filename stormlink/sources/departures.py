@@ -132,6 +132,18 @@ def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).options(**EXACT_TEXT).csv(path)
 
 
+def as_raw_lines(combined: DataFrame) -> DataFrame:
+    """Lines of a combined table in the layout of the ``departures`` table.
+
+    A combined table doesn't say which file a line came from, so ``source_file`` holds the
+    origin airport alone, and ``line_no`` and ``exported_at`` are null.
+    """
+    return combined.select(
+        F.col("origin").alias("source_file"), F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("exported_at"), *DATA_COLUMNS,
+    )
+
+
 def write_combined_csv(lines: DataFrame, path: str) -> str:
     """Write the combined headerless table and return its path."""
     lines.write.mode("errorifexists").options(**EXACT_TEXT).csv(path)
