@@ -54,6 +54,7 @@ def nearest_join(
     how: str = "inner",
     match_col: str = "match",
     bucket_minutes: int = 360,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Attach to each left row its nearest right row as a struct column ``match_col``.
 
@@ -62,6 +63,8 @@ def nearest_join(
     ``same_year`` restricts candidates to the calendar year of the left time. ``how`` is
     ``inner`` (matched left rows only) or ``left`` (every left row, ``match_col`` null when
     nothing matches). Right rows with a null key, time or tie-break value never match.
+    ``null_keys=False`` says that left rows hardly ever lack a key or time; a left join then
+    reads its left side once instead of setting such rows apart in a second scan.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -83,7 +86,8 @@ def nearest_join(
     for lk, _ in keys:
         valid_left = valid_left & F.col(lk).isNotNull()
 
-    l_part = left.filter(valid_left).select(
+    set_apart = how == "left" and null_keys
+    l_part = (left.filter(valid_left) if set_apart or how == "inner" else left).select(
         *[F.col(lk).alias(n) for (lk, _), n in zip(keys, key_names)],
         F.year(lt).alias(_YEAR) if same_year else F.lit(0).alias(_YEAR),
         bucket_of(epoch_seconds(lt)).alias(_BUCKET),
@@ -138,6 +142,8 @@ def nearest_join(
     )
     if how == "inner":
         return matched.filter(F.col(match_col).isNotNull())
+    if not set_apart:
+        return matched
     unmatched = left.filter(~valid_left).withColumn(
         match_col, F.lit(None).cast(matched.schema[match_col].dataType)
     )

@@ -72,7 +72,7 @@ def match_key_totals(
     keys = departures_for_matching(raw_departures).groupBy("origin", "sched_ts").agg(*totals)
     return nearest_join(
         keys, prepared_events(raw_events, event_cols=event_cols), [("origin", "airport")], "sched_ts", "start_ts",
-        tie_break=("end_ts", "wx_id"), how=how, match_col=MATCH,
+        tie_break=("end_ts", "wx_id"), how=how, match_col=MATCH, null_keys=False,
     )
 
 
@@ -94,23 +94,27 @@ def match_weather(
     """
     deps = departures_for_matching(raw_departures)
     events = prepared_events(raw_events, code_rule, local_time, spark, event_cols)
-    # The match depends only on (airport, scheduled time). Matching the distinct keys first
-    # collapses copied lines and shared schedule slots map-side, so no group of identical
-    # departures can load one window task; the lines then join their key's single match, a
-    # join whose hot keys adaptive execution splits.
-    keys = deps.select("origin", "sched_ts").distinct()
+    return with_nearest_event(deps, events, how=how, same_year=same_year)
+
+
+def with_nearest_event(
+    lines: DataFrame, events: DataFrame, airport: str = "origin", time: str = "sched_ts", *, how: str = "inner",
+    same_year: bool = True, match_col: str = MATCH,
+) -> DataFrame:
+    """Lines with the event nearest to their ``time`` at their ``airport`` as struct ``match_col``.
+
+    The match depends only on (airport, time). Matching the distinct keys first collapses
+    copied lines and shared schedule slots map-side, so no group of identical departures can
+    load one window task; the lines then join their key's single match, a join whose hot keys
+    adaptive execution splits. With ``how="left"`` lines without an event, or without an
+    airport or time, keep a null match.
+    """
+    keys = lines.select(airport, time).distinct()
     matched = nearest_join(
-        keys,
-        events,
-        [("origin", "airport")],
-        "sched_ts",
-        "start_ts",
-        tie_break=("end_ts", "wx_id"),
-        same_year=same_year,
-        how=how,
-        match_col=MATCH,
+        keys, events, [(airport, "airport")], time, "start_ts",
+        tie_break=("end_ts", "wx_id"), same_year=same_year, match_col=match_col,
     )
-    return deps.join(matched, ["origin", "sched_ts"], "inner")
+    return lines.join(matched, [airport, time], how)
 
 
 def _pairs(matched: DataFrame) -> DataFrame:

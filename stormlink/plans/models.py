@@ -196,10 +196,11 @@ def compare_on_holdout(
     out = []
     for j, f in enumerate(fits):
         m = metrics_from_sums(sums, j) if sums is not None and not f.diverged else dict.fromkeys(METRIC_COLUMNS)
-        out.append((f.kind, f.reg_param, int(train.n), n_test, *[m[c] for c in METRIC_COLUMNS]))
+        weights = [float(x) for x in f.weights]
+        out.append((f.kind, f.reg_param, int(train.n), n_test, *[m[c] for c in METRIC_COLUMNS], float(f.intercept), weights))
     return spark.createDataFrame(
         out, "model string, reg_param double, n_train bigint, n_test bigint, explained_variance double, "
-        "mae double, mse double, rmse double, r2 double",
+        "mae double, mse double, rmse double, r2 double, intercept double, weights array<double>",
     )
 
 
@@ -214,7 +215,7 @@ def holdout_model_comparison(
     """
     warn_of_unknown_values(spark, folder, run_dir)
     rows = encoded_set(spark, folder, run_dir, keep_id=True)
-    return compare_on_holdout(spark, rows, split, iterations, reg_param, subset, seed)
+    return compare_on_holdout(spark, rows, split, iterations, reg_param, subset, seed).drop("intercept", "weights")
 
 
 # --- cross-validation -------------------------------------------------------------------------

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink import tables
 from stormlink.functions.times import micros_between
 from stormlink.functions.vocab import NO_EVENT, SEVERITIES, WEATHER_TYPES, encode_features
 from stormlink.operators.sampling import preview
-from stormlink.plans.matching import MATCH, match_key_totals, match_weather
+from stormlink.plans.matching import MATCH, match_key_totals, match_weather, prepared_events, with_nearest_event
 from stormlink.plans.sql_parts import DATA_LINES, FEATURES, PARSED, WEATHER, nearest_ctes, with_ctes
 from stormlink.session import new_output_path
-from stormlink.sources.departures import as_raw_lines, quarantine_departures, read_combined_csv
+from stormlink.sources.departures import as_raw_lines, parse_departures, quarantine_departures, read_combined_csv
 from stormlink.sources.stored import stored_records, write_stored_records
 from stormlink.sources.weather import read_weather_csv, weather_problems
 
@@ -32,17 +32,21 @@ def training_rows(raw_departures: DataFrame, raw_events: DataFrame, keep_unmatch
     m = match_weather(
         raw_departures, raw_events, how="left" if keep_unmatched else "inner", event_cols=("wx_type", "severity", "precip")
     )
-    hit = F.col(MATCH).isNotNull()
     return m.select(
         F.col("weather_delay").alias("label"),
         F.col("origin").alias("airport"),
         "sched_ts",
-        F.when(hit, F.col(f"{MATCH}.wx_type")).otherwise(F.lit(NO_EVENT)).alias("wx_type"),
-        F.when(hit, F.col(f"{MATCH}.severity")).otherwise(F.lit(NO_EVENT)).alias("severity"),
-        F.when(hit, F.col(f"{MATCH}.precip")).otherwise(F.lit(0.0)).alias("precip"),
+        *weather_or_none(),
     )
 
 
+def weather_or_none(match: str = MATCH, prefix: str = "") -> list[Column]:
+    """The matched event's type, severity and precipitation; ``None``/``None``/0.0 without one."""
+    hit = F.col(match).isNotNull()
+    absent = {"wx_type": F.lit(NO_EVENT), "severity": F.lit(NO_EVENT), "precip": F.lit(0.0)}
+    return [F.when(hit, F.col(f"{match}.{c}")).otherwise(other).alias(prefix + c) for c, other in absent.items()]
+
+
 @dataclass
 class BuildResult:
     """What a build wrote: the training set, its quarantine tables, its size and a sample."""
@@ -98,6 +102,36 @@ def build_training_set_keep_unmatched(spark: SparkSession, folder: str) -> DataF
     return spark.read.parquet(build_training_set_job(spark, folder, keep_unmatched=True).path)
 
 
+def two_ended_rows(raw_departures: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Training rows of all parsed lines, with the weather near the arrival airport as well.
+
+    The scheduled arrival is the schedule plus the scheduled elapsed minutes, both as written;
+    lines without a destination or elapsed time have no arrival weather.
+    """
+    lines = parse_departures(raw_departures, ("origin", "sched_ts", "weather_delay", "dest", "sched_elapsed"))
+    seconds = F.when(~F.isnan("sched_elapsed"), F.col("sched_elapsed") * 60).try_cast("decimal(18,6)")
+    lines = lines.withColumn("sched_arrival", F.col("sched_ts") + F.make_dt_interval(secs=seconds)).drop("sched_elapsed")
+    events = prepared_events(raw_events, event_cols=("wx_type", "severity", "precip"))
+    both = with_nearest_event(lines, events, how="left")
+    both = with_nearest_event(both, events, "dest", "sched_arrival", how="left", match_col="arr")
+    return both.select(
+        F.col("weather_delay").alias("label"), F.col("origin").alias("airport"), "sched_ts", *weather_or_none(),
+        "dest", "sched_arrival", *weather_or_none("arr", "arr_"),
+    )
+
+
+def arrival_weather_job(spark: SparkSession, folder: str, out_base: str | None = None) -> str:
+    """Save :func:`two_ended_rows` to a new timestamp-suffixed folder and return its path."""
+    path = new_output_path(spark, "data_set_both_ends", out_base)
+    two_ended_rows(tables.departures(spark, folder), tables.weather_events(spark, folder)).write.parquet(path)
+    return path
+
+
+def arrival_weather_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set with weather at both ends, as written by :func:`arrival_weather_job`."""
+    return spark.read.parquet(arrival_weather_job(spark, folder))
+
+
 def _matched_rows(spark: SparkSession, folder: str) -> DataFrame:
     return training_rows(tables.departures(spark, folder), tables.weather_events(spark, folder))
 
@@ -218,3 +252,24 @@ DELAY_BY_OFFSET_SQL = _MATCHED + """SELECT
   count(*) AS departures, avg(weather_delay) AS mean_delay,
   count(*) FILTER (WHERE weather_delay > 0) AS delayed
 FROM best GROUP BY ALL"""
+
+BOTH_ENDS_SQL = _ALL_LINES.replace("line_no, exported_at, origin,", "line_no, exported_at, sched_elapsed, origin,").rstrip() + """,
+both_ends AS (
+  SELECT *, CASE WHEN NOT isnan(sched_elapsed)
+    THEN sched_ts + to_microseconds(CAST(round(sched_elapsed * 60000000) AS BIGINT)) END AS sched_arrival FROM best),
+arrival AS (
+  SELECT b.rid, w.wx_type, w.severity, w.precip FROM both_ends b JOIN ev w
+    ON b.dest = w.airport AND year(b.sched_arrival) = year(w.start_ts)
+   AND abs(epoch_us(w.start_ts) - epoch_us(b.sched_arrival)) < 3600000000
+  QUALIFY row_number() OVER (PARTITION BY b.rid ORDER BY
+    abs(epoch_us(w.start_ts) - epoch_us(b.sched_arrival)), w.start_ts >= b.sched_arrival,
+    CASE WHEN w.start_ts >= b.sched_arrival THEN epoch_us(w.end_ts) ELSE -epoch_us(w.end_ts) END,
+    CASE WHEN w.start_ts >= b.sched_arrival THEN w.wx_id ELSE -w.wx_id END) = 1)
+SELECT weather_delay AS label, origin AS airport, sched_ts,
+  CASE WHEN wx_id IS NULL THEN 'None' ELSE b.wx_type END AS wx_type,
+  CASE WHEN wx_id IS NULL THEN 'None' ELSE b.severity END AS severity,
+  CASE WHEN wx_id IS NULL THEN 0.0 ELSE b.precip END AS precip, dest, sched_arrival,
+  CASE WHEN a.rid IS NULL THEN 'None' ELSE a.wx_type END AS arr_wx_type,
+  CASE WHEN a.rid IS NULL THEN 'None' ELSE a.severity END AS arr_severity,
+  CASE WHEN a.rid IS NULL THEN 0.0 ELSE a.precip END AS arr_precip
+FROM both_ends b LEFT JOIN arrival a ON a.rid = b.rid"""

@@ -63,20 +63,18 @@ def with_schedule(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sched_ts", parse_us_schedule("flight_date", "sched_time"))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Project scheduled data lines to the typed departure columns."""
-    return lines.select(
-        *[F.col(c).cast("bigint").alias(c) if c == "flight_number" else F.col(c) for c in TYPED_COLUMNS]
-    )
+def typed_lines(lines: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
+    """Project scheduled data lines to typed departure columns."""
+    return lines.select(*[F.col(c).cast("bigint").alias(c) if c == "flight_number" else F.col(c) for c in columns])
 
 
 def parse_departures(raw: DataFrame, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
     """Typed departures: one row per data line whose schedule parses; repeats kept.
 
-    ``columns`` (a subset of the typed columns) is what the caller needs; naming it keeps the
-    Parquet scan down to the columns those depend on.
+    ``columns`` (typed columns, or other data columns as they are) is what the caller needs;
+    naming it keeps the Parquet scan down to the columns those depend on.
     """
-    lines = typed_lines(with_schedule(data_lines(raw))).withColumn("__ok", F.col("sched_ts").isNotNull())
+    lines = typed_lines(with_schedule(data_lines(raw)), list(dict.fromkeys([*columns, "sched_ts"]))).withColumn("__ok", F.col("sched_ts").isNotNull())
     return keep_where(lines, "__ok", columns)
 
 
