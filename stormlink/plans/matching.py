@@ -37,6 +37,8 @@ def events_in_local_time(events: DataFrame, spark: SparkSession) -> DataFrame:
     names, so checking them on the driver is cheap and bounded.
     """
     zones = [r[0] for r in events.select("time_zone").distinct().filter(F.col("time_zone").isNotNull()).collect()]
+    if not available_timezones():
+        raise RuntimeError("this machine has no time-zone database, so event times can't be moved to local time")
     known = sorted(set(zones) & available_timezones())
     valid = events.filter(F.col("time_zone").isin(*known)) if known else events.limit(0)
     return valid.withColumn("start_ts", utc_to_local(F.col("start_ts"), F.col("time_zone"))).withColumn(

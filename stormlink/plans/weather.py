@@ -38,8 +38,7 @@ def validate_weather_events(spark: SparkSession, folder: str, out_dir: str | Non
 def normalise_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Both code rules side by side, and whether each finds a departure origin.
 
-    Origins are three-character codes, so their distinct set is bounded by the code space
-    and is broadcast to the per-code table.
+    Both sides of the join are distinct codes, so it stays small however many lines there are.
     """
     origins = data_lines(tables.departures(spark, folder)).select("origin").distinct()
     codes = tables.weather_events(spark, folder).groupBy("airport_code").agg(F.count(F.lit(1)).alias("events"))
@@ -47,8 +46,8 @@ def normalise_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
         "airport_code", strip_every_k("airport_code").alias("every_k"),
         strip_k_prefix("airport_code").alias("prefix"), "events",
     )
-    o1 = F.broadcast(origins.select(F.col("origin").alias("o1")))
-    o2 = F.broadcast(origins.select(F.col("origin").alias("o2")))
+    o1 = origins.select(F.col("origin").alias("o1"))
+    o2 = origins.select(F.col("origin").alias("o2"))
     return (
         codes.join(o1, codes.every_k == o1.o1, "left")
         .join(o2, codes.prefix == o2.o2, "left")
