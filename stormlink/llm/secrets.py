@@ -1,7 +1,8 @@
 """Finding credentials in texts with a random forest.
 
-Long words that hold a digit or begin like a well-known service's key are candidates. Most are harmless: checksums, ids, version names,
-file paths. A random forest tells them apart by the candidate's length, its changes between
+Long words that hold a digit or begin like a well-known service's key are candidates, and so is
+whatever follows a credential word and ``=`` or ``:``, of any length and with any characters.
+Most are harmless: checksums, ids, version names, file paths, placeholders. A random forest tells them apart by the candidate's length, its changes between
 kinds of characters, how much of it common words cover, the document's path, and the words
 around it. The forest is fitted on labelled findings with Spark ML and then applied as plain
 column expressions, so documents are scanned without leaving the JVM.
@@ -27,6 +28,15 @@ REMOVED = "[secret removed]"
 #: Beginnings by which well-known services mark their keys.
 KNOWN_BEGINNINGS = "^(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|sk_live_|rk_live_|sk-|xox[abeprs]-|SG|npm_|pypi-|dop_v1_|hf_|eyJ)"
 SECRET_WORDS = "(?i)(token|secret|passw|pwd|api_?key|access_?key|credential|auth|bearer|private)"
+#: A value given to a credential word, up to its closing quote or the next white space.
+ASSIGNED = (
+    r"(?i)(?<![A-Za-z0-9_+/-])(?>[A-Za-z0-9_+/-]*?(?:token|secret|passw|passphrase|pwd|key|credential|auth|bearer|private))[A-Za-z0-9_+/-]*+"
+    r"[\"'\])]{0,2}+[ \t]*+(?::=|=>|={1,3}|:)[ \t]*+(?:(?:bearer|basic)[ \t]++)?"
+    r"(?:\"(?=[^\"\r\n]+\")([^\"\r\n]+)|'(?=[^'\r\n]+')([^'\r\n]+)|((?:(?!&[A-Za-z0-9_]+=)[^\s\"'])(?:(?!&[A-Za-z0-9_]+=|[.,;)\]}\"']+(?:\s|$))\S)*+))"
+)
+PASSWORD_WORDS = "(?i)(passw|passphrase|pwd|secret|credential)"
+#: Values that stand for a credential or make one: variables, calls, masks.
+PLACEHOLDERS = r"^[$<{%\[]|[(\[{]|^(.)\1*$|^[A-Za-z]+(\.[A-Za-z_]+)+$"
 HARMLESS_WORDS = "(?i)(commit|sha|md5|hash|checksum|digest|revision|uuid|guid|example|version|order|phone|card|invoice|build)"
 HARMLESS_PATHS = "(?i)(test|example|sample|fixture|mock|doc|lock)"
 COMMON_WORDS = (
@@ -42,11 +52,11 @@ COMMON_WORDS = (
     "user value vector version video view widget window with word work write your"
 ).split()
 
-FEATURES = ("length", "changes", "digits", "capitals", "variety", "covered", "hexadecimal", "known", "secret_near", "harmless_near", "harmless_path")
+FEATURES = ("length", "changes", "digits", "capitals", "variety", "covered", "hexadecimal", "known", "secret_near", "harmless_near", "harmless_path", "assigned", "password_near", "placeholder")
 
 
-def features(value: Column, near: Column, path: Column) -> dict[str, Column]:
-    """The forest's inputs for a candidate, the words around it and its document's path."""
+def features(value: Column, near: Column, path: Column, assigned: Column) -> dict[str, Column]:
+    """The forest's inputs for a candidate, the words around it, its document's path and whether a credential word is given it."""
     length = F.length(value).cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / length
     flag = lambda text, pattern: text.rlike(pattern).cast("double")
@@ -55,11 +65,12 @@ def features(value: Column, near: Column, path: Column) -> dict[str, Column]:
         length, share("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"), share("[0-9]"), share("[A-Z]"),
         F.size(F.array_distinct(F.split(value, ""))) / length, 1 - F.length(rest) / length, flag(value, "^[0-9a-fA-F-]+$"),
         flag(value, KNOWN_BEGINNINGS), flag(near, SECRET_WORDS), flag(near, HARMLESS_WORDS), flag(path, HARMLESS_PATHS),
+        assigned.cast("double"), flag(near, PASSWORD_WORDS), flag(value, PLACEHOLDERS),
     ), strict=True))
 
 
 def example_findings(spark: SparkSession, each: int = 150) -> DataFrame:
-    """Labelled findings ``(value, near, path, secret)`` to start with; all are made up.
+    """Labelled findings ``(value, near, path, assigned, secret)`` to start with; all are made up.
 
     Each form of credential and of harmless long word is written ``each`` times, with random
     characters drawn from hashes. Replace them by audited findings of your own where you can.
@@ -81,14 +92,28 @@ def example_findings(spark: SparkSession, each: int = 150) -> DataFrame:
         (F.substring(F.regexp_replace(sha, "[a-f]", "7"), 1, 16), plain, 0), (F.substring(F.regexp_replace(sha, "[a-f]", "3"), 1, 19), pick("card", "phone", "invoice", "and"), 0),
         (F.concat(F.repeat(pick("x", "0", "abc", "1234"), 8), F.lit("0")), secret, 0), (F.substring(sha, 1, 40), plain, 0),
     ]
-    rows = F.explode(F.array(*(F.struct(v.alias("value"), w.alias("near"), F.lit(y).alias("secret")) for v, w, y in cases)))
+    name, password = pick("token", "api_key", "key", "auth_token", "private_key"), pick("password", "passwd", "pwd", "my secret", "db_password")
+    letters, mark = F.regexp_replace(packed, "[^A-Za-z]", ""), pick("!", "@", ".", "%", "#", "$")
+    some = lambda text, least, most: F.substring(text, F.lit(1), F.pmod(F.xxhash64(n), F.lit(most - least + 1)).cast("int") + least)
+    given = [
+        (F.concat(F.initcap(word(1)), n.cast("string")), password, 1), (some(packed, 6, 15), password, 1), (some(packed, 8, 30), name, 1), (some(letters, 12, 30), name, 1),
+        (some(letters, 8, 24), password, 1), (F.lower(some(letters, 14, 30)), name, 1), (F.lower(some(letters, 8, 24)), password, 1),
+        (F.concat(word(1), mark, F.initcap(word(2)), n.cast("string"), mark), password, 1), (F.concat(some(packed, 4, 9), mark, F.substring(sha, 1, 5)), password, 1),
+        (F.concat(F.translate(F.initcap(word(1)), "oeai", "0341"), F.substring(sha, 1, 2), n.cast("string")), password, 1), (F.substring(sha, 1, 40), name, 1), (F.substring(packed, 1, 40), name, 1),
+        (word(1), password, 0), (word(1), name, 0), (F.initcap(word(2)), name, 0), (F.initcap(word(2)), password, 0), (F.concat_ws("_", word(1), word(2)), name, 0),
+        (F.concat_ws("_", word(1), word(2)), password, 0), (pick("required", "none", "null", "true", "false", "string", "always", "never", "unknown", "optional"), pick("password", "key", "token", "secret"), 0),
+        (F.concat(F.lit("${"), F.upper(word(1)), F.lit("}")), password, 0), (F.concat(F.lit("get_"), word(1), F.lit("()")), name, 0), (F.concat_ws(".", word(1), word(2)), name, 0),
+        (F.repeat(pick("*", "x", "."), 8), password, 0), ((n % 100).cast("string"), name, 0), (F.lower(some(letters, 2, 7)), name, 0),
+    ]
+    cases = [(*case, False) for case in cases] + [(*case, True) for case in given]
+    rows = F.explode(F.array(*(F.struct(v.alias("value"), w.alias("near"), F.lit(y).alias("secret"), F.lit(g).alias("assigned")) for v, w, y, g in cases)))
     return spark.range(each).select("id", rows.alias("case")).select(
-        "case.value", "case.near", F.when((F.col("id") % 4 == 0) & (F.col("case.secret") == 0), "tests/fixtures").otherwise("src/main").alias("path"), "case.secret")
+        "case.value", "case.near", F.when((F.col("id") % 4 == 0) & (F.col("case.secret") == 0), "tests/fixtures").otherwise("src/main").alias("path"), "case.assigned", "case.secret")
 
 
-def fit(findings: DataFrame, trees: int = 25, depth: int = 6, seed: int = 5) -> RandomForestClassificationModel:
-    """Train the forest on findings ``(value, near, path, secret)`` with ``secret`` 0 or 1."""
-    rows = findings.select(F.col("secret").cast("double").alias("label"), *(c.alias(k) for k, c in features(F.col("value"), F.col("near"), F.col("path")).items()))
+def fit(findings: DataFrame, trees: int = 25, depth: int = 8, seed: int = 5) -> RandomForestClassificationModel:
+    """Train the forest on findings ``(value, near, path, assigned, secret)`` with ``secret`` 0 or 1."""
+    rows = findings.select(F.col("secret").cast("double").alias("label"), *(c.alias(k) for k, c in features(F.col("value"), F.col("near"), F.col("path"), F.col("assigned")).items()))
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.na.drop())
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(table)
 
@@ -110,11 +135,27 @@ def forest_score(model: RandomForestClassificationModel, inputs: dict[str, Colum
     return reduce(Column.__add__, votes) / len(votes)
 
 
+def _assigned(text: Column) -> Column:
+    """Values given to credential words, each with its word's index and what stands before it."""
+    hits = F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(0))
+    parts = F.arrays_zip(F.slice(F.split(text, ASSIGNED, -1), 1, F.size(hits)).alias("gap"), hits.alias("hit"), *(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(k)).alias(f"v{k}") for k in (1, 2, 3)))
+    count = lambda piece: F.regexp_count(piece, F.lit("[A-Za-z0-9_+/-]+"))
+    start = F.struct(text.rlike(f"^{SEPARATORS}").cast("int").alias("at"), F.array().cast("array<struct<place: int, value: string, near: string, assigned: boolean>>").alias("found"))
+
+    def add(state: Column, part: Column) -> Column:
+        value = F.concat(part["v1"], part["v2"], part["v3"])
+        head = F.substring(part["hit"], F.lit(1), F.length(part["hit"]) - F.length(value))
+        one = F.struct((state["at"] + count(part["gap"]) + count(head)).alias("place"), value.alias("value"), F.concat(F.substring(part["gap"], -20, 20), head).alias("near"), F.lit(True).alias("assigned"))
+        return F.struct((state["at"] + count(part["gap"]) + count(part["hit"])).alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+
+    return F.aggregate(parts, start, add, lambda state: state["found"])
+
+
 def with_findings(docs: DataFrame, model: RandomForestClassificationModel, text_col: str = "text", path_col: str = "source", name: str = "findings", least: float = 0.5) -> DataFrame:
     """Add ``name``: the text's credentials as a list of ``(place, value, score)``, in order.
 
-    ``place`` is the word's index. Texts that are null, empty or without long words have an
-    empty list; a null path counts as unknown. Other columns pass unchanged.
+    ``place`` is the index of the value's first word. Texts that are null, empty or without
+    candidates have an empty list; a null path counts as unknown. Other columns pass unchanged.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.when(text.rlike(CANDIDATE), F.split(text, SEPARATORS)).otherwise(F.array().cast("array<string>"))
@@ -122,26 +163,34 @@ def with_findings(docs: DataFrame, model: RandomForestClassificationModel, text_
 
     def candidate(word: Column, at: Column) -> Column:
         around = F.concat_ws(" ", *(F.get(F.col("__words"), at + k) for k in (-2, -1, 1)))
-        return F.struct(at.alias("place"), word.alias("value"), around.alias("near"))
+        return F.struct(at.alias("place"), word.alias("value"), around.alias("near"), F.lit(False).alias("assigned"))
 
     long = F.transform("__words", lambda w, i: F.when((F.length(w) >= LEAST_LENGTH) & w.rlike(f"[0-9]|{KNOWN_BEGINNINGS}"), candidate(w, i)))
 
     def measured(c: Column) -> Column:
-        return F.struct(c["place"].alias("place"), c["value"].alias("value"), F.struct(*(f.alias(k) for k, f in features(c["value"], c["near"], path).items())).alias("inputs"))
+        return F.struct(c["place"].alias("place"), c["value"].alias("value"), F.struct(*(f.alias(k) for k, f in features(c["value"], c["near"], path, c["assigned"]).items())).alias("inputs"))
 
     def judged(c: Column) -> Column:
         return F.struct(c["place"].alias("place"), c["value"].alias("value"), forest_score(model, {k: c["inputs"][k] for k in FEATURES}).alias("score"))
 
-    listed = docs.withColumn("__words", words).withColumn("__long", F.filter(long, lambda c: c.isNotNull())).drop("__words")
-    found = F.filter(F.transform(F.transform("__long", measured), judged), lambda c: c["score"] >= least)
-    return listed.withColumn(name, found).drop("__long")
+    given = F.when(text.rlike(ASSIGNED), _assigned(text)).otherwise(F.array().cast("array<struct<place: int, value: string, near: string, assigned: boolean>>"))
+    listed = docs.withColumn("__words", words).withColumn("__given", given).withColumn("__long", F.filter(long, lambda c: c.isNotNull())).drop("__words")
+    # A long word that is a given value, or part of one that is cut out, is no finding of its own.
+    other = F.filter("__long", lambda c: ~F.exists("__given", lambda g: (g["place"] == c["place"]) & (g["value"] == c["value"])))
+    listed = listed.withColumn("__long", F.concat("__given", other)).drop("__given")
+    listed = listed.withColumn(name, F.filter(F.transform(F.transform("__long", measured), judged), lambda c: c["score"] >= least)).drop("__long")
+    inside = lambda c, o: (o["place"] <= c["place"]) & (c["place"] < o["place"] + F.length(o["value"])) & (F.length(o["value"]) > F.length(c["value"])) & F.contains(o["value"], c["value"])
+    return listed.withColumn(name, F.array_sort(F.filter(name, lambda c: ~F.exists(name, lambda o: inside(c, o)))))
 
 
 def without_secrets(docs: DataFrame, model: RandomForestClassificationModel, text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Replace each credential in the text by a mark; all rows and other columns stay."""
     found = with_findings(docs, model, text_col, path_col, "__found")
-    values = F.array_distinct(F.transform("__found", lambda c: c["value"]))
-    clean = F.aggregate(values, F.col(text_col), lambda text, value: F.replace(text, value, F.lit(REMOVED)))
+    # Longer values go first, as they may hold shorter ones; short ones go only where they are whole words.
+    values = F.array_sort(F.array_distinct(F.transform("__found", lambda c: F.struct((-F.length(c["value"])).alias("size"), c["value"].alias("value")))))
+    quoted = lambda value: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    cut = lambda text, v: F.when(v["size"] <= -LEAST_LENGTH, F.replace(text, v["value"], F.lit(REMOVED))).otherwise(F.regexp_replace(text, quoted(v["value"]), F.lit(REMOVED)))
+    clean = F.aggregate(values, F.col(text_col), cut)
     return found.withColumn(text_col, clean).drop("__found")
 
 
