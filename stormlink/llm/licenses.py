@@ -1,6 +1,6 @@
 """Licence notices in texts, found by an ordered list of signature rules.
 
-A text that holds none of a few telling words is done after one cheap test. In the others,
+A text that holds no rule's keyword is done after one cheap test. In the others,
 words are lower-cased and joined by single spaces, so a notice matches whatever its line breaks
 and punctuation. Each rule has a keyword, and its pattern runs only where the keyword stands.
 Where detections overlap, one that lies inside another of the same or a higher priority goes:
@@ -20,7 +20,6 @@ from stormlink.tables import read_table
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-TELLING = rf"(?i)licen[cs]|reserved|copyright|spdx|public[^a-z]+domain|creative[^a-z]+commons|cc{SEPARATORS}by"
 
 #: Phrases that count wherever their words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -112,6 +111,13 @@ NOTICES = (
 )
 
 
+def telling() -> str:
+    """A pattern that every text with a rule's keyword or a basic phrase matches; keywords begin a word."""
+    words = {word for table in (LICENCES, NOTICES) for _, word, _ in table} | {phrase.split()[0] for phrase in PHRASES if phrase != "all rights reserved"}
+    rests = {first: "|".join(sorted(w[1:] for w in words if w[0] == first)) for first in sorted({w[0] for w in words})}
+    return "(?i)(?<![a-z0-9])(?:" + "|".join(f"{first}(?:{rest})" for first, rest in rests.items()) + ")"
+
+
 def _rules() -> Column:
     """All rules as one list of ``(label, priority, confidence, keyword, pattern)``."""
     rows = [(label, priority, sure, word, form.format("mit license" if priority == 1 and label in ONLY_IN_FORMS else name)) for priority, sure, form in FORMS for label, word, name in LICENCES]
@@ -169,7 +175,7 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.when(text.rlike(TELLING), F.concat(F.lit(" "), F.regexp_replace(lower, f"^{SEPARATORS}|{SEPARATORS}$", ""), F.lit(" "))).otherwise(F.lit(""))
+    words = F.when(text.rlike(telling()), F.concat(F.lit(" "), F.regexp_replace(lower, f"^{SEPARATORS}|{SEPARATORS}$", ""), F.lit(" "))).otherwise(F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"), F.regexp_replace(words, SEPARATORS, " ").alias("words"))
 
     base = F.concat(*(_labelled_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()))
