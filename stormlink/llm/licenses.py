@@ -1,6 +1,7 @@
 """Licence notices in texts, found by an ordered list of signature rules.
 
-A text that holds no rule's keyword is done after one cheap test. In the others,
+Rules know licences by name, by SPDX identifier and short form, and by telling sentences of
+their bodies. A text that holds no rule's keyword is done after one cheap test. In the others,
 words are lower-cased and joined by single spaces, so a notice matches whatever its line breaks
 and punctuation. Each rule has a keyword, and its pattern runs only where the keyword stands.
 Where detections overlap, one that lies inside another of the same or a higher priority goes:
@@ -97,10 +98,77 @@ LICENCES = (
     ("cc-by-nc", "commons", r"creative commons attribution non ?commercial( [1-4] [05])?( international)?( license)?"),
     ("public-domain", "domain", r"(in|into|to) the public domain|public domain dedication"),
 )
+#: Label, keyword, and the licence's SPDX identifier or short form (lower case, words only).
+SHORT_FORMS = (
+    ("apache-1.1", "apache", r"apache ?v?1 1"),
+    ("apache-2.0", "apache", r"apache ?v?2( 0)?"),
+    ("apache-2.0", "asl", r"asl ?v?2( 0)?"),
+    ("gpl-1.0", "gpl", r"(gnu )?gpl ?v?1( 0)?( only| or later)?"),
+    ("gpl-2.0", "gpl", r"(gnu )?gpl ?v?2( 0)?( only| or later)?"),
+    ("gpl-3.0", "gpl", r"(gnu )?gpl ?v?3( 0)?( only| or later)?"),
+    ("lgpl-2.0", "lgpl", r"(gnu )?lgpl ?v?2( 0)?( only| or later)?"),
+    ("lgpl-2.1", "lgpl", r"(gnu )?lgpl ?v?2 1( only| or later)?"),
+    ("lgpl-3.0", "lgpl", r"(gnu )?lgpl ?v?3( 0)?( only| or later)?"),
+    ("agpl-3.0", "agpl", r"(gnu )?agpl ?v?3( 0)?( only| or later)?"),
+    ("gfdl", "gfdl", r"(gnu )?gfdl( ?v?1 [1-3])?( only| or later)?"),
+    ("mpl-1.1", "mpl", r"mpl ?v?1 1"),
+    ("mpl-2.0", "mpl", r"mpl ?v?2( 0)?"),
+    ("epl-1.0", "epl", r"epl ?v?1( 0)?"),
+    ("epl-2.0", "epl", r"epl ?v?2( 0)?"),
+    ("cpl-1.0", "cpl", r"cpl ?v?1( 0)?"),
+    ("eupl-1.1", "eupl", r"eupl ?v?1 1"),
+    ("eupl-1.2", "eupl", r"eupl( ?v?1 2)?"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("boost-1.0", "bsl", r"bsl 1 0"),
+    ("busl-1.1", "busl", r"busl 1 1"),
+    ("sspl-1.0", "sspl", r"sspl( ?v?1( 0)?)?"),
+    ("ofl-1.1", "ofl", r"ofl 1 1"),
+    ("odbl-1.0", "odbl", r"odbl( 1 0)?"),
+    ("odc-by", "odc", r"odc by( 1 0)?"),
+    ("ms-pl", "ms", r"ms pl"),
+    ("ms-rl", "ms", r"ms rl"),
+    ("upl-1.0", "upl", r"upl 1 0"),
+    ("afl-3.0", "afl", r"afl 3 0"),
+    ("ecl-2.0", "ecl", r"ecl 2 0"),
+    ("osl-3.0", "osl", r"osl 3 0"),
+    ("artistic-1.0", "artistic", r"artistic 1 0"),
+    ("artistic-2.0", "artistic", r"artistic 2 0"),
+    ("python-2.0", "psf", r"psf (license|2 0)"),
+    ("php-3.01", "php", r"php 3 01"),
+    ("elastic-2.0", "elastic", r"elastic 2 0"),
+)
+#: Short forms that are also common words or names; they count only with a form around them.
+WORDS_IN_FORMS = (
+    ("apache", "apache", r"apache"), ("isc", "isc", r"isc"), ("zlib", "zlib", r"zlib"), ("libpng", "libpng", r"libpng( 2 0)?"), ("bsd", "bsd", r"bsd"), ("gpl", "gpl", r"(gnu )?gpl"),
+    ("lgpl", "lgpl", r"(gnu )?lgpl"), ("mpl", "mpl", r"mpl"), ("python-2.0", "python", r"python 2 0"), ("postgresql", "postgresql", r"postgresql"), ("openssl", "openssl", r"openssl"),
+    ("ruby", "ruby", r"ruby"), ("ncsa", "ncsa", r"ncsa"), ("unicode", "unicode", r"unicode( dfs 201[56]| 3 0)"), ("public-domain", "domain", r"public domain"),
+)
+_PUBLISHED = "general public license as published by the free software foundation either version"
+#: Label, keyword, and a sentence that stands in the licence's body or in its standard notice.
+BODIES = (
+    ("mit", "hereby", r"permission is hereby granted free of charge( to any person obtaining a copy)?"),
+    ("boost-1.0", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse", r"neither the names? of( [^ ]+){1,15} may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
+    ("apache-2.0", "apache", r"apache org licenses license 2 0"),
+    ("gpl-2.0", "gnu", rf"gnu {_PUBLISHED} 2"),
+    ("gpl-3.0", "gnu", rf"gnu {_PUBLISHED} 3"),
+    ("lgpl-2.1", "lesser", rf"gnu lesser {_PUBLISHED} 2 1"),
+    ("lgpl-3.0", "lesser", rf"gnu lesser {_PUBLISHED} 3"),
+    ("agpl-3.0", "affero", rf"gnu affero {_PUBLISHED} 3"),
+    ("mpl-2.0", "mozilla", r"subject to the terms of the mozilla public license v 2 0"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "want", r"do what the f[a-z]+ you want to public license"),
+    ("python-2.0", "psf", r"psf is making python( [^ ]+){0,4} available to licensee"),
+    ("ofl-1.1", "font", r"this font software is licensed under the sil open font license version 1 1"),
+)
 _GRANT = r"(licensed|released|distributed|available|provided|published|covered|redistributed) (under|by|on)( the)?( terms of)?( the)? "
 
 #: Priority, confidence and pattern around a name: an identifier line, a grant, the mere name.
-FORMS = ((3, 1.0, "spdx license identifier ({})"), (2, 0.9, _GRANT + "({})"), (1, 0.6, "({})"))
+FORMS = ((3, 1.0, "spdx license identifier ({})"), (2, 0.9, "(?:" + _GRANT + "|licen[cs]e (is )?(the )?)({})"), (1, 0.6, "({})"))
 #: Names too common as words to count without a form around them.
 ONLY_IN_FORMS = ("mit",)
 NOTICES = (
@@ -113,7 +181,7 @@ NOTICES = (
 
 def telling() -> str:
     """A pattern that every text with a rule's keyword or a basic phrase matches; keywords begin a word."""
-    words = {word for table in (LICENCES, NOTICES) for _, word, _ in table} | {phrase.split()[0] for phrase in PHRASES if phrase != "all rights reserved"}
+    words = {word for table in (LICENCES, SHORT_FORMS, WORDS_IN_FORMS, BODIES, NOTICES) for _, word, _ in table} | {phrase.split()[0] for phrase in PHRASES if phrase != "all rights reserved"}
     rests = {first: "|".join(sorted(w[1:] for w in words if w[0] == first)) for first in sorted({w[0] for w in words})}
     return "(?i)(?<![a-z0-9])(?:" + "|".join(f"{first}(?:{rest})" for first, rest in rests.items()) + ")"
 
@@ -121,6 +189,9 @@ def telling() -> str:
 def _rules() -> Column:
     """All rules as one list of ``(label, priority, confidence, keyword, pattern)``."""
     rows = [(label, priority, sure, word, form.format("mit license" if priority == 1 and label in ONLY_IN_FORMS else name)) for priority, sure, form in FORMS for label, word, name in LICENCES]
+    rows += [(label, priority, sure, word, form.format(name)) for priority, sure, form in FORMS for label, word, name in SHORT_FORMS]
+    rows += [(label, priority, sure, word, form.format(name)) for priority, sure, form in FORMS if priority > 1 for label, word, name in WORDS_IN_FORMS]
+    rows += [(label, 2, 0.9, word, pattern) for label, word, pattern in BODIES]
     rows += [(label, 1, 0.5, word, pattern) for label, word, pattern in NOTICES]
     names = ("label", "priority", "confidence", "keyword", "pattern")
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows))
