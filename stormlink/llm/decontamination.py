@@ -23,7 +23,8 @@ from stormlink.llm import textarrays as ta
 from stormlink.llm.tables import text_key
 from stormlink.tables import read_table
 
-MASKS = ("11101100111", "1101011011", "111111")
+#: The short masks fit between the changed words of every item of 6 words or more that agrees well enough.
+MASKS = ("11101100111", "1101011011", "111111", "10111", "111001", "1100101")
 WINDOW, SIMILARITY = 13, 0.75
 #: Words kept on both sides of a seed's first word; passages are judged within them.
 AROUND = 24
