@@ -17,7 +17,9 @@ from stormlink.session import new_output_path
 from stormlink.tables import read_table
 
 SHARDS = 24
-BUCKET_BYTES, BUCKET_ROWS = 128 << 20, 1 << 20
+BUCKET_BYTES, BUCKET_ROWS = 32 << 20, 1 << 20
+#: Buckets that one task shuffles, on average, once there are more tasks than the session's usual number.
+BUCKETS_PER_TASK = 8
 #: Buckets whose orders one task draws. A fixed number makes the orders depend on the seed alone.
 ORDERS_PER_TASK = 64
 
@@ -54,7 +56,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, id_col: str =
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
     scattered = docs.select(F.struct(*kept).alias("row"), F.col(id_col).alias("id"), draw.alias("draw"), F.pmod(draw, F.lit(buckets)).alias("bucket"))
-    numbered = scattered.withColumn("number", F.row_number().over(Window.partitionBy("bucket").orderBy("draw", "id")))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets // BUCKETS_PER_TASK)
+    numbered = scattered.repartition(tasks, "bucket").withColumn("number", F.row_number().over(Window.partitionBy("bucket").orderBy("draw", "id")))
     place = F.col("start") + F.get("order", F.col("number") - 1)
     placed = numbered.join(orders, "bucket").select("row", place.alias("place"))
 
