@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +33,12 @@ def event_number(event_id: Column | str = "event_id") -> Column:
     return F.when(c.rlike(EVENT_ID), F.substring(c, 3, 1 << 20).try_cast("bigint"))
 
 
-def parse_weather(raw: DataFrame, code_rule: str = "every_k") -> DataFrame:
+def parse_weather(raw: DataFrame, code_rule: str = "every_k", also: Sequence[str] = ()) -> DataFrame:
     """Typed events whose start and end both parse.
 
     ``airport`` comes from the station code by ``code_rule``: ``every_k`` removes every ``K``
     (the historical behaviour), ``prefix`` removes only the ``K`` of a four-character code.
-    An event that ends before it starts is kept.
+    An event that ends before it starts is kept. ``also`` names raw columns to carry along.
     """
     to_airport = CODE_RULES[code_rule]
     return (
@@ -49,6 +51,7 @@ def parse_weather(raw: DataFrame, code_rule: str = "every_k") -> DataFrame:
             parse_iso_seconds("end_time").alias("end_ts"),
             "precip",
             "time_zone",
+            *also,
         )
         .filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
     )

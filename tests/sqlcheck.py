@@ -9,10 +9,11 @@ import pytest
 TABLES = ("departures", "weather_events", "stored_examples")
 
 
-def duck_rows(folder: str, sql: str):
+def duck_rows(folder: str | None, sql: str):
+    """What DuckDB returns for ``sql`` over the tables of ``folder``, or over the files that it names itself."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in TABLES if folder else ():
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).fetchall()
 
