@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlink.llm.tables import kept_table
 from stormlink.llm.vectors import first_vectors, group_means, usable, with_results
-from stormlink.tables import read_table
+from stormlink.tables import kept_table, read_table
 
 CENTROIDS, ROUNDS = 40, 5
 

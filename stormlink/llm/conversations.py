@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormlink.llm.tables import kept_table
-from stormlink.tables import read_table
+from stormlink.tables import kept_table, read_table
 
 BLOCK = 256
 _KEYS = ("first_hash", "second_hash")

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink.llm import textarrays as ta
-from stormlink.llm.components import components
-from stormlink.llm.tables import kept_table, text_key
-from stormlink.tables import read_table
+from stormlink.operators.components import components
+from stormlink.llm.tables import text_key
+from stormlink.tables import kept_table, read_table
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4

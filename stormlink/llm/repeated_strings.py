@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink.llm import textarrays as ta
-from stormlink.llm.tables import kept_table, text_key
-from stormlink.tables import read_table
+from stormlink.llm.tables import text_key
+from stormlink.tables import kept_table, read_table
 
 LENGTH, LEADER = 200, 32
 #: Places that a leader can take in a window.

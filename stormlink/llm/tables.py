@@ -1,22 +1,10 @@
-"""Intermediate tables and row keys shared by the text jobs."""
+"""Row keys shared by the text jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlink.session import new_output_path
-
-
-def kept_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared work folder and read it back.
-
-    This cuts the lineage: later passes read the files, also after an executor is lost.
-    """
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_key(text: Column | str) -> Column:
     """A 128-bit key of a text. It stands for a row's text where ids may be null or repeat."""
