@@ -10,7 +10,8 @@ column expressions, so documents are scanned without leaving the JVM.
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+from collections.abc import Iterator
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,19 +21,23 @@ from pyspark.sql import functions as F
 from stormlink.tables import read_table
 
 LEAST_LENGTH = 16
-#: Characters of a candidate; everything else separates words.
+#: Characters of a long word; everything else separates words.
 SEPARATORS = "[^A-Za-z0-9_+/-]+"
-CANDIDATE = f"[A-Za-z0-9_+/-]{{{LEAST_LENGTH},}}"
 REMOVED = "[secret removed]"
 
 #: Beginnings by which well-known services mark their keys.
-KNOWN_BEGINNINGS = "^(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|sk_live_|rk_live_|sk-|xox[abeprs]-|SG|npm_|pypi-|dop_v1_|hf_|eyJ)"
+KNOWN_BEGINNINGS = "(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|sk_live_|rk_live_|sk-|xox[abeprs]-|SG|npm_|pypi-|dop_v1_|hf_|eyJ)"
 SECRET_WORDS = "(?i)(token|secret|passw|pwd|api_?key|access_?key|credential|auth|bearer|private)"
+#: A long word that holds a digit or begins like a known key.
+LONG_WORD = f"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|{KNOWN_BEGINNINGS})[A-Za-z0-9_+/-]{{{LEAST_LENGTH},}}+"
+#: A credential word and the sign that gives it a value.
+GIVING = (
+    r"(?i:(?<![A-Za-z0-9_+/-])(?>[A-Za-z0-9_+/-]*?(?:token|secret|passw|passphrase|pwd|key|credential|auth|bearer|private))[A-Za-z0-9_+/-]*+"
+    r"[\"'\])]{0,2}+[ \t]*+(?::=|=>|={1,3}|:)[ \t]*+(?:(?:bearer|basic)[ \t]++)?)"
+)
 #: A value given to a credential word, up to its closing quote or the next white space.
 ASSIGNED = (
-    r"(?i)(?<![A-Za-z0-9_+/-])(?>[A-Za-z0-9_+/-]*?(?:token|secret|passw|passphrase|pwd|key|credential|auth|bearer|private))[A-Za-z0-9_+/-]*+"
-    r"[\"'\])]{0,2}+[ \t]*+(?::=|=>|={1,3}|:)[ \t]*+(?:(?:bearer|basic)[ \t]++)?"
-    r"(?:\"(?=[^\"\r\n]+\")([^\"\r\n]+)|'(?=[^'\r\n]+')([^'\r\n]+)|((?:(?!&[A-Za-z0-9_]+=)[^\s\"'])(?:(?!&[A-Za-z0-9_]+=|[.,;)\]}\"']+(?:\s|$))\S)*+))"
+    GIVING + r"(?:\"(?=[^\"\r\n]+\")[^\"\r\n]+|'(?=[^'\r\n]+')[^'\r\n]+|(?!&[A-Za-z0-9_]+=)[^\s\"'](?:(?!&[A-Za-z0-9_]+=|[.,;)\]}\"']+(?:\s|$))\S)*+)"
 )
 PASSWORD_WORDS = "(?i)(passw|passphrase|pwd|secret|credential)"
 #: Values that stand for a credential or make one: variables, calls, masks.
@@ -64,7 +69,7 @@ def features(value: Column, near: Column, path: Column, assigned: Column) -> dic
     return dict(zip(FEATURES, (
         length, share("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"), share("[0-9]"), share("[A-Z]"),
         F.size(F.array_distinct(F.split(value, ""))) / length, 1 - F.length(rest) / length, flag(value, "^[0-9a-fA-F-]+$"),
-        flag(value, KNOWN_BEGINNINGS), flag(near, SECRET_WORDS), flag(near, HARMLESS_WORDS), flag(path, HARMLESS_PATHS),
+        flag(value, f"^{KNOWN_BEGINNINGS}"), flag(near, SECRET_WORDS), flag(near, HARMLESS_WORDS), flag(path, HARMLESS_PATHS),
         assigned.cast("double"), flag(near, PASSWORD_WORDS), flag(value, PLACEHOLDERS),
     ), strict=True))
 
@@ -118,80 +123,120 @@ def fit(findings: DataFrame, trees: int = 25, depth: int = 8, seed: int = 5) ->
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(table)
 
 
-def forest_score(model: RandomForestClassificationModel, inputs: dict[str, Column]) -> Column:
-    """The share of trees that vote for a secret, as a column expression."""
-    columns = list(inputs.values())
+def forest_table(model: RandomForestClassificationModel) -> Column:
+    """The forest as one constant: a list of trees, each a list of nodes.
 
-    def node(lines: list[str]) -> Column:
-        line = lines.pop(0).strip()
-        if line.startswith("Predict"):
-            return F.lit(float(line.split()[-1]))
-        _, _, feature, _, threshold = line.strip("()").replace("(", "").split()
-        low = node(lines)
-        lines.pop(0)
-        return F.when(columns[int(feature)] <= float(threshold), low).otherwise(node(lines))
+    An inner node holds the feature it tests, the threshold and the nodes to go on with; a leaf has
+    feature -1 and its vote in place of the threshold.
+    """
+    trees = []
+    for tree in model.trees:
+        nodes: list[dict] = []
+        lines = iter(tree.toDebugString.strip().split("\n")[1:])
 
-    votes = [node(tree.toDebugString.strip().split("\n")[1:]) for tree in model.trees]
-    return reduce(Column.__add__, votes) / len(votes)
+        def grow(nodes: list[dict] = nodes, lines: Iterator[str] = lines) -> int:
+            words, at = next(lines).strip(" ()").split(), len(nodes)
+            if words[0] == "Predict:":
+                nodes.append({"f": -1, "t": float(words[1])})
+                return at
+            nodes.append({"f": int(words[2]), "t": float(words[4])})
+            nodes[at]["low"] = grow()
+            next(lines)  # the same test, reversed
+            nodes[at]["high"] = grow()
+            return at
 
+        grow()
+        trees.append(nodes)
+    return F.from_json(F.lit(json.dumps(trees)), "array<array<struct<f: int, t: double, low: int, high: int>>>")
 
-def _assigned(text: Column) -> Column:
-    """Values given to credential words, each with its word's index and what stands before it."""
-    hits = F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(0))
-    parts = F.arrays_zip(F.slice(F.split(text, ASSIGNED, -1), 1, F.size(hits)).alias("gap"), hits.alias("hit"), *(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(k)).alias(f"v{k}") for k in (1, 2, 3)))
-    count = lambda piece: F.regexp_count(piece, F.lit("[A-Za-z0-9_+/-]+"))
-    start = F.struct(text.rlike(f"^{SEPARATORS}").cast("int").alias("at"), F.array().cast("array<struct<place: int, value: string, near: string, assigned: boolean>>").alias("found"))
 
-    def add(state: Column, part: Column) -> Column:
-        value = F.concat(part["v1"], part["v2"], part["v3"])
-        head = F.substring(part["hit"], F.lit(1), F.length(part["hit"]) - F.length(value))
-        one = F.struct((state["at"] + count(part["gap"]) + count(head)).alias("place"), value.alias("value"), F.concat(F.substring(part["gap"], -20, 20), head).alias("near"), F.lit(True).alias("assigned"))
-        return F.struct((state["at"] + count(part["gap"]) + count(part["hit"])).alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+def forest_score(forest: Column, inputs: Column, depth: int) -> Column:
+    """The share of trees that vote for a secret, by walking each tree down from its root."""
 
-    return F.aggregate(parts, start, add, lambda state: state["found"])
+    def vote(tree: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            node = F.get(tree, at)
+            return F.when(node["f"] < 0, at).when(F.get(inputs, node["f"]) <= node["t"], node["low"]).otherwise(node["high"])
 
+        return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step, lambda at: F.get(tree, at)["t"])
 
-def with_findings(docs: DataFrame, model: RandomForestClassificationModel, text_col: str = "text", path_col: str = "source", name: str = "findings", least: float = 0.5) -> DataFrame:
-    """Add ``name``: the text's credentials as a list of ``(place, value, score)``, in order.
+    return F.aggregate(forest, F.lit(0.0), lambda votes, tree: votes + vote(tree)) / F.size(forest)
+
+
+def _pieces(text: Column, pattern: str, path: Column, forest: Column, depth: int) -> Column:
+    """``text`` cut at its candidates: a list of ``(kept, value, given, score)``, in order.
 
-    ``place`` is the index of the value's first word. Texts that are null, empty or without
-    candidates have an empty list; a null path counts as unknown. Other columns pass unchanged.
+    ``kept`` is the text since the candidate before, with the word and sign that give a value. The
+    last piece has no value. Put together, all kept texts and values are the whole text.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.when(text.rlike(CANDIDATE), F.split(text, SEPARATORS)).otherwise(F.array().cast("array<string>"))
-    path = F.coalesce(F.col(path_col).cast("string"), F.lit(""))
+    cut = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")))
 
-    def candidate(word: Column, at: Column) -> Column:
-        around = F.concat_ws(" ", *(F.get(F.col("__words"), at + k) for k in (-2, -1, 1)))
-        return F.struct(at.alias("place"), word.alias("value"), around.alias("near"), F.lit(False).alias("assigned"))
+    def around(cut: Column) -> Column:
+        return F.transform(cut["gaps"], lambda gap, i: F.struct(
+            gap.alias("gap"), F.get(cut["hits"], i).alias("hit"), F.get(cut["gaps"], i + 1).alias("next"),
+            F.coalesce(F.regexp_extract(F.get(cut["hits"], i), f"^{GIVING}[\"']?", 0), F.lit("")).alias("head")))
 
-    long = F.transform("__words", lambda w, i: F.when((F.length(w) >= LEAST_LENGTH) & w.rlike(f"[0-9]|{KNOWN_BEGINNINGS}"), candidate(w, i)))
+    def candidate(p: Column) -> Column:
+        words = F.slice(F.concat(F.array(F.lit(""), F.lit("")), F.split(F.right(p["gap"], F.lit(60)), SEPARATORS)), -3, 3)
+        near = F.concat_ws(" ", words, F.slice(F.split(F.left(p["next"], F.lit(60)), SEPARATORS), 1, 2))
+        given = p["head"] != ""
+        return F.struct(
+            F.concat(p["gap"], p["head"]).alias("kept"), F.substring(p["hit"], F.length(p["head"]) + 1, F.length(p["hit"])).alias("value"),
+            F.when(given, F.concat(F.right(p["gap"], F.lit(20)), p["head"])).otherwise(near).alias("near"), given.alias("given"))
 
     def measured(c: Column) -> Column:
-        return F.struct(c["place"].alias("place"), c["value"].alias("value"), F.struct(*(f.alias(k) for k, f in features(c["value"], c["near"], path, c["assigned"]).items())).alias("inputs"))
+        inputs = F.array(*features(c["value"], c["near"], path, c["given"]).values())
+        return F.struct(c["kept"].alias("kept"), c["value"].alias("value"), c["given"].alias("given"), F.when(c["value"].isNotNull(), inputs).alias("inputs"))
 
     def judged(c: Column) -> Column:
-        return F.struct(c["place"].alias("place"), c["value"].alias("value"), forest_score(model, {k: c["inputs"][k] for k in FEATURES}).alias("score"))
-
-    given = F.when(text.rlike(ASSIGNED), _assigned(text)).otherwise(F.array().cast("array<struct<place: int, value: string, near: string, assigned: boolean>>"))
-    listed = docs.withColumn("__words", words).withColumn("__given", given).withColumn("__long", F.filter(long, lambda c: c.isNotNull())).drop("__words")
-    # A long word that is a given value, or part of one that is cut out, is no finding of its own.
-    other = F.filter("__long", lambda c: ~F.exists("__given", lambda g: (g["place"] == c["place"]) & (g["value"] == c["value"])))
-    listed = listed.withColumn("__long", F.concat("__given", other)).drop("__given")
-    listed = listed.withColumn(name, F.filter(F.transform(F.transform("__long", measured), judged), lambda c: c["score"] >= least)).drop("__long")
-    inside = lambda c, o: (o["place"] <= c["place"]) & (c["place"] < o["place"] + F.length(o["value"])) & (F.length(o["value"]) > F.length(c["value"])) & F.contains(o["value"], c["value"])
-    return listed.withColumn(name, F.array_sort(F.filter(name, lambda c: ~F.exists(name, lambda o: inside(c, o)))))
-
-
-def without_secrets(docs: DataFrame, model: RandomForestClassificationModel, text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Replace each credential in the text by a mark; all rows and other columns stay."""
-    found = with_findings(docs, model, text_col, path_col, "__found")
-    # Longer values go first, as they may hold shorter ones; short ones go only where they are whole words.
-    values = F.array_sort(F.array_distinct(F.transform("__found", lambda c: F.struct((-F.length(c["value"])).alias("size"), c["value"].alias("value")))))
-    quoted = lambda value: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
-    cut = lambda text, v: F.when(v["size"] <= -LEAST_LENGTH, F.replace(text, v["value"], F.lit(REMOVED))).otherwise(F.regexp_replace(text, quoted(v["value"]), F.lit(REMOVED)))
-    clean = F.aggregate(values, F.col(text_col), cut)
-    return found.withColumn(text_col, clean).drop("__found")
+        score = F.when(c["value"].isNotNull(), forest_score(forest, c["inputs"], depth))
+        return F.struct(c["kept"].alias("kept"), c["value"].alias("value"), c["given"].alias("given"), score.alias("score"))
+
+    found = F.flatten(F.transform(cut, around))
+    return F.transform(F.transform(F.transform(found, candidate), measured), judged)
+
+
+def _judged_text(text: Column, path: Column, model: RandomForestClassificationModel, least: float) -> Column:
+    """The pieces of a text. A given value that is harmless as a whole is searched for long words of its own."""
+    forest, depth = forest_table(model), max(tree.depth for tree in model.trees)
+
+    def inside(p: Column) -> Column:
+        harmless = p["given"] & (p["score"] < least) & p["value"].rlike(LONG_WORD) & p["value"].rlike(SEPARATORS)
+        head = F.struct(p["kept"].alias("kept"), F.lit(None).cast("string").alias("value"), F.lit(False).alias("given"), F.lit(None).cast("double").alias("score"))
+        return F.when(harmless, F.concat(F.array(head), _pieces(p["value"], LONG_WORD, path, forest, depth))).otherwise(F.array(p))
+
+    return F.flatten(F.transform(_pieces(text, f"{ASSIGNED}|{LONG_WORD}", path, forest, depth), inside))
+
+
+def with_findings(docs: DataFrame, model: RandomForestClassificationModel, text_col: str = "text", path_col: str = "source", name: str = "findings", least: float = 0.5) -> DataFrame:
+    """Add ``name``: the text's credentials as a list of ``(place, value, score)``, in order.
+
+    ``place`` is the index of the value's first character, from 0. Texts that are null, empty or
+    without candidates have an empty list; a null path counts as unknown. Other columns pass
+    unchanged; one called ``name`` is replaced.
+    """
+    text, path = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(path_col).cast("string"), F.lit(""))
+    none = F.array().cast("array<struct<place: int, value: string, score: double>>")
+
+    def add(state: Column, p: Column) -> Column:
+        at = state["at"] + F.length(p["kept"])
+        one = F.array(F.struct(at.alias("place"), p["value"].alias("value"), p["score"].alias("score")))
+        found = F.when(p["score"] >= least, F.concat(state["found"], one)).otherwise(state["found"])
+        return F.struct((at + F.coalesce(F.length(p["value"]), F.lit(0))).alias("at"), found.alias("found"))
+
+    found = F.aggregate(_judged_text(text, path, model, least), F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    return docs.withColumn(name, F.when(text.rlike(f"{ASSIGNED}|{LONG_WORD}"), found).otherwise(none))
+
+
+def without_secrets(docs: DataFrame, model: RandomForestClassificationModel, text_col: str = "text", path_col: str = "source", least: float = 0.5) -> DataFrame:
+    """Replace each credential by a mark, at the places where it was found; all rows and other columns stay.
+
+    A null text stays null. The same word elsewhere in the text stays too, unless it is a finding there.
+    """
+    text, path = F.col(text_col), F.coalesce(F.col(path_col).cast("string"), F.lit(""))
+    left = lambda p: F.concat(p["kept"], F.when(p["score"] >= least, F.lit(REMOVED)).otherwise(F.coalesce(p["value"], F.lit(""))))
+    clean = F.array_join(F.transform(_judged_text(text, path, model, least), left), "")
+    return docs.withColumn(text_col, F.when(text.rlike(f"{ASSIGNED}|{LONG_WORD}"), clean).otherwise(text))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
