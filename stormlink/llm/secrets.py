@@ -11,10 +11,12 @@ column expressions, so documents are scanned without leaving the JVM.
 from __future__ import annotations
 
 import json
+import random
+import string
 from collections.abc import Iterator
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,52 +76,59 @@ def features(value: Column, near: Column, path: Column, assigned: Column) -> dic
     ), strict=True))
 
 
-def example_findings(spark: SparkSession, each: int = 150) -> DataFrame:
+def _examples(draw: random.Random, n: int) -> list[tuple[str, str, bool, int]]:
+    """One example of each form: ``(value, near, assigned, secret)``; all are made up."""
+    letters, capitals, digits, hexadecimal = string.ascii_letters, string.ascii_uppercase, string.digits, "0123456789abcdef"
+    some = lambda characters, least, most=0: "".join(draw.choices(characters, k=draw.randint(least, max(least, most))))
+    word, packed = lambda: draw.choice(COMMON_WORDS), letters + digits + "+/"
+    words = lambda joint, k: joint.join(word() for _ in range(k))
+    sha, guid = some(hexadecimal, 64), "-".join(some(hexadecimal, k) for k in (8, 4, 4, 4, 12))
+    plain = draw.choice(["the", "in and", "see of", "value is", "le de", "is to on"])
+    secret = draw.choice(["token", "my secret", "api_key set", "password", "Authorization Bearer"])
+    near = [
+        (sha[:40], secret, 1), (sha[:32], secret, 1), (some(hexadecimal, 16, 64), secret, 1), (some(packed, 40), secret, 1), (some(packed, 24), secret, 1), (some(packed, 43), plain, 1),
+        ("AKIA" + some(capitals + digits, 16), plain, 1), ("AKIA" + some(capitals + digits, 16), secret, 1),
+        (draw.choice(["ghp_", "glpat-", "sk_live_", "npm_"]) + some(letters + digits, 43), plain, 1),
+        (sha[:40], draw.choice(["commit", "sha1", "revision of", "checksum"]), 0), (sha, draw.choice(["sha256", "digest", "hash of", "md5"]), 0),
+        (guid, draw.choice(["uuid", "id", "guid", "order"]), 0), (sha[:40], plain, 0),
+        (f"{words('_', 3)}_{n}", plain, 0), (f"{words('_', 3)}_{n}", secret, 0), (f"{words('/', 3)}/v{n}", plain, 0), (f"{words('', 4)}{n}", plain, 0),
+        (some(digits, 16), plain, 0), (some(digits, 19), draw.choice(["card", "phone", "invoice", "and"]), 0), (draw.choice(["x", "0", "abc", "1234"]) * 8 + "0", secret, 0),
+    ]
+    name = draw.choice(["token", "api_key", "key", "auth_token", "private_key"])
+    password = draw.choice(["password", "passwd", "pwd", "my secret", "db_password"])
+    mark = draw.choice("!@.%#$")
+    given = [
+        (f"{word().capitalize()}{n}", password, 1), (some(packed, 6, 15), password, 1), (some(packed, 8, 30), name, 1), (some(letters, 12, 30), name, 1),
+        (some(letters, 8, 24), password, 1), (some(letters, 14, 30).lower(), name, 1), (some(letters, 8, 24).lower(), password, 1),
+        (f"{word()}{mark}{word().capitalize()}{n}{mark}", password, 1), (some(packed, 4, 9) + mark + sha[:5], password, 1),
+        (word().capitalize().translate(str.maketrans("oeai", "0341")) + sha[:2] + str(n), password, 1), (sha[:40], name, 1), (some(packed, 40), name, 1),
+        (word(), password, 0), (word(), name, 0), (word().capitalize(), name, 0), (word().capitalize(), password, 0), (words("_", 2), name, 0), (words("_", 2), password, 0),
+        (draw.choice(["required", "none", "null", "true", "false", "string", "always", "never", "unknown", "optional"]), draw.choice(["password", "key", "token", "secret"]), 0),
+        (f"${{{word().upper()}}}", password, 0), (f"get_{word()}()", name, 0), (words(".", 2), name, 0), (draw.choice("*x.") * 8, password, 0), (str(n % 100), name, 0),
+        (some(letters, 2, 7).lower(), name, 0),
+    ]
+    return [(v, w, False, y) for v, w, y in near] + [(v, w, True, y) for v, w, y in given]
+
+
+def example_findings(spark: SparkSession, each: int = 150, seed: int = 3) -> DataFrame:
     """Labelled findings ``(value, near, path, assigned, secret)`` to start with; all are made up.
 
-    Each form of credential and of harmless long word is written ``each`` times, with random
-    characters drawn from hashes. Replace them by audited findings of your own where you can.
+    Each form of credential and of harmless value is written ``each`` times, with characters and
+    words drawn at random. Replace them by audited findings of your own where you can.
     """
-    n, sha = F.col("id"), F.sha2(F.col("id").cast("string"), 256)
-    packed = F.regexp_replace(F.base64(F.unhex(sha)), "[=]", "")
-    pick = lambda *words: F.element_at(F.array(*map(F.lit, words)), (n % len(words) + 1).cast("int"))
-    word = lambda k: F.element_at(F.array(*map(F.lit, COMMON_WORDS)), (F.pmod(F.xxhash64(n, F.lit(k)), F.lit(len(COMMON_WORDS))) + 1).cast("int"))
-    plain, secret = pick("the", "in and", "see of", "value is", "le de", "is to on"), pick("token", "my secret", "api_key set", "password", "Authorization Bearer")
-    upper = F.upper(F.regexp_replace(packed, "[^A-Za-z0-9]", "A"))
-    cases = [
-        (F.substring(sha, 1, 40), secret, 1), (F.substring(sha, 1, 32), secret, 1), (F.substring(packed, 1, 40), secret, 1), (F.substring(packed, 2, 24), secret, 1),
-        (F.concat(F.lit("AKIA"), F.substring(upper, 1, 16)), plain, 1), (F.concat(pick("ghp_", "glpat-", "sk_live_", "npm_"), F.regexp_replace(packed, "[+/]", "x")), plain, 1),
-        (F.concat(F.lit("AKIA"), F.substring(upper, 1, 16)), secret, 1), (F.substring(packed, 1, 43), plain, 1),
-        (F.substring(sha, 1, 40), pick("commit", "sha1", "revision of", "checksum"), 0), (sha, pick("sha256", "digest", "hash of", "md5"), 0),
-        (F.regexp_replace(F.substring(sha, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), pick("uuid", "id", "guid", "order"), 0),
-        (F.concat_ws("_", word(1), word(2), word(3), n.cast("string")), plain, 0), (F.concat_ws("_", word(1), word(2), word(3), n.cast("string")), secret, 0),
-        (F.concat_ws("/", word(4), word(5), word(6), F.concat(F.lit("v"), n.cast("string"))), plain, 0), (F.concat(word(1), word(2), word(3), word(4), n.cast("string")), plain, 0),
-        (F.substring(F.regexp_replace(sha, "[a-f]", "7"), 1, 16), plain, 0), (F.substring(F.regexp_replace(sha, "[a-f]", "3"), 1, 19), pick("card", "phone", "invoice", "and"), 0),
-        (F.concat(F.repeat(pick("x", "0", "abc", "1234"), 8), F.lit("0")), secret, 0), (F.substring(sha, 1, 40), plain, 0),
-    ]
-    name, password = pick("token", "api_key", "key", "auth_token", "private_key"), pick("password", "passwd", "pwd", "my secret", "db_password")
-    letters, mark = F.regexp_replace(packed, "[^A-Za-z]", ""), pick("!", "@", ".", "%", "#", "$")
-    some = lambda text, least, most: F.substring(text, F.lit(1), F.pmod(F.xxhash64(n), F.lit(most - least + 1)).cast("int") + least)
-    given = [
-        (F.concat(F.initcap(word(1)), n.cast("string")), password, 1), (some(packed, 6, 15), password, 1), (some(packed, 8, 30), name, 1), (some(letters, 12, 30), name, 1),
-        (some(letters, 8, 24), password, 1), (F.lower(some(letters, 14, 30)), name, 1), (F.lower(some(letters, 8, 24)), password, 1),
-        (F.concat(word(1), mark, F.initcap(word(2)), n.cast("string"), mark), password, 1), (F.concat(some(packed, 4, 9), mark, F.substring(sha, 1, 5)), password, 1),
-        (F.concat(F.translate(F.initcap(word(1)), "oeai", "0341"), F.substring(sha, 1, 2), n.cast("string")), password, 1), (F.substring(sha, 1, 40), name, 1), (F.substring(packed, 1, 40), name, 1),
-        (word(1), password, 0), (word(1), name, 0), (F.initcap(word(2)), name, 0), (F.initcap(word(2)), password, 0), (F.concat_ws("_", word(1), word(2)), name, 0),
-        (F.concat_ws("_", word(1), word(2)), password, 0), (pick("required", "none", "null", "true", "false", "string", "always", "never", "unknown", "optional"), pick("password", "key", "token", "secret"), 0),
-        (F.concat(F.lit("${"), F.upper(word(1)), F.lit("}")), password, 0), (F.concat(F.lit("get_"), word(1), F.lit("()")), name, 0), (F.concat_ws(".", word(1), word(2)), name, 0),
-        (F.repeat(pick("*", "x", "."), 8), password, 0), ((n % 100).cast("string"), name, 0), (F.lower(some(letters, 2, 7)), name, 0),
+    draw = random.Random(seed)
+    rows = [
+        {"value": value, "near": near, "path": "tests/fixtures" if n % 4 == 0 and not secret else "src/main", "assigned": assigned, "secret": secret}
+        for n in range(each) for value, near, assigned, secret in _examples(draw, n)
     ]
-    cases = [(*case, False) for case in cases] + [(*case, True) for case in given]
-    rows = F.explode(F.array(*(F.struct(v.alias("value"), w.alias("near"), F.lit(y).alias("secret"), F.lit(g).alias("assigned")) for v, w, y, g in cases)))
-    return spark.range(each).select("id", rows.alias("case")).select(
-        "case.value", "case.near", F.when((F.col("id") % 4 == 0) & (F.col("case.secret") == 0), "tests/fixtures").otherwise("src/main").alias("path"), "case.assigned", "case.secret")
+    schema = "array<struct<value: string, near: string, path: string, assigned: boolean, secret: int>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
 
 
 def fit(findings: DataFrame, trees: int = 25, depth: int = 8, seed: int = 5) -> RandomForestClassificationModel:
     """Train the forest on findings ``(value, near, path, assigned, secret)`` with ``secret`` 0 or 1."""
-    rows = findings.select(F.col("secret").cast("double").alias("label"), *(c.alias(k) for k, c in features(F.col("value"), F.col("near"), F.col("path"), F.col("assigned")).items()))
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.na.drop())
+    inputs = F.array(*features(F.col("value"), F.col("near"), F.col("path"), F.col("assigned")).values())
+    table = findings.na.drop().where("value != ''").select(F.col("secret").cast("double").alias("label"), array_to_vector(inputs).alias("features"))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(table)
 
 
