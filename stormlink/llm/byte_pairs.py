@@ -27,7 +27,7 @@ from stormlink.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces of which a task remembers the ids, and bytes of text that it encodes at a time.
-REMEMBERED, STRETCH = 600_000, 1 << 20
+REMEMBERED, STRETCH = 250_000, 1 << 20
 _NONE = np.iinfo(np.int64).max
 
 

@@ -39,6 +39,8 @@ SAMPLED = 64
 LEAST_AGREEMENT = 0.5
 #: Sets on each side of a block comparison, on average.
 BLOCK = 256
+#: Shingles of which a block comparison counts the holders at a time.
+COLUMNS = 4096
 
 _FIRST, _SECOND, _SHIFT = (np.uint64(x) for x in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9E3779B97F4A7C15))
 
@@ -160,9 +162,15 @@ def _block_links(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     sizes = np.array([len(x) for x in sets])
     _, at, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = copies > 1
-    held = np.zeros((len(sizes), common.sum() + 1), dtype=np.float32)
-    held[np.repeat(np.arange(len(sizes)), sizes)[common[at]], (np.cumsum(common) - 1)[at][common[at]]] = 1
-    both = held[: len(left)] @ held[len(left) :].T
+    rows, columns = np.repeat(np.arange(len(sizes)), sizes)[common[at]], (np.cumsum(common) - 1)[at][common[at]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    both = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        i, j = np.searchsorted(columns, [first, first + COLUMNS])
+        held = np.zeros((len(sizes), COLUMNS), dtype=np.float32)
+        held[rows[i:j], columns[i:j] - first] = 1
+        both += held[: len(left)] @ held[len(left) :].T
     either = sizes[: len(left), None] + sizes[len(left) :] - both
     apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
     u, v = np.nonzero((100 * both >= round(100 * similarity) * either) & apart)

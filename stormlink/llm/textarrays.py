@@ -8,7 +8,7 @@ word. Chunks hold whole texts only.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,7 @@ def spans(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first, np.flatnonzero(closes) + 1, np.searchsorted(starts, first, side="right") - 1
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd number and of its inverse, modulo 2^64."""
     base = 0xD6E8FEB86659FD93
