@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,12 +135,16 @@ class BytePairs:
         known = self._known.__getitem__
         return [b"".join(map(known, pieces)) for pieces in split]
 
+    def forget(self) -> None:
+        """Free the memory of all remembered pieces."""
+        self._known = {}
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
-    """Add ``name``, made by ``convert(list of values)`` from stretches of column ``source``."""
+def _with_column(df: DataFrame, source: str, name: str, kind: str, convert: Callable[[list], list[bytes]], finish: Callable[[], None] = lambda: None) -> DataFrame:
+    """Add ``name``, made by ``convert(list of values)`` from stretches of column ``source``; each task ends with ``finish``."""
     kept = [c for c in df.columns if c != name]
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +156,7 @@ def _with_column(df: DataFrame, source: str, name: str, kind: str, convert) -> D
                 values = pa.array(convert(column.slice(a, b - a).to_pylist()), type=pa.binary())
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(a, b - a) for c in kept), values], names=[*kept, name])
                 a = b
+        finish()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != name)
     return df.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(converted, f"{fields}, `{name}` {kind}")
@@ -161,7 +166,7 @@ _ENCODERS: dict[int, BytePairs] = {}
 
 
 def _encoder(shared) -> BytePairs:
-    """This worker's encoder for a broadcast rank table; it outlives a task and remembers its pieces."""
+    """This worker's encoder for a broadcast rank table; it outlives a task, but not the pieces that it remembers."""
     if shared.value["id"] not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[shared.value["id"]] = BytePairs(shared.value["ranks"], shared.value["pattern"])
@@ -178,7 +183,7 @@ def with_token_ids(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     Null texts count as empty. Special tokens are ordinary text. Other columns pass unchanged.
     """
     shared = _shared_ranks(df.sparkSession, ranks, pattern)
-    return _with_column(df, text_col, ids_col, "binary", lambda texts: _encoder(shared).encode([t or "" for t in texts]))
+    return _with_column(df, text_col, ids_col, "binary", lambda texts: _encoder(shared).encode([t or "" for t in texts]), lambda: _encoder(shared).forget())
 
 
 def with_decoded_bytes(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "decoded", pattern: str = PATTERN) -> DataFrame:
