@@ -27,7 +27,7 @@ from stormlink.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pieces of which a task remembers the ids, and bytes of text that it encodes at a time.
-REMEMBERED, STRETCH = 250_000, 1 << 20
+REMEMBERED, STRETCH = 150_000, 1 << 18
 _NONE = np.iinfo(np.int64).max
 
 
@@ -37,17 +37,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def pair_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ranks that merge, in order (left rank in the high half), and the ranks that they become."""
+    pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+    return np.array(sorted(pairs), dtype=np.int64), np.array([pairs[p] for p in sorted(pairs)] + [0], dtype=np.int64)
+
+
 class BytePairs:
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, table: tuple[np.ndarray, np.ndarray] | None = None) -> None:
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self._split = regex.compile(pattern).findall
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self._pairs = np.array(sorted(pairs), dtype=np.int64)
-        self._merged = np.array([pairs[p] for p in self._pairs.tolist()] + [0], dtype=np.int64)
+        self._pairs, self._merged = table or pair_table(ranks)
         self._known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, bits: int) -> np.ndarray:
@@ -169,12 +173,12 @@ def _encoder(shared) -> BytePairs:
     """This worker's encoder for a broadcast rank table; it outlives a task, but not the pieces that it remembers."""
     if shared.value["id"] not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[shared.value["id"]] = BytePairs(shared.value["ranks"], shared.value["pattern"])
+        _ENCODERS[shared.value["id"]] = BytePairs(**{k: v for k, v in shared.value.items() if k != "id"})
     return _ENCODERS[shared.value["id"]]
 
 
 def _shared_ranks(spark: SparkSession, ranks: dict[bytes, int], pattern: str):
-    return spark.sparkContext.broadcast({"id": hash((pattern, frozenset(ranks.items()))), "ranks": ranks, "pattern": pattern})
+    return spark.sparkContext.broadcast({"id": hash((pattern, frozenset(ranks.items()))), "ranks": ranks, "pattern": pattern, "table": pair_table(ranks)})
 
 
 def with_token_ids(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids", pattern: str = PATTERN) -> DataFrame:
