@@ -5,21 +5,24 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlink import tables
 from stormlink.functions.vocab import N_FEATURES
+from stormlink.operators.quantiles import fit_quantiles
 from stormlink.operators.regression import (
-    LASSO_REG, LIN_REG, RIDGE_REG, descend, moment_columns, moments_from_row, prediction,
+    LASSO_REG, LIN_REG, RIDGE_REG, collect_moments, descend, moment_columns, moments_from_row, prediction,
 )
 from stormlink.plans import flights, stored, training, weather
 from stormlink.plans.matching import prepared_events, with_nearest_event
 from stormlink.plans.models import (
     DEFAULT_ITERATIONS, DEFAULT_REG, FEATURES, SWEEP_PENALTIES, compare_on_holdout, cross_validate, encoded, encoded_set,
-    fit_on, sweep_grid,
+    error_sums, fit_on, sweep_grid,
 )
 from stormlink.session import new_output_path
 from stormlink.sources.departures import parse_departures
@@ -35,6 +38,11 @@ def last_named_set(spark: SparkSession, folder: str) -> str:
     return name
 
 
+def with_finite_label(rows: DataFrame) -> DataFrame:
+    """Rows whose label is a number."""
+    return rows.where(~F.isnan("label") & (F.abs("label") != float("inf")))
+
+
 def train_from_raw_exports(
     spark: SparkSession, folder: str, split: float = 0.8, iterations: int = DEFAULT_ITERATIONS,
     reg_param: float = DEFAULT_REG, seed: int = stored.DEFAULT_SEED,
@@ -49,7 +57,7 @@ def train_from_raw_exports(
     weather.clean_weather_events(spark, folder, f"{prepared}/{training.CLEANED_WEATHER}")
     built = training.build_from_prepared(spark, prepared)
     log.info("training on %s", built.path)
-    rows = stored.built_set(spark, built.path).where(~F.isnan("label") & (F.abs("label") != float("inf")))
+    rows = with_finite_label(stored.built_set(spark, built.path))
     stored.log_unknown_values(rows, built.path)
     scores = compare_on_holdout(spark, encoded(rows), split, iterations, reg_param, seed=seed)
     return scores.select(
@@ -157,3 +165,54 @@ def delay_model_by_airport(
 
     sums = encoded_set(spark, folder, target).groupBy("airport").agg(*moment_columns(FEATURES, "label", N_FEATURES))
     return sums.mapInPandas(fits, AIRPORT_FIT)
+
+
+# --- testing over time, and beyond the mean ---------------------------------------------------
+
+MONTH_SCORES = "run_dir string, month date, n_train bigint, n_test bigint, mae double, rmse double, baseline_mae double, baseline_rmse double"
+
+
+def forecast_by_month(
+    spark: SparkSession, folder: str, run_dir: str | None = None, iterations: int = DEFAULT_ITERATIONS
+) -> DataFrame:
+    """Errors on each month of the linear model learned from all earlier months, and of their mean label.
+
+    One pass collects each month's moment sums; running totals of them give every month's
+    training data, and a second pass scores all months at once. The first month has no row.
+    """
+    target = run_dir or last_named_set(spark, folder)
+    rows = with_finite_label(encoded_set(spark, folder, target)).withColumn("month", F.trunc("sched_ts", "month"))
+    by_month = collect_moments(rows, FEATURES, "label", N_FEATURES, by="month")
+    months = sorted(by_month)
+    earlier = dict(zip(months[1:], accumulate(by_month[m] for m in months), strict=False))
+    if not earlier:
+        return spark.createDataFrame([], MONTH_SCORES)
+    kinds, penalties = [LIN_REG] * len(earlier), [0.0] * len(earlier)
+    fits = descend(np.array([m.G for m in earlier.values()]), np.array([m.c for m in earlier.values()]), kinds, penalties, iterations)
+    models = spark.createDataFrame(
+        [(month, [[float(w) for w in fit.weights], [0.0] * N_FEATURES], [float(fit.intercept), float(past.xy[-1] / past.n)])
+         for (month, past), fit in zip(earlier.items(), fits, strict=True)],
+        "month date, weights array<array<double>>, intercepts array<double>",
+    )
+    sums = error_sums(rows, models, "month", 2)
+    out = []
+    for (month, past), fit in zip(earlier.items(), fits, strict=True):
+        r = sums[month]
+        errors = [(r[f"sa_{j}"] / r["n"], math.sqrt(r[f"se_{j}"] / r["n"])) for j in (0, 1)]
+        out.append((target, month, int(past.n), r["n"], *((None, None) if fit.diverged else errors[0]), *errors[1]))
+    return spark.createDataFrame(out, MONTH_SCORES)
+
+
+def fit_delay_quantiles(
+    spark: SparkSession, folder: str, run_dir: str | None = None, quantiles: Sequence[float] = (0.5, 0.9)
+) -> DataFrame:
+    """For each quantile, the linear function of the weather features that this share of delays stays under.
+
+    ``loss`` is the mean cost of its predictions and ``baseline_loss`` that of the best constant.
+    """
+    target = run_dir or last_named_set(spark, folder)
+    fits = fit_quantiles(with_finite_label(encoded_set(spark, folder, target)), quantiles, FEATURES)
+    return spark.createDataFrame(
+        [(target, f.quantile, f.n, f.intercept, [float(w) for w in f.weights], float(f.loss), float(f.baseline_loss)) for f in fits],
+        "run_dir string, quantile double, n bigint, intercept double, weights array<double>, loss double, baseline_loss double",
+    )

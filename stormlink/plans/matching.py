@@ -8,6 +8,7 @@ predecessor on a tie, and only if it is strictly less than one hour away.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,7 @@ def prepared_events(
 
 def match_key_totals(
     raw_departures: DataFrame, raw_events: DataFrame, totals: list, *, how: str = "inner",
-    event_cols: tuple[str, ...] = (),
+    event_cols: tuple[str, ...] = (), tolerance: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Per distinct (origin, sched_ts): the ``totals`` aggregates of its lines and the match.
 
@@ -74,7 +75,7 @@ def match_key_totals(
     keys = departures_for_matching(raw_departures).groupBy("origin", "sched_ts").agg(*totals)
     return nearest_join(
         keys, prepared_events(raw_events, event_cols=event_cols), [("origin", "airport")], "sched_ts", "start_ts",
-        tie_break=("end_ts", "wx_id"), how=how, match_col=MATCH, null_keys=False,
+        tie_break=("end_ts", "wx_id"), how=how, match_col=MATCH, null_keys=False, tolerance=tolerance,
     )
 
 

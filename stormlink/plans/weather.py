@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormlink import tables
 from stormlink.functions.codes import strip_every_k, strip_k_prefix
-from stormlink.functions.times import clock_text, parse_iso_seconds
+from stormlink.functions.times import clock_text, epoch_seconds, parse_iso_seconds
 from stormlink.functions.vocab import SEVERITIES, WEATHER_TYPES, severity_slot, type_slot
 from stormlink.plans.sql_parts import DATA_LINES, EVERY_K, PREFIX_K, WEATHER, with_ctes
 from stormlink.session import new_output_path
@@ -79,6 +79,19 @@ def location_label(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weather_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Events by the whole hours they last, and the share that last no longer.
+
+    An event that ends before it starts counts below zero. The running share is taken over one
+    row per number of hours, not over events.
+    """
+    events = parse_weather(tables.weather_events(spark, folder))
+    hours = F.floor((epoch_seconds("end_ts") - epoch_seconds("start_ts")) / 3600).cast("bigint")
+    counts = events.groupBy(hours.alias("hours")).agg(F.count(F.lit(1)).alias("events"))
+    up_to = F.sum("events").over(Window.orderBy("hours"))
+    return counts.select("hours", "events", (up_to / F.sum("events").over(Window.partitionBy())).alias("share_up_to"))
+
+
 def _field_values(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.explode(
@@ -137,6 +150,11 @@ def one_hot_encode_categories(spark: SparkSession, folder: str) -> DataFrame:
 PARSED_EVENTS_SQL = with_ctes(WEATHER) + """SELECT wx_id, airport, wx_type, severity, start_ts, end_ts, precip, time_zone
 FROM wx WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL"""
 
+DURATION_HOURS_SQL = with_ctes(WEATHER) + """SELECT
+  CAST(floor((epoch_us(end_ts) - epoch_us(start_ts)) / 3600000000.0) AS BIGINT) AS hours, count(*) AS events,
+  sum(count(*)) OVER (ORDER BY hours) / sum(count(*)) OVER () AS share_up_to
+FROM wx WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL GROUP BY hours"""
+
 CLEANED_EVENTS_SQL = "SELECT " + ", ".join(
     f"{EVERY_K} AS airport_code" if c == "airport_code" else c for c in RAW_COLUMNS
 ) + " FROM weather_events"

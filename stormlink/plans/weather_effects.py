@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormlink import tables
@@ -97,21 +98,29 @@ def explained_share(mom: Moments, slots: Sequence[int]) -> float:
     return float(with_label @ np.linalg.lstsq(corr, with_label, rcond=1e-10)[0]) if len(s) else 0.0
 
 
+def finite(column: str) -> Column:
+    """The column's value, or null where it isn't a number."""
+    value = F.col(column)
+    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+
+
+def label_totals() -> list[Column]:
+    """Number, sum, sum of squares and range of the weather delays that are numbers."""
+    label = finite("weather_delay")
+    return [
+        F.count(label).alias("n"), F.sum(label).alias("y"), F.sum(label * label).alias("yy"),
+        F.min(label).alias("least"), F.max(label).alias("most"),
+    ]
+
+
 def storm_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Error of the best linear fit of weather delay without each group of event features.
 
     Lines are totalled per (airport, schedule) before matching; the fits need only the sums of
     products of features and label, one row for the whole table.
     """
-    y = F.col("weather_delay")
-    finite = y.isNotNull() & ~F.isnan(y) & (F.abs(y) != float("inf"))
-    label = F.when(finite, y)
-    totals = [
-        F.count(label).alias("n"), F.sum(label).alias("y"), F.sum(label * label).alias("yy"),
-        F.min(label).alias("least"), F.max(label).alias("most"),
-    ]
     matched = match_key_totals(
-        tables.departures(spark, folder), tables.weather_events(spark, folder), totals, event_cols=(*KIND, "precip")
+        tables.departures(spark, folder), tables.weather_events(spark, folder), label_totals(), event_cols=(*KIND, "precip")
     ).where("n > 0")
     minutes = micros_between(F.col(f"{MATCH}.start_ts"), F.col(f"{MATCH}.end_ts")) / 60_000_000
     encoded = encode_features(*(f"{MATCH}.{c}" for c in (*KIND, "precip")))
@@ -131,6 +140,45 @@ def storm_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+# --- the width of the match -------------------------------------------------------------------
+
+MATCH_WINDOWS = (15, 30, 60, 120, 240)
+
+
+def choose_match_window(spark: SparkSession, folder: str, windows: Sequence[int] = MATCH_WINDOWS) -> DataFrame:
+    """How well the nearest event explains weather delay when it must start within so many minutes.
+
+    The nearest event stays the same in every window that reaches it, so one match with the
+    widest window serves all. Its moment sums by the narrowest window that holds the event add
+    up to those of each window; lines without an event there have all-zero features.
+    """
+    windows = sorted(windows)
+    keys = match_key_totals(
+        tables.departures(spark, folder), tables.weather_events(spark, folder), label_totals(), how="left",
+        event_cols=(*KIND, "precip"), tolerance=timedelta(minutes=windows[-1]),
+    ).where("n > 0")
+    away = F.abs(micros_between(F.col("sched_ts"), F.col(f"{MATCH}.start_ts")))
+    narrowest = F.coalesce(*(F.when(away < w * 60_000_000, F.lit(w)) for w in windows))
+    x = encode_features(f"{MATCH}.wx_type", f"{MATCH}.severity", finite(f"{MATCH}.precip"))
+    sums = keys.select(narrowest.alias("window"), x.alias("x"), "n", "y", "yy", "least", "most").groupBy("window").agg(
+        *weighted_moments("x", "n", "y", "yy", N_FEATURES), F.min("least").alias("least"), F.max("most").alias("most")
+    ).collect()
+    none = Moments(0.0, np.zeros((N_FEATURES + 1,) * 2), np.zeros(N_FEATURES + 1), 0.0)
+    parts = {r["window"]: moments_from_row(r, N_FEATURES) for r in sums}
+    every = sum(parts.values(), none)
+    constant = not sums or min(r["least"] for r in sums) == max(r["most"] for r in sums)
+    variance = 0.0 if constant else every.yy / every.n - (every.xy[-1] / every.n) ** 2
+    out, near = [], none
+    for w in windows:
+        near = near + parts.get(w, none)
+        xx, xy = near.xx.copy(), near.xy.copy()
+        xx[-1, -1], xy[-1] = every.n, every.xy[-1]
+        share = 0.0 if constant else min(max(explained_share(Moments(every.n, xx, xy, every.yy), range(N_FEATURES)), 0.0), 1.0)
+        mean = float(near.xy[-1] / near.n) if near.n else None
+        out.append((w, int(every.n), int(near.n), mean, float(variance * (1 - share)) if every.n else None, None if constant else share))
+    return spark.createDataFrame(out, "window_minutes int, lines bigint, matched bigint, mean_matched_delay double, mse double, r2 double")
+
+
 def weighted_moments(features: str, n: str, y: str, yy: str, d: int) -> list:
     """Moment sums (see ``operators.regression``) of rows that stand for ``n`` rows with equal features.
 

@@ -57,14 +57,16 @@ def _month() -> "F.Column":
     return month_text("sched_ts")
 
 
-def _parts_by_month(c: versioned.Commit | None) -> dict:
+def parts_by_month(c: versioned.Commit | None) -> dict:
     if c is None or not c.parts:
         return {}
     return {p.rsplit(f"{MONTH}=", 1)[1]: p for p in c.parts}
 
 
-def _merge(spark: SparkSession, root: str, updates: DataFrame, mark: str | None, commit: bool) -> versioned.Commit:
-    """Merge ``updates`` into the months they touch and write a new version.
+def _merge(
+    spark: SparkSession, root: str, updates: DataFrame, mark: str | None, commit: bool, key: Sequence[str] = FLIGHT_KEY
+) -> versioned.Commit:
+    """Merge ``updates`` into the months they touch, by ``key``, and write a new version.
 
     The run's lines are read twice (their months, then the merge), so they are kept for the
     duration of the run instead of being parsed again.
@@ -72,14 +74,14 @@ def _merge(spark: SparkSession, root: str, updates: DataFrame, mark: str | None,
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         last = versioned.last_commit(spark, root)
-        old = _parts_by_month(last)
+        old = parts_by_month(last)
         # The touched months are a short list (one entry per calendar month), needed to pick folders.
         touched = sorted(r[0] for r in updates.select(_month()).distinct().collect() if r[0] is not None)
         current = [old[m] for m in touched if m in old]
         merged = updates if not current else spark.read.parquet(*current).select(*updates.columns).unionByName(updates)
         version = 1 if last is None else last.version + 1
         path = versioned.attempt_path(root, f"v={version}")
-        latest_per_key(merged, FLIGHT_KEY, LATEST_ORDER).withColumn(MONTH, _month()).hint("rebalance", MONTH).write.partitionBy(MONTH).mode(
+        latest_per_key(merged, key, LATEST_ORDER).withColumn(MONTH, _month()).hint("rebalance", MONTH).write.partitionBy(MONTH).mode(
             "errorifexists"
         ).parquet(path)
     finally:
@@ -99,9 +101,11 @@ def read_flights(spark: SparkSession, c: versioned.Commit | None) -> DataFrame:
     return versioned.read_commit(spark, c)
 
 
-def merge_into_table(spark: SparkSession, updates: DataFrame, root: str, mark: str | None = None) -> DataFrame:
-    """Upsert ``updates`` into the month-partitioned table at ``root``; returns the new version."""
-    return read_flights(spark, _merge(spark, root, updates, mark, commit=True))
+def merge_into_table(
+    spark: SparkSession, updates: DataFrame, root: str, mark: str | None = None, key: Sequence[str] = FLIGHT_KEY
+) -> DataFrame:
+    """Upsert ``updates`` by ``key`` into the month-partitioned table at ``root``; returns the new version."""
+    return read_flights(spark, _merge(spark, root, updates, mark, commit=True, key=key))
 
 
 def ingest_run(

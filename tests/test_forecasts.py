@@ -2,15 +2,17 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stormlink.functions.vocab import N_FEATURES
-from stormlink.operators.regression import LIN_REG, prediction
+from stormlink.operators.quantiles import fit_quantiles
+from stormlink.operators.regression import LIN_REG, descend, prediction
 from stormlink.plans import forecasts, models, training, weather_effects
-from stormlink.plans.sql_parts import FEATURES, TRAINING_ROWS
+from stormlink.plans.sql_parts import DATA_LINES, FEATURES, PARSED, STORED, TRAINING_ROWS, WEATHER, nearest_ctes, with_ctes
 
 from sqlcheck import duck_rows, tables_in
 
@@ -78,3 +80,73 @@ def test_airport_models_equal_fits_on_that_airport_alone(spark, data_dir):
             fit = models.fit_on(own, [(r.model, r.reg_param)])[0]
             assert r.weights == pytest.approx(list(fit.weights)) and r.intercept == pytest.approx(fit.intercept)
             assert r.iterations == fit.iterations
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_each_month_is_forecast_from_earlier_ones(spark, data_dir, table_set):
+    folder = tables_in(data_dir, table_set)
+    name = forecasts.last_named_set(spark, folder)
+    rows = duck_rows(folder, with_ctes(STORED) + f"""SELECT CAST(date_trunc('month', sched_ts) AS DATE), label, {FEATURES}
+      FROM stored WHERE parsed AND isfinite(label) AND run_dir = '{name}'""")
+    got = forecasts.forecast_by_month(spark, folder).orderBy("month").collect()
+    months = sorted({r[0] for r in rows})
+    assert [r.month for r in got] == months[1:]
+    for r in (got[0], got[len(got) // 2], got[-1]):
+        past, now = [x for x in rows if x[0] < r.month], [x for x in rows if x[0] == r.month]
+        x, y = (np.array([[*map(float, f), 1.0] for _, _, f in part]) for part in (past, now))
+        label, truth = (np.array([v for _, v, _ in part]) for part in (past, now))
+        fit = descend(x.T @ x / len(x), x.T @ label / len(x), [LIN_REG], [0.0])[0]
+        off = y @ np.append(fit.weights, fit.intercept) - truth
+        assert (r.n_train, r.n_test) == (len(past), len(now))
+        assert r.mae == pytest.approx(np.abs(off).mean(), rel=1e-6) and r.rmse == pytest.approx(np.sqrt((off**2).mean()), rel=1e-6)
+        assert r.baseline_mae == pytest.approx(np.abs(label.mean() - truth).mean(), rel=1e-9)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_match_windows_equal_least_squares_on_all_lines(spark, data_dir, table_set):
+    folder = tables_in(data_dir, table_set)
+    for r in weather_effects.choose_match_window(spark, folder).collect():
+        match = nearest_ctes(how="left").replace("INTERVAL 1 HOUR", f"INTERVAL {r.window_minutes} MINUTE")
+        rows = duck_rows(folder, with_ctes(DATA_LINES, PARSED, WEATHER, match) + f"""SELECT weather_delay, wx_id IS NOT NULL,
+          {FEATURES.replace("coalesce(precip, 0.0)", "CASE WHEN isfinite(precip) THEN precip ELSE 0.0 END")} FROM best WHERE isfinite(weather_delay)""")
+        y, hit = np.array([v[0] for v in rows]), np.array([v[1] for v in rows])
+        x = np.array([[*map(float, v[2]), 1.0] for v in rows])
+        mse = np.mean((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2)
+        assert (r.lines, r.matched) == (len(y), hit.sum())
+        assert r.mean_matched_delay == pytest.approx(y[hit].mean()) and r.mse == pytest.approx(mse, rel=1e-7)
+        assert r.r2 == pytest.approx(1 - mse / y.var(), abs=1e-7)
+
+
+def least_cost(x, y, q):
+    """The least mean cost among all planes through as many rows as there are coefficients; one of them is the best."""
+    costs = []
+    for rows in map(list, combinations(range(len(y)), x.shape[1])):
+        if np.linalg.matrix_rank(x[rows]) == x.shape[1]:
+            rest = y - x @ np.linalg.solve(x[rows], y[rows])
+            costs.append(np.mean(np.where(rest >= 0, q * rest, (q - 1) * rest)))
+    return min(costs)
+
+
+def test_quantile_fits_cost_no_more_than_the_best_plane(spark):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 2, 24), rng.integers(0, 9, 24) / 4.0]).astype(float)
+    y = np.round(np.maximum(0, 5 * x[:, 0] * x[:, 1] + rng.normal(0, 8, 24)))
+    rows = spark.createDataFrame([(v.tolist(), float(label)) for v, label in zip(x, y)], "features array<double>, label double")
+    for fit in fit_quantiles(rows, [0.25, 0.5, 0.9]):
+        q, rest = fit.quantile, y - x @ fit.weights - fit.intercept
+        assert fit.loss == pytest.approx(np.mean(np.where(rest >= 0, q * rest, (q - 1) * rest)))
+        assert fit.loss <= least_cost(np.column_stack([x, np.ones(24)]), y, q) * (1 + 1e-4)
+        assert fit.baseline_loss == pytest.approx(least_cost(np.ones((24, 1)), y, q))
+    assert fit_quantiles(rows.limit(0), [0.5]) == []
+
+
+def test_delay_quantiles_of_a_saved_set(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = forecasts.fit_delay_quantiles(spark, folder).collect()
+    points = models.encoded_set(spark, folder, rows[0].run_dir).select("features", "label").collect()
+    x, y = np.array([p.features for p in points]), np.array([p.label for p in points])
+    for r in rows:
+        rest = y - x @ np.array(r.weights) - r.intercept
+        assert r.n == len(y)
+        assert r.loss == pytest.approx(np.mean(np.where(rest >= 0, r.quantile * rest, (r.quantile - 1) * rest)))
+        assert r.loss <= r.baseline_loss * (1 + 1e-4)

@@ -8,6 +8,8 @@ from stormlink.plans.training import training_rows
 from stormlink.streaming.daily_totals import counted_lines, daily_totals, run_daily_totals
 from stormlink.streaming.incremental import ingest_all, ingest_run, run_marks
 from stormlink.streaming.matching import run_stream_matching
+from stormlink.streaming.revisions import run_flight_revisions
+from stormlink.streaming.training_set import flight_rows, keep_training_set
 
 from sqlcheck import norm
 from sqlcheck import tables_in
@@ -105,3 +107,54 @@ def test_streams_pick_up_new_files_after_a_restart(spark, data_dir, tmp_path):
     both = tables.departures(spark, src)
     assert rows_of(rows) == rows_of(training_rows(both, tables.weather_events(spark, src)))
     assert rows_of(totals) == rows_of(daily_totals(counted_lines(both)))
+
+
+def test_revisions_are_reported_once_in_any_order(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def land(name, day, delay, weather):
+        # Made-up export lines of one flight for the test.
+        spark.sql(f"""SELECT 'ATL_{name}.csv' AS source_file, 9 AS line_no, timestamp_ntz'2017-02-{day} 00:00:00' AS exported_at,
+          'AA' AS carrier, '01/05/2017' AS flight_date, 7D AS flight_number, 'N1' AS tail_number, 'JFK' AS dest, '10:00' AS sched_time,
+          '10:00' AS actual_time, 60D AS sched_elapsed, 60D AS actual_elapsed, {delay} AS dep_delay, '10:10' AS wheels_off, 5D AS taxi_out,
+          0D AS carrier_delay, {weather} AS weather_delay, 0D AS nas_delay, 0D AS security_delay, 0D AS late_aircraft_delay
+        """).toPandas().to_parquet(folder / f"departures-{name}-{day}.parquet", index=False, coerce_timestamps="us")
+
+    def report():
+        got = run_flight_revisions(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        return sorted((r.exported_at.day, r.old_dep_delay, r.new_dep_delay, r.old_weather_delay, r.new_weather_delay) for r in got.collect())
+
+    land("first", "01", "5D", "0D")
+    land("third", "20", "5D", "0D")
+    assert report() == []
+    land("second", "10", "8D", "0D")  # late: it lies between two versions that are equal
+    land("again", "20", "5D", "0D")  # the same version in another file
+    there_and_back = [(10, 5.0, 8.0, 0.0, 0.0), (20, 8.0, 5.0, 0.0, 0.0)]
+    assert report() == there_and_back
+    assert report() == there_and_back
+    land("fourth", "25", "5D", "CAST(NULL AS DOUBLE)")
+    assert report() == [*there_and_back, (25, 5.0, 5.0, 0.0, None)]
+
+
+def test_revision_stream_in_small_batches_equals_one_pass(spark, data_dir, tmp_path):
+    src = tables_in(data_dir, "odd")
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    raw = tables.departures(spark, src).toPandas()
+    for i in range(3):  # lines of all files in each part, so versions arrive out of order
+        raw[i::3].to_parquet(folder / f"departures-{i}.parquet", index=False, coerce_timestamps="us")
+    got = run_flight_revisions(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    whole = run_flight_revisions(spark, src, str(tmp_path / "out2"), str(tmp_path / "ckpt2"))
+    assert rows_of(got) == rows_of(whole) != []
+
+
+def test_training_set_catches_up_after_a_stop_between_its_commits(spark, data_dir, tmp_path):
+    src = tables_in(data_dir, "odd")
+    raw, events = tables.departures(spark, src), tables.weather_events(spark, src)
+    root, marks = str(tmp_path / "set"), run_marks(raw, 3)
+    keep_training_set(spark, raw, events, root, marks[:1])
+    ingest_run(spark, raw, f"{root}/flights", marks[1])  # stops before it renews the training set
+    want = rows_of(flight_rows(current_flights(raw), events))
+    assert rows_of(keep_training_set(spark, raw, events, root, marks)) == want
+    assert rows_of(keep_training_set(spark, raw, events, root, marks)) == want
