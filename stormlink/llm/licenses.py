@@ -47,8 +47,10 @@ LICENCES = (
     ("lgpl-2.0", "library", r"(gnu )?library general public license( version)? v?2( 0)?"),
     ("lgpl-2.1", "lgpl", r"lgpl( version)? v?2 1( only| or later)?"),
     ("lgpl-3.0", "lgpl", r"lgpl( version)? v?3( 0)?( only| or later)?"),
-    ("agpl-3.0", "affero", r"(gnu )?affero general public license( version)? ?(v?3( 0)?)?"),
-    ("agpl-3.0", "agpl", r"agpl( version)?( v?3( 0)?)?( only| or later)?"),
+    ("agpl-3.0", "affero", r"(gnu )?affero general public license( version)? v?3( 0)?"),
+    ("agpl", "affero", r"(gnu )?affero general public license"),
+    ("agpl-3.0", "agpl", r"agpl( version)? v?3( 0)?( only| or later)?"),
+    ("agpl", "agpl", r"agpl"),
     ("gfdl", "documentation", r"(gnu )?free documentation license"),
     ("mpl-1.1", "mozilla", r"mozilla public license( version)? v?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public license( version)? v?2( 0)?"),
@@ -57,8 +59,12 @@ LICENCES = (
     ("epl-1.0", "eclipse", r"eclipse public license( version)? v?1( 0)?"),
     ("epl-2.0", "eclipse", r"eclipse public license( version)? v?2( 0)?"),
     ("edl-1.0", "eclipse", r"eclipse distribution license( version)? ?(v?1( 0)?)?"),
-    ("cddl-1.0", "cddl", r"cddl( version)? ?(v?1( 0)?)?"),
-    ("cddl-1.0", "common", r"common development and distribution license"),
+    ("cddl-1.0", "cddl", r"cddl( version)? v?1( 0)?"),
+    ("cddl-1.1", "cddl", r"cddl( version)? v?1 1"),
+    ("cddl", "cddl", r"cddl"),
+    ("cddl-1.0", "common", r"common development and distribution license( cddl)?( version)? v?1( 0)?"),
+    ("cddl-1.1", "common", r"common development and distribution license( cddl)?( version)? v?1 1"),
+    ("cddl", "common", r"common development and distribution license"),
     ("cpl-1.0", "common", r"common public license"),
     ("eupl-1.2", "european", r"european union public licen[cs]e"),
     ("isc", "isc", r"isc license"),
@@ -167,8 +173,12 @@ BODIES = (
 )
 _GRANT = r"(licensed|released|distributed|available|provided|published|covered|redistributed) (under|by|on)( the)?( terms of)?( the)? "
 
+#: A whole version such as "2" or "2 0" ends here; in "apache 2 4 41" another number follows, so it is some other version.
+_WHOLE_VERSION = r"( 0|(?! [0-9]{1,2} ))"
+#: A mere name ends in a full version, "v2", or a number after "license" or "version"; "the epl 2 results" names no licence.
+_CLEAR_END = r"(?:(?<![a-z] [0-9])|(?<=(?:licen[cs]e|version) [0-9]))"
 #: Priority, confidence and pattern around a name: an identifier line, a grant, the mere name.
-FORMS = ((3, 1.0, "spdx license identifier ({})"), (2, 0.9, "(?:" + _GRANT + "|licen[cs]e (is )?(the )?)({})"), (1, 0.6, "({})"))
+FORMS = ((3, 1.0, "spdx license identifier ({})"), (2, 0.9, "(?:" + _GRANT + "|licen[cs]e (is )?(the )?)({})"), (1, 0.6, "({})" + _CLEAR_END))
 #: Names too common as words to count without a form around them.
 ONLY_IN_FORMS = ("mit",)
 NOTICES = (
@@ -188,9 +198,10 @@ def telling() -> str:
 
 def _rules() -> Column:
     """All rules as one list of ``(label, priority, confidence, keyword, pattern)``."""
-    rows = [(label, priority, sure, word, form.format("mit license" if priority == 1 and label in ONLY_IN_FORMS else name)) for priority, sure, form in FORMS for label, word, name in LICENCES]
-    rows += [(label, priority, sure, word, form.format(name)) for priority, sure, form in FORMS for label, word, name in SHORT_FORMS]
-    rows += [(label, priority, sure, word, form.format(name)) for priority, sure, form in FORMS if priority > 1 for label, word, name in WORDS_IN_FORMS]
+    around = lambda form, name: form.replace("{}", name.replace("( 0)?", _WHOLE_VERSION))
+    rows = [(label, priority, sure, word, around(form, "mit license" if priority == 1 and label in ONLY_IN_FORMS else name)) for priority, sure, form in FORMS for label, word, name in LICENCES]
+    rows += [(label, priority, sure, word, around(form, name)) for priority, sure, form in FORMS for label, word, name in SHORT_FORMS]
+    rows += [(label, priority, sure, word, around(form, name)) for priority, sure, form in FORMS if priority > 1 for label, word, name in WORDS_IN_FORMS]
     rows += [(label, 2, 0.9, word, pattern) for label, word, pattern in BODIES]
     rows += [(label, 1, 0.5, word, pattern) for label, word, pattern in NOTICES]
     names = ("label", "priority", "confidence", "keyword", "pattern")
