@@ -4,6 +4,9 @@ A spaced seed is a fixed mask over consecutive words: only words under a 1 enter
 hit survives substituted words under the zeros. Documents' hashes are joined with those of the
 benchmark, and the words around each hit decide: an item leaks if, aligned at the hit, some 13
 consecutive words of it (all, if it is shorter) agree with the document's in at least 75 %.
+Short items follow stricter rules, as many texts hold something like them: those of four or
+five words must stand there word for word, and those of up to three words leak only into
+texts that consist of them alone.
 
 Before the join, a bit map of the benchmark's hashes drops document hashes that can't match.
 The map has a fixed size; a benchmark that fills it makes the join larger, not the result
@@ -26,6 +29,8 @@ from stormlink.tables import read_table
 #: The short masks fit between the changed words of every item of 6 words or more that agrees well enough.
 MASKS = ("11101100111", "1101011011", "111111", "10111", "111001", "1100101")
 WINDOW, SIMILARITY = 13, 0.75
+#: Items with fewer words than FEW are found through SHORT_MASK, word for word.
+SHORT_MASK, FEW = "1111", 6
 #: Words kept on both sides of a seed's first word; passages are judged within them.
 AROUND = 24
 MAP_BITS = 24
@@ -41,12 +46,14 @@ def _seeds(batches: Iterator[pa.RecordBatch], bit_map: np.ndarray | None) -> Ite
             # A text that is shorter than all masks has one seed, all of its words.
             opens = np.searchsorted(row, np.arange(len(starts)))
             counts = np.diff(opens)
-            for k, mask in enumerate(MASKS):
+            for k, mask in enumerate((*MASKS, SHORT_MASK)):
                 at = np.arange(max(0, len(words) - len(mask) + 1))
                 at = at[row[at] == row[at + len(mask) - 1]]
+                if bit_map is None:  # an item is short or long, and found by the masks for its kind
+                    at = at[(counts[row[at]] < FEW) == (mask == SHORT_MASK)]
                 seeds.append(ta.combined([words[at + j] for j, bit in enumerate(mask) if bit == "1"], seed=k))
                 places.append(at)
-            for n in range(1, min(map(len, MASKS))):
+            for n in range(1, len(SHORT_MASK)):
                 at = opens[:-1][counts == n]
                 seeds.append(ta.combined([words[at + j] for j in range(n)], seed=100 + n))
                 places.append(at)
@@ -74,7 +81,7 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, same = total(item != 0), total((item != 0) & (words == item))
         windows = np.where(held[:, WINDOW:] - held[:, :-WINDOW] == WINDOW, same[:, WINDOW:] - same[:, :-WINDOW], 0).max(axis=1) / WINDOW
         agreement = np.where(held[:, -1] < WINDOW, same[:, -1] / np.maximum(held[:, -1], 1), windows)
-        good = pa.array(np.flatnonzero(agreement >= SIMILARITY))
+        good = pa.array(np.flatnonzero(agreement >= np.where(held[:, -1] < FEW, 1.0, SIMILARITY)))
         yield pa.RecordBatch.from_arrays([*(batch.column(c).take(good) for c in ("id", "key", "item", "place")), pa.array(agreement).take(good)], names=["id", "key", "item", "place", "agreement"])
 
 
