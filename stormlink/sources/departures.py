@@ -102,15 +102,28 @@ def combined_lines(raw: DataFrame) -> DataFrame:
     return data_lines(only_exports).select(*DATA_COLUMNS, "origin")
 
 
-def read_export_files(spark: SparkSession, directory: str) -> DataFrame:
+def _number(column: str, fail: bool) -> Column:
+    """The number in a text column; blank is null, and other text fails the job or becomes null."""
+    text = F.nullif(F.trim(column), F.lit(""))
+    value = text.try_cast("double")
+    if not fail:
+        return value
+    wrong = F.raise_error(F.concat(F.lit(f"not a number in {column}: "), text)).cast("double")
+    return F.when(text.isNotNull() & value.isNull(), wrong).otherwise(value)
+
+
+def read_export_files(spark: SparkSession, directory: str, fail_on_bad_numbers: bool = True) -> DataFrame:
     """Scan raw export CSV files of one folder (not recursive).
 
+    A data line with text where a number belongs fails the job that reads that column; without
+    ``fail_on_bad_numbers`` the value becomes null.
+
     Only files whose name contains the export mark are read. Preamble, header and footer lines
     are dropped by shape: a data line has a date-shaped second field. Spark splits large
     files; the shape rule needs no line counting, so every split is read independently.
     """
     raw = (
-        spark.read.schema(DATA_SCHEMA)
+        spark.read.schema(", ".join(f"{c} string" for c in DATA_COLUMNS))
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .options(**UNTRIMMED)
@@ -119,9 +132,9 @@ def read_export_files(spark: SparkSession, directory: str) -> DataFrame:
         .csv(directory)
         .withColumn("source_file", F.col("_metadata.file_name"))
     )
-    return raw.filter(F.trim(F.col("flight_date")).rlike(US_DATE)).withColumn(
-        "origin", origin_from_file("source_file")
-    )
+    lines = raw.filter(F.trim(F.col("flight_date")).rlike(US_DATE))
+    typed = [F.col(c) if c in _STRING_DATA else _number(c, fail_on_bad_numbers).alias(c) for c in DATA_COLUMNS]
+    return lines.select(*typed, "source_file", origin_from_file("source_file").alias("origin"))
 
 
 def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
