@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Temporary folders of local sessions without that setting, which can't change once a session runs.
+_local_folders: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app: str = "stormlink", shuffle_partitions: int | None = None) -> SparkSession:
@@ -50,10 +52,11 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="stormlink-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-    return local
+    app = spark.sparkContext.applicationId
+    if app not in _local_folders:
+        _local_folders[app] = tempfile.mkdtemp(prefix="stormlink-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_local_folders[app], "checkpoints"))
+    return _local_folders[app]
 
 
 def new_output_path(spark: SparkSession, name: str, base: str | None = None) -> str:
