@@ -250,6 +250,27 @@ def weather_by_airport_year(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("airport", "year", F.size("events").cast("bigint").alias("n"), "events")
 
 
+def departures_by_airport_day(spark: SparkSession, folder: str) -> DataFrame:
+    """One time-ordered list of departures per airport and day of the schedule.
+
+    A list holds at most what one airport handles in a day, however many years are loaded.
+    """
+    deps = parse_departures(tables.departures(spark, folder), ("origin", "sched_ts", "source_file", "line_no"))
+    grouped = deps.groupBy(F.col("origin").alias("airport"), F.to_date("sched_ts").alias("day")).agg(
+        F.array_sort(F.collect_list(F.struct("sched_ts", "source_file", "line_no"))).alias("departures")
+    )
+    return grouped.select("airport", "day", F.size("departures").cast("bigint").alias("n"), "departures")
+
+
+def weather_by_airport_day(spark: SparkSession, folder: str) -> DataFrame:
+    """One list of events per airport and day (UTC) of their start, sorted by (start, end, wx_id)."""
+    events = parse_weather(tables.weather_events(spark, folder))
+    grouped = events.groupBy("airport", F.to_date("start_ts").alias("day")).agg(
+        F.array_sort(F.collect_list(F.struct("start_ts", "end_ts", "wx_id"))).alias("events")
+    )
+    return grouped.select("airport", "day", F.size("events").cast("bigint").alias("n"), "events")
+
+
 def airport_year_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Airport-years with both departures and events: the only places a match can happen.
 
@@ -307,6 +328,15 @@ EVENT_LISTS_SQL = with_ctes(WEATHER) + """
 SELECT airport, CAST(year(start_ts) AS INTEGER) AS year, count(*) AS n,
        list({'start_ts': start_ts, 'end_ts': end_ts, 'wx_id': wx_id} ORDER BY start_ts, end_ts, wx_id) AS events
 FROM wx WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL GROUP BY ALL"""
+DAILY_DEPARTURE_LISTS_SQL = with_ctes(DATA_LINES, PARSED) + """
+SELECT origin AS airport, CAST(sched_ts AS DATE) AS day, count(*) AS n,
+       list({'sched_ts': sched_ts, 'source_file': source_file, 'line_no': line_no}
+            ORDER BY sched_ts, source_file, line_no) AS departures
+FROM parsed GROUP BY ALL"""
+DAILY_EVENT_LISTS_SQL = with_ctes(WEATHER) + """
+SELECT airport, CAST(start_ts AS DATE) AS day, count(*) AS n,
+       list({'start_ts': start_ts, 'end_ts': end_ts, 'wx_id': wx_id} ORDER BY start_ts, end_ts, wx_id) AS events
+FROM wx WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL GROUP BY ALL"""
 AIRPORT_YEAR_OVERLAP_SQL = with_ctes(DATA_LINES, PARSED, WEATHER) + """
 SELECT d.airport, d.year, d.departures, e.events
 FROM (SELECT origin AS airport, CAST(year(sched_ts) AS INTEGER) AS year, count(*) AS departures
