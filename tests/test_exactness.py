@@ -3,9 +3,11 @@
 import math
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormlink.functions.times import parse_iso_seconds
+from stormlink.operators.latest import latest_per_key
 from stormlink.plans import destination, flights, models, stored, weather
 from stormlink.session import build_session
 from stormlink.sources.stored import parse_stored, python_float_text
@@ -103,3 +105,9 @@ def test_values_that_the_encoder_does_not_know(spark, tmp_path):
         ("severity", "Light", 2, "known"), ("severity", "Rain", 1, "unknown"), ("severity", "None", 1, "absent"), ("severity", "UNK", 1, "known"),
     }
     assert len(stored.warn_of_unknown_values(spark, str(tmp_path))) == 3
+
+
+@pytest.mark.parametrize("delays", [(5.0, 9.0), (9.0, 5.0)])
+def test_latest_row_does_not_depend_on_the_order_of_equal_exports(spark, delays):
+    rows = spark.createDataFrame([("a", 1, d) for d in delays], "flight string, exported int, delay double").coalesce(1)
+    assert [tuple(r) for r in latest_per_key(rows, ["flight"], ["exported"]).collect()] == [("a", 1, 9.0)]
