@@ -25,7 +25,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlink.functions.times import epoch_seconds, micros_between
+from stormlink.functions.times import epoch_seconds
 
 _SIDE = "__side"
 _T = "__t"
@@ -131,14 +131,15 @@ def nearest_join(
         .withColumn("__succ", F.last(_EV, ignorenulls=True).over(w_succ))
         .filter(F.col(_SIDE) == 0)
     )
-    d_pred = micros_between(F.col("__pred.__rt"), F.col(_T))
-    d_succ = micros_between(F.col(_T), F.col("__succ.__rt"))
+    # Compared as intervals: taking their fields apart costs more than the windows.
+    d_pred = F.col(_T) - F.col("__pred.__rt")
+    d_succ = F.col("__succ.__rt") - F.col(_T)
     use_pred = F.col("__pred").isNotNull() & (F.col("__succ").isNull() | (d_pred <= d_succ))
     dist = F.when(use_pred, d_pred).otherwise(d_succ)
     best = F.when(use_pred, F.col("__pred.row")).otherwise(F.col("__succ.row"))
     matched = found.select(
         *[F.col(f"{_ROW}.{c}").alias(c) for c in left_cols],
-        F.when(dist < F.lit(tol_us), best).alias(match_col),
+        F.when(dist < F.lit(tolerance), best).alias(match_col),
     )
     if how == "inner":
         return matched.filter(F.col(match_col).isNotNull())

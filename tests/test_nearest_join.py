@@ -186,3 +186,10 @@ def test_property_against_brute_force(spark):
         assert got == want
 
     check()
+
+
+def test_distances_are_compared_without_taking_intervals_apart(spark):
+    times = spark.sql("SELECT 'a' AS k, timestamp_ntz'2018-03-11 02:30:00' AS t")
+    joined = nearest_join(times, times, "k", "t", "t")
+    assert joined.collect()[0].match.t == joined.collect()[0].t
+    assert "extract" not in joined._jdf.queryExecution().optimizedPlan().toString().lower()
