@@ -4,7 +4,8 @@ For a quantile q, a row with label y and prediction p costs ``q (y - p)`` if ``y
 ``(1 - q) (p - y)``. That cost has a kink at ``y = p``. Within ``width`` of the kink a parabola
 takes its place, which lifts the mean cost by at most ``width / 4``; the smooth cost has a
 gradient and curvature, so Newton steps apply. The width shrinks until the lift no longer
-matters. Each pass tries several step lengths at once. Equal rows are counted once, up front.
+matters. Each pass tries several step lengths at once. Equal rows are counted once, up front, and
+dealt to as few tasks as their number needs, since there are up to a hundred passes.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ DAMPING = np.array([1e-9, 1e-6, 1e-5, 1e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3, 1.
 SHRINK = 3.0
 MAX_PASSES = 1000
 BUCKETS = 1000
+#: Distinct rows that one task of a pass takes, about.
+TASK_ROWS = 20_000
 
 
 @dataclass
@@ -127,8 +130,9 @@ def fit_quantiles(df: DataFrame, quantiles: Sequence[float], features: str = "fe
     lie above the least possible. An empty table gives no fits.
     """
     rows = df.groupBy(F.col(features).alias("x"), F.col(label).alias("label")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows = kept.coalesce(kept.count() // TASK_ROWS + 1)
         first = rows.select(F.size("x")).first()
         if first is None:
             return []
@@ -160,4 +164,4 @@ def fit_quantiles(df: DataFrame, quantiles: Sequence[float], features: str = "fe
             out.append(QuantileFit(q, w[:-1], float(w[-1]), found[i].cost, baseline, int(total)))
         return out
     finally:
-        rows.unpersist()
+        kept.unpersist()

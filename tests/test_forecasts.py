@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormlink.functions.vocab import N_FEATURES
+from stormlink.operators import quantiles
 from stormlink.operators.quantiles import fit_quantiles
 from stormlink.operators.regression import LIN_REG, descend, prediction
 from stormlink.plans import forecasts, models, training, weather_effects
@@ -150,3 +151,11 @@ def test_delay_quantiles_of_a_saved_set(spark, data_dir):
         assert r.n == len(y)
         assert r.loss == pytest.approx(np.mean(np.where(rest >= 0, r.quantile * rest, (r.quantile - 1) * rest)))
         assert r.loss <= r.baseline_loss * (1 + 1e-4)
+
+
+def test_passes_over_few_rows_are_not_spread_over_many_tasks(spark, monkeypatch):
+    tasks, evaluate = [], quantiles._evaluate
+    monkeypatch.setattr(quantiles, "_evaluate", lambda rows, *rest: tasks.append(rows.rdd.getNumPartitions()) or evaluate(rows, *rest))
+    rows = spark.range(40).select(F.array(F.col("id") % 3.0).alias("features"), (F.col("id") % 7).cast("double").alias("label"))
+    assert fit_quantiles(rows, [0.5])[0].n == 40
+    assert set(tasks) == {1}
