@@ -111,7 +111,9 @@ def two_ended_rows(raw_departures: DataFrame, raw_events: DataFrame) -> DataFram
     lines = parse_departures(raw_departures, ("origin", "sched_ts", "weather_delay", "dest", "sched_elapsed"))
     seconds = F.when(~F.isnan("sched_elapsed"), F.col("sched_elapsed") * 60).try_cast("decimal(18,6)")
     lines = lines.withColumn("sched_arrival", F.col("sched_ts") + F.make_dt_interval(secs=seconds)).drop("sched_elapsed")
-    events = prepared_events(raw_events, event_cols=("wx_type", "severity", "precip"))
+    # Both matches read the lines and the events several times, so they are parsed once and kept.
+    lines = tables.kept_table(lines, "scheduled_lines")
+    events = tables.kept_table(prepared_events(raw_events, event_cols=("wx_type", "severity", "precip")), "parsed_events")
     both = with_nearest_event(lines, events, how="left")
     both = with_nearest_event(both, events, "dest", "sched_arrival", how="left", match_col="arr")
     return both.select(

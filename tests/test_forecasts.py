@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stormlink import tables
 from stormlink.functions.vocab import N_FEATURES
 from stormlink.operators import quantiles
 from stormlink.operators.quantiles import fit_quantiles
@@ -159,3 +160,9 @@ def test_passes_over_few_rows_are_not_spread_over_many_tasks(spark, monkeypatch)
     rows = spark.range(40).select(F.array(F.col("id") % 3.0).alias("features"), (F.col("id") % 7).cast("double").alias("label"))
     assert fit_quantiles(rows, [0.5])[0].n == 40
     assert set(tasks) == {1}
+
+
+def test_arrival_weather_parses_the_exports_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = training.two_ended_rows(tables.departures(spark, folder), tables.weather_events(spark, folder))
+    assert not [f for f in rows.inputFiles() if folder in f]
