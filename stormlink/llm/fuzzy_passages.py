@@ -5,7 +5,8 @@
 2. A seed links each document to the first document that holds it. A passage that a million
    documents share so gives a million links, not their square.
 3. Where all seeds of a long stretch also stand elsewhere, each of its 50-word sequences links
-   the document to the first one that holds the same 50 words.
+   the document to the first one that holds the same 50 words. Sequences that lie whole in a
+   part of the seeds' first holder need no such link.
 4. Where a stretch that one earlier document holds follows a stretch of another one, seeds
    18 to 48 words apart on both sides of the joint form pairs, and a pair links the document
    to the first one that holds both. So where parts of a passage stand in earlier documents,
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,12 @@ PAIR_WORDS = LEAST_SPAN, 48
 PAIRS = 3
 #: Seeds that are paired at a time.
 PAIRED = 1 << 14
-#: A seed is common if more than one in so many of all (shared seed, document) pairs are its own.
-COMMON_SHARE = 10_000
-#: Tasks over which the places of a common seed are spread.
-SPREAD = 64
+#: A seed is common if more than one in so many of all seeds are its own.
+COMMON_SHARE = 200
+#: Times that a common seed is found at least in the documents read for it.
+LEAST_COMMON = 100
+#: One document in so many is read to find the common seeds.
+PROBED = 64
 
 
 def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,12 +79,34 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n = max(0, len(hashes) - k)
                 chosen[k:] |= (hashes[k:] == least[:n]) & (row[k : k + n] == row[:n])
             at = np.flatnonzero(chosen & inside)
-            order = np.lexsort((at, hashes[at], row[at]))
-            again = np.zeros(len(at), dtype=bool)
-            again[order[1:]] = (hashes[at][order[1:]] == hashes[at][order[:-1]]) & (row[at][order[1:]] == row[at][order[:-1]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[at].view(np.int64)), batch.column("id").take(pa.array(row[at] + a)), pa.array((at - opens[row[at]]).astype(np.int32)), pa.array(again)],
-                names=["seed", "id", "place", "again"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), batch.column("id").take(pa.array(row[at] + a)), pa.array((at - opens[row[at]]).astype(np.int32))], names=["seed", "id", "place"])
+
+
+def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the keys that several documents hold, each with the first row of its key.
+
+    The rows come sorted by key and document. Of the last key, only what the next batch needs is
+    carried over: its first row, or all its rows while they are of one document.
+    """
+    held, known = None, False
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        if not len(batch):
+            continue
+        seeds, ids = batch.column("seed").to_numpy(), batch.column("id")
+        opens = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+        sizes = np.diff(np.append(opens, len(batch)))
+        turns = np.cumsum(np.append(False, pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)))
+        shared = turns[opens + sizes - 1] > turns[opens]
+        shared[0] |= known
+        wanted = np.repeat(shared, sizes)
+        wanted[0] &= not known
+        at = np.flatnonzero(wanted)
+        rows, firsts = batch.take(pa.array(at)), batch.drop_columns(["seed"]).take(pa.array(np.repeat(opens, sizes)[at]))
+        yield pa.RecordBatch.from_arrays([*rows.columns, firsts.column("id"), *firsts.columns[1:]], names=[*rows.schema.names, "other", *(f"other_{name}" for name in firsts.schema.names[1:])])
+        known = bool(shared[-1])
+        held = batch.slice(opens[-1], 1 if known else None)
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -88,23 +114,47 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return column.offsets.to_numpy(), column.values
 
 
+def _held(column: pa.Array) -> list[np.ndarray]:
+    """Row, place, seed, holder and shift of each listed seed, by row and place."""
+    offsets, values = _lists(column)
+    fields = [values.field(name).to_numpy()[offsets[0] : offsets[-1]] for name in ("place", "seed", "holder", "shift")]
+    row = np.repeat(np.arange(len(column)), np.diff(offsets))
+    order = np.lexsort((fields[0], row))
+    return [side[order].astype(np.int64) for side in (row, *fields)]
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where a text's shared seeds lie so close that a whole passage may stand elsewhere too."""
+    """Where a text's shared seeds lie so close that a whole passage may stand elsewhere too.
+
+    Left out are the 50-word sequences that lie whole in a part which the seeds' first holder has
+    at the same distances: it has all their words, and the seeds link every text with them to it.
+    """
     for batch in batches:
-        offsets, values = _lists(batch.column("places"))
-        places, rows, low, high = values.to_numpy(), [], [], []
-        for k in range(len(batch)):
-            at = np.sort(places[offsets[k] : offsets[k + 1]])
-            cut = np.flatnonzero(np.diff(at) > SEED_CHOICE)
-            first, last = at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)]
-            long = last - first >= LEAST_WORDS - SEED_WORDS - 2 * (SEED_CHOICE - 1)
-            if long.any():
-                rows.append(k)
-                low.append(np.maximum(0, first[long] - SEED_CHOICE + 1))
-                high.append(last[long] + SEED_WORDS + SEED_CHOICE - 1)
-        ends = pa.array(np.cumsum([0, *map(len, low)]), type=pa.int32())
-        listed = lambda parts: pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *parts]), type=pa.int32()))
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, type=pa.int64())), listed(low), listed(high)], names=["id", "low", "high"])
+        row, place, _, holder, shift = _held(batch.column("held"))
+        gap = (np.diff(row) != 0) | (np.diff(place) > SEED_CHOICE)
+        edges = lambda cut: (np.append(0, np.flatnonzero(cut) + 1)[: len(row)], np.append(np.flatnonzero(cut), len(row) - 1)[: len(row)])
+        opens, lasts = edges(gap)
+        low, high = np.maximum(0, place[opens] - SEED_CHOICE + 1), place[lasts] + SEED_WORDS + SEED_CHOICE - 1
+        first, last = edges(gap | (np.diff(holder) != 0) | (np.diff(shift) != 0))
+        whole = place[last] + SEED_WORDS - place[first] >= LEAST_WORDS
+        first, last = first[whole], last[whole]
+        rows, lows, highs = [], [], []
+        for k in np.flatnonzero(high - low >= LEAST_WORDS):
+            start = low[k]
+            for j in range(*np.searchsorted(first, [opens[k], lasts[k] + 1])):
+                if place[first[j]] > start:
+                    rows.append(row[opens[k]])
+                    lows.append(start)
+                    highs.append(place[first[j]] - 1 + LEAST_WORDS)
+                start = place[last[j]] + SEED_WORDS - LEAST_WORDS + 1
+            if start + LEAST_WORDS <= high[k]:
+                rows.append(row[opens[k]])
+                lows.append(start)
+                highs.append(high[k])
+        found, sizes = np.unique(np.array(rows, dtype=np.int64), return_counts=True)
+        ends = pa.array(np.append(0, np.cumsum(sizes)), type=pa.int32())
+        listed = lambda values: pa.ListArray.from_arrays(ends, pa.array(np.array(values, dtype=np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(found)), listed(lows), listed(highs)], names=["id", "low", "high"])
 
 
 def _long_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +183,7 @@ def _pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nearest, farthest = PAIR_WORDS
     none = np.uint64(2**64 - 1)
     for batch in batches:
-        offsets, values = _lists(batch.column("held"))
-        place, seed, holder, shift = (values.field(name).to_numpy()[offsets[0] : offsets[-1]] for name in ("place", "seed", "holder", "shift"))
-        row, place = np.repeat(np.arange(len(batch)), np.diff(offsets)), place.astype(np.int64)
+        row, place, seed, holder, shift = _held(batch.column("held"))
         order = np.lexsort((place, holder, row))
         step = lambda column: np.diff(column[order])
         cut = np.flatnonzero((step(row) != 0) | (holder[order][1:] != holder[order][:-1]) | (step(place) > farthest) | (np.abs(step(shift)) > 2 * SHIFTS)) + 1
@@ -326,43 +374,47 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id").take(at), batch.column("other").take(at), *map(pa.array, numbers.T.copy())], names=["id", "other", "start", "end", "other_start", "other_end", "n_same"])
 
 
-def _seed_hits(seeds: DataFrame) -> DataFrame:
-    """Each seed that several documents hold, at all its places, with the first document that holds it.
-
-    The first holders are found before the places are shuffled. There are fewer common seeds
-    than ``COMMON_SHARE``, so their list is small enough for every task, and their places are spread.
-    """
-    firsts = seeds.where("NOT again").groupBy("seed").agg(F.min("id").alias("other"), F.min_by("place", "id").alias("other_place"), F.count(F.lit(1)).alias("n"))
-    firsts = kept_table(firsts.where("n > 1"), "first_holders")
-    total = firsts.agg(F.sum("n")).first()[0] or 0
-    common = F.col("n") * COMMON_SHARE > total
-    spread = F.when(common, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    part = F.when(F.col("common"), F.pmod(F.xxhash64("id", "place"), F.lit(SPREAD)).cast("int")).otherwise(0)
-    placed = seeds.drop("again").join(F.broadcast(firsts.where(common).select("seed", F.lit(True).alias("common"))), "seed", "left").withColumn("part", part).drop("common")
-    return placed.join(firsts.select("seed", "other", "other_place", F.explode(spread).alias("part")), ["seed", "part"]).drop("part")
-
-
-def _first_holders(keys: DataFrame, *places: str) -> DataFrame:
+def _first_holders(keys: DataFrame) -> DataFrame:
     """Each key that several documents hold, at all its places, with the first document that holds it."""
-    firsts = keys.groupBy("seed").agg(F.min(F.struct("id", *places)).alias("first"), F.max("id").alias("last")).where("first.id != last")
-    return keys.join(firsts.select("seed", F.col("first.id").alias("other"), *[F.col(f"first.{p}").alias(f"other_{p}") for p in places]), "seed").drop("seed").where("id != other")
+    types = {f.name: f.dataType.simpleString() for f in keys.schema}
+    other = [f"other{'' if name == 'id' else '_' + name} {kind}" for name, kind in types.items() if name != "seed"]
+    kinds = ", ".join([f"{name} {kind}" for name, kind in types.items()] + other)
+    return keys.repartition("seed").sortWithinPartitions(*keys.columns).mapInArrow(_held_by_several, kinds)
 
 
-def _pair_hits(hits: DataFrame, kind: str) -> DataFrame:
+def _seed_hits(source: DataFrame, kind: str) -> DataFrame:
+    """Each seed that several documents hold, at all its places, with the first document that holds it.
+
+    The places of a common seed would all go to one task. There are fewer such seeds than
+    ``COMMON_SHARE``, so their first holders are sent to the places instead. Which seeds are common is
+    found from some of the documents; it decides on the way only, not on the hits.
+    """
+    seeds_of = lambda texts: texts.mapInArrow(_seeds, f"seed bigint, id {kind}, place int")
+    probe = seeds_of(source.where(F.pmod(F.xxhash64("id"), F.lit(PROBED)) == 0))
+    top = probe.rollup("seed").count().orderBy(F.desc("count")).limit(COMMON_SHARE + 1).collect()
+    total = sum(r["count"] for r in top if r["seed"] is None)
+    common = [r["seed"] for r in top if r["seed"] is not None and (r["count"] - LEAST_COMMON) * COMMON_SHARE > total]
+    if not common:
+        return _first_holders(seeds_of(source))
+    spread, rest = seeds_of(source).where(F.col("seed").isin(common)), seeds_of(source).where(~F.col("seed").isin(common))
+    firsts = spread.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id != last")
+    placed = spread.join(F.broadcast(firsts), "seed").select("seed", "id", "place", F.col("first.id").alias("other"), F.col("first.place").alias("other_place"))
+    return _first_holders(rest).unionByName(placed)
+
+
+def _pair_hits(held: DataFrame, kind: str) -> DataFrame:
     """Both places of every pair of seeds that the first document to hold it has too."""
-    held = F.struct("place", "seed", F.xxhash64("other").alias("holder"), (F.col("other_place") - F.col("place")).alias("shift"))
-    keys = hits.groupBy("id").agg(F.collect_list(held).alias("held")).mapInArrow(_pair_keys, f"seed bigint, id {kind}, place int, far int")
+    keys = held.mapInArrow(_pair_keys, f"seed bigint, id {kind}, place int, far int")
     both = F.explode(F.array(F.struct("place", "other_place"), F.struct(F.col("far").alias("place"), F.col("other_far").alias("other_place"))))
-    return _first_holders(kept_table(keys, "pair_keys"), "place", "far").select("id", "other", both.alias("hit")).select("id", "hit.place", "other", "hit.other_place")
+    return _first_holders(keys).where("id != other").select("id", "other", both.alias("hit")).select("id", "hit.place", "other", "hit.other_place")
 
 
-def _long_hits(source: DataFrame, hits: DataFrame, kind: str) -> DataFrame:
+def _long_hits(source: DataFrame, held: DataFrame, kind: str) -> DataFrame:
     """Places, close enough for a chain, in stretches of at least 50 words that the first document to hold them has too."""
-    places = hits.groupBy("id").agg(F.collect_set("place").alias("places"))
-    stretches = places.mapInArrow(_stretches, f"id {kind}, low array<int>, high array<int>")
-    keys = kept_table(source.join(stretches, "id").mapInArrow(_long_keys, f"seed bigint, id {kind}, place int"), "long_keys")
+    stretches = held.mapInArrow(_stretches, f"id {kind}, low array<int>, high array<int>")
+    keys = source.join(stretches, "id").mapInArrow(_long_keys, f"seed bigint, id {kind}, place int")
     shift = F.col("other_place") - F.col("place")
-    ends = _first_holders(keys, "place").groupBy("id", "other", shift.alias("shift"), F.floor(F.col("place") / BLOCK).alias("block")).agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    ends = _first_holders(keys).where("id != other").groupBy("id", "other", shift.alias("shift"), F.floor(F.col("place") / BLOCK).alias("block")).agg(F.min("place").alias("low"), F.max("place").alias("high"))
     last = F.col("high") + LEAST_WORDS - SEED_WORDS
     place = F.explode(F.array_union(F.sequence(F.col("low"), last, F.lit(BLOCK // 2)), F.array(last))).alias("place")
     return ends.select("id", "other", "shift", place).select("id", "place", "other", (F.col("place") + F.col("shift")).alias("other_place"))
@@ -377,9 +429,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id IS NOT NULL")
     kind = source.schema["id"].dataType.simpleString()
-    seeds = source.mapInArrow(_seeds, f"seed bigint, id {kind}, place int, again boolean")
-    hits = kept_table(_seed_hits(seeds), "hits")
-    links = hits.where("id != other").drop("seed").unionByName(_long_hits(source, hits, kind)).unionByName(_pair_hits(hits, kind))
+    hits = kept_table(_seed_hits(source, kind), "hits")
+    # Holders are only told apart within a text, so half a hash is enough.
+    holder = F.shiftrightunsigned(F.xxhash64("other"), 33).cast("int").alias("holder")
+    held = hits.groupBy("id").agg(F.collect_list(F.struct("place", "seed", holder, (F.col("other_place") - F.col("place")).alias("shift"))).alias("held"))
+    links = hits.where("id != other").drop("seed").unionByName(_long_hits(source, held, kind)).unionByName(_pair_hits(held, kind))
     linked = links.groupBy("id", "other").agg(F.collect_set(F.struct("place", "other_place")).alias("hits"))
     linked = linked.mapInArrow(_chained, f"id {kind}, other {kind}, start int, end int, other_start int, other_end int, chain binary")
     low = lambda c: F.greatest(F.lit(0), F.floor((F.col(c) - MARGIN) / ROUNDED) * ROUNDED).cast("int")
